@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # shuffle sizes at runtime, skew-join splitting protects hot keys, UTC keeps
@@ -38,13 +38,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     from the session (``spark.checkpoint.dir``); it must point at storage
     every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        # Single-machine session with no setting: the machine's own
+        # storage is the shared storage, so a fresh folder there is used.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="scoutlake-checkpoints-")
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the copy.
+
+    Used where a derived table feeds several branches of a plan: the
+    branches then read the copy instead of recomputing the lineage, and a
+    lost executor does not send recomputation back to the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
