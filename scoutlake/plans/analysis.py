@@ -23,6 +23,7 @@ from scoutlake.operators.distributions import dagostino_k2
 from scoutlake.operators.quantiles import approx_quantiles, box_stats, exact_quantiles
 from scoutlake.operators.regression import coefficient_table, fit_ols, fit_summary, predict
 from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.sqlparts import full_name_sql, valid_date_sql
 from scoutlake.session import materialize
 
 ROLES = ("Forward", "Midfielder", "Defender")
@@ -596,3 +597,144 @@ def fit_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts).select("model", "group", "n", "df_model", "df_resid", "r_squared",
                                    "adj_r_squared", "f_stat", "f_p_value", "log_likelihood",
                                    "aic", "bic")
+
+
+# Reference SQL (DuckDB, views named like the raw tables).
+
+def _case_metric(i: int, metrics=ROLE_METRICS) -> str:
+    whens = " ".join(f"WHEN role = '{r}' THEN {names[i]}" for r, names in metrics.items())
+    return f"CASE {whens} END"
+
+
+_ROLE_ROWS_CTE = f"""
+std AS (SELECT DISTINCT * FROM player_standard_stats),
+base AS (SELECT player, season,
+    min(CASE WHEN general_position IN ('Forward', 'Midfielder', 'Defender')
+        THEN general_position END) AS role,
+    min(comp) AS competition, min(age) AS age, sum(goals) AS goals, sum(assists) AS assists,
+    sum(ninety_mins_played) AS n90, sum(non_penalty_xg) AS npxg
+  FROM std GROUP BY player, season),
+sh AS (SELECT player, season, sum(shots) AS shots
+  FROM (SELECT DISTINCT * FROM player_shooting) GROUP BY 1, 2),
+pa AS (SELECT player, season, sum(progressive_passes) AS prog, sum(passes_completed) AS pc,
+    sum(passes_attempted) AS pat FROM (SELECT DISTINCT * FROM player_passing) GROUP BY 1, 2),
+gc AS (SELECT player, season, sum(shot_creating_actions) AS sca
+  FROM (SELECT DISTINCT * FROM player_gca) GROUP BY 1, 2),
+de AS (SELECT player, season, sum(tackles) AS tk, sum(interceptions) AS ic,
+    sum(clearances) AS cl, sum(blocks) AS bl FROM (SELECT DISTINCT * FROM player_defense)
+  GROUP BY 1, 2),
+vals AS (SELECT {full_name_sql('p.first_name', 'p.last_name')} AS player,
+    {valid_date_sql('v.date')} AS d, v.market_value_in_eur AS v
+  FROM player_valuations v JOIN players p ON p.player_id = v.player_id),
+mv AS (SELECT player, season, v / 1e6 AS market_value_m FROM (
+    SELECT player, CAST(year(d) AS INTEGER) AS season, v, row_number() OVER (
+      PARTITION BY player, year(d) ORDER BY d DESC, v DESC NULLS LAST) AS rn
+    FROM vals WHERE d IS NOT NULL) WHERE rn = 1),
+rm AS (SELECT b.player AS player_name, CAST(b.season AS VARCHAR) AS season_text, b.role,
+    b.competition, mv.market_value_m,
+    CASE WHEN n90 <> 0 THEN goals / n90 END AS goals_per_90,
+    CASE WHEN n90 <> 0 THEN assists / n90 END AS assists_per_90,
+    CASE WHEN n90 <> 0 THEN npxg / n90 END AS npxg_per90,
+    CASE WHEN shots <> 0 THEN goals / shots END AS conv_rate,
+    CASE WHEN n90 <> 0 THEN sca / n90 END AS sca_per90,
+    CASE WHEN n90 <> 0 THEN prog / n90 END AS progressive_passes_per90,
+    CASE WHEN pat <> 0 THEN 100.0 * pc / pat END AS pass_accuracy,
+    CASE WHEN n90 <> 0 THEN tk / n90 END AS tackles_per90,
+    CASE WHEN n90 <> 0 THEN ic / n90 END AS interceptions_per90,
+    CASE WHEN n90 <> 0 THEN cl / n90 END AS clearances_per90,
+    CASE WHEN n90 <> 0 THEN bl / n90 END AS blocks_per90,
+    b.season, b.age
+  FROM base b
+  LEFT JOIN sh ON sh.player = b.player AND sh.season = b.season
+  LEFT JOIN pa ON pa.player = b.player AND pa.season = b.season
+  LEFT JOIN gc ON gc.player = b.player AND gc.season = b.season
+  LEFT JOIN de ON de.player = b.player AND de.season = b.season
+  LEFT JOIN mv ON mv.player = b.player AND mv.season = b.season
+  WHERE b.role IS NOT NULL)"""
+
+ROLE_METRICS_SQL = f"WITH {_ROLE_ROWS_CTE}\nSELECT {', '.join(VIEW_COLUMNS)} FROM rm"
+
+_AGE_PAIRS_CTE = _ROLE_ROWS_CTE + """,
+valued AS (SELECT * FROM rm WHERE market_value_m IS NOT NULL AND age IS NOT NULL),
+ends AS (SELECT role, season, competition,
+    min({'a': age, 'n': player_name, 'v': market_value_m}) AS y,
+    min({'a': -age, 'n': player_name, 'v': market_value_m}) AS o
+  FROM valued GROUP BY role, season, competition),
+pairs AS (SELECT role, season, competition, y.a AS young_age, -o.a AS older_age,
+    y.v * 1e6 AS young_mv, o.v * 1e6 AS older_mv FROM ends WHERE y.a <> -o.a)"""
+
+AGE_PAIRS_SQL = f"WITH {_AGE_PAIRS_CTE}\nSELECT * FROM pairs"
+
+_YOUNG_OLD_CTE = _AGE_PAIRS_CTE + """,
+yo AS (SELECT role, season, competition, 'Young' AS player_type, young_mv / 1e6 AS market_value_m,
+    older_age - young_age AS age_gap, (young_mv - older_mv) / 1e6 AS value_gap FROM pairs
+  UNION ALL
+  SELECT role, season, competition, 'Old', older_mv / 1e6, older_age - young_age,
+    (young_mv - older_mv) / 1e6 FROM pairs)"""
+
+YOUNG_OLD_VALUES_SQL = f"WITH {_YOUNG_OLD_CTE}\nSELECT * FROM yo"
+
+_Z_CTE = _ROLE_ROWS_CTE + ",\nm AS (SELECT *, " + ", ".join(
+    f"{_case_metric(i)} AS m{i}" for i in range(5)) + " FROM rm),\nzz AS (SELECT *, " + ", ".join(
+    f"CASE WHEN m{i} IS NOT NULL AND stddev_pop(m{i}) OVER (PARTITION BY role) <> 0 THEN "
+    f"(m{i} - avg(m{i}) OVER (PARTITION BY role)) / stddev_pop(m{i}) OVER (PARTITION BY role) "
+    f"END AS z{i + 1}" for i in range(5)) + " FROM m),\nz AS (SELECT *, " + " + ".join(
+    f"coalesce(z{i}, 0)" for i in range(1, 6)) + " AS perf_score FROM zz)"
+
+METRIC_ZSCORES_SQL = (f"WITH {_Z_CTE}\nSELECT player_name, season_text, role, z1, z2, z3, z4, "
+                      "z5, perf_score FROM z")
+
+_Q_CTE = _Z_CTE + """,
+edges AS (SELECT role, quantile_cont(perf_score, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS e
+  FROM z GROUP BY role),
+good AS (SELECT role, e FROM edges
+  WHERE e[1] < e[2] AND e[2] < e[3] AND e[3] < e[4] AND e[4] < e[5] AND e[5] < e[6]),
+q AS (SELECT z.*, CAST((perf_score > e[2])::INT + (perf_score > e[3])::INT
+    + (perf_score > e[4])::INT + (perf_score > e[5])::INT AS INTEGER) AS perf_q
+  FROM z JOIN good USING (role))"""
+
+PERFORMANCE_QUINTILES_SQL = (f"WITH {_Q_CTE}\nSELECT player_name, season_text, role, perf_score, "
+                             "perf_q FROM q")
+
+_TOP_CTE = _Q_CTE + """,
+counts AS (SELECT role, perf_q, competition, count(*) AS rows FROM q
+  WHERE competition IS NOT NULL GROUP BY 1, 2, 3),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY role, perf_q
+    ORDER BY rows DESC, competition) AS rn FROM counts) WHERE rn <= 5)"""
+
+TOP_LEAGUES_PER_QUINTILE_SQL = f"WITH {_TOP_CTE}\nSELECT role, perf_q, competition, rows FROM top"
+
+
+def _box_sql(source: str, value: str, groups: list[str], outliers: bool) -> str:
+    g = ", ".join(groups)
+    on = " AND ".join(f"d.{c} = s.{c}" for c in groups)
+    extra = (", count(*) FILTER (WHERE d.v < s.q1 - 1.5 * (s.q3 - s.q1) "
+             "OR d.v > s.q3 + 1.5 * (s.q3 - s.q1)) AS outliers") if outliers else ""
+    return f"""
+d AS (SELECT {g}, CAST({value} AS DOUBLE) AS v FROM {source} WHERE {value} IS NOT NULL),
+s AS (SELECT {g}, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+    quantile_cont(v, 0.75) AS q3 FROM d GROUP BY {g})
+SELECT {', '.join('s.' + c for c in groups)}, s.n, s.q1, s.median, s.q3,
+    min(d.v) FILTER (WHERE d.v >= s.q1 - 1.5 * (s.q3 - s.q1)) AS whisker_low,
+    max(d.v) FILTER (WHERE d.v <= s.q3 + 1.5 * (s.q3 - s.q1)) AS whisker_high{extra}
+FROM d JOIN s ON {on}
+GROUP BY {', '.join('s.' + c for c in groups)}, s.n, s.q1, s.median, s.q3"""
+
+
+_SCOPED = ("scoped AS (SELECT 'All Players' AS scope, * FROM rm WHERE market_value_m IS NOT NULL "
+           "UNION ALL SELECT role AS scope, * FROM rm WHERE market_value_m IS NOT NULL)")
+
+SEASON_VALUE_MEANS_SQL = (f"WITH {_ROLE_ROWS_CTE},\n{_SCOPED}\nSELECT scope, season, "
+                          "count(*) AS rows, avg(market_value_m) AS mean_value_m FROM scoped "
+                          "GROUP BY scope, season")
+
+SEASON_VALUE_BOXES_SQL = (f"WITH {_ROLE_ROWS_CTE},\n{_SCOPED},"
+                          + _box_sql("scoped", "market_value_m", ["scope", "season"], False))
+
+YOUNG_OLD_VALUE_BOXES_SQL = (f"WITH {_YOUNG_OLD_CTE},"
+                             + _box_sql("yo", "market_value_m", ["role", "player_type"], True))
+
+LEAGUE_VALUE_BOXES_SQL = (f"WITH {_TOP_CTE},\nkept AS (SELECT q.* FROM q JOIN top USING "
+                          "(role, perf_q, competition)),"
+                          + _box_sql("kept", "market_value_m", ["role", "perf_q", "competition"],
+                                     True))

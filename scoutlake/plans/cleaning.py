@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions import full_name, valid_date
 from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.sqlparts import STAT_TABLE_NAMES, full_name_sql, valid_date_sql
 
 IMPUTED = ("nation", "country", "born", "age", "continent")
 
@@ -138,3 +139,66 @@ def attach_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     names = union_all(df.select("player") for df in s.stats().values()).distinct()
     return names.join(name_lookup(s.players), "player", "left").select(
         "player", "player_id", F.coalesce("candidates", F.lit(0)).alias("candidates"))
+
+
+# Reference SQL (DuckDB, views named like the raw tables).
+
+def cleaning_ctes_sql() -> str:
+    """CTEs: name pairs, matched rows ``m_<table>``, the learned continent map
+    and the cleaned tables ``c_<table>`` with every source column."""
+    from scoutlake.sources.schemas import STAT_TABLES, column_names
+    reg = (f"reg AS (SELECT {full_name_sql('first_name', 'last_name')} AS name, "
+           "country_of_citizenship AS cit, country_of_birth AS cob, "
+           f"CAST(year({valid_date_sql('date_of_birth')}) AS DOUBLE) AS by FROM players)")
+    pairs = ("pairs AS (SELECT a.name, a.cit AS a_cit, a.cob AS a_cob, a.by AS a_born, "
+             "b.cob AS b_cob FROM reg a JOIN reg b ON a.name = b.name)")
+    ctes = [reg, pairs]
+    for t in STAT_TABLES:
+        ctes.append(f"m_{t} AS (SELECT s.*, p.a_cit, p.a_cob, p.a_born, p.b_cob, "
+                    f"coalesce(s.country, p.a_cob) AS country_a FROM {t} s "
+                    "LEFT JOIN pairs p ON p.name = s.player)")
+    learned_src = " UNION ALL ".join(f"SELECT country_a, continent FROM m_{t}" for t in STAT_TABLES)
+    ctes.append(f"learned AS (SELECT country_a AS map_country, max(continent) AS map_continent "
+                f"FROM ({learned_src}) WHERE country_a IS NOT NULL AND continent IS NOT NULL "
+                "GROUP BY country_a)")
+    for t in STAT_TABLES:
+        ctes.append(
+            f"f_{t} AS (SELECT m.*, coalesce(nation, a_cit, a_cob) AS f_nation, "
+            "coalesce(country, a_cob, b_cob) AS f_country, coalesce(born, a_born) AS f_born "
+            f"FROM m_{t} m)")
+        ctes.append(
+            f"g_{t} AS (SELECT f.*, coalesce(age, season - f_born) AS f_age, "
+            "coalesce(continent, CASE WHEN f_country IS NOT NULL THEN l.map_continent END) "
+            f"AS f_continent FROM f_{t} f LEFT JOIN learned l ON l.map_country = f.f_country)")
+        cols = []
+        for c in column_names(t):
+            cols.append(f"f_{c} AS {c}" if c in IMPUTED else c)
+        ctes.append(f"c_{t} AS (SELECT {', '.join(cols)} FROM g_{t} WHERE f_born IS NOT NULL)")
+    return "WITH " + ",\n".join(ctes)
+
+
+CLEAN_STAT_TABLES_SQL = cleaning_ctes_sql() + "\n" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, player, season, squad, comp, nation, country, continent, "
+    f"born, age FROM c_{t}" for t in STAT_TABLE_NAMES)
+
+IMPUTATION_AUDIT_SQL = cleaning_ctes_sql() + "\n" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_before, "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL AND f_{c} IS NOT NULL) AS {c}_filled"
+                for c in IMPUTED)
+    + ", count(*) FILTER (WHERE f_born IS NULL) AS rows_dropped, "
+    "count(*) FILTER (WHERE f_born IS NOT NULL) AS rows_after "
+    f"FROM g_{t}" for t in STAT_TABLE_NAMES)
+
+CONTINENT_MAPPING_SQL = f"""
+SELECT country, max(continent) AS continent, count(DISTINCT continent) AS continents
+FROM ({" UNION ALL ".join(f"SELECT country, continent FROM {t}" for t in STAT_TABLE_NAMES)})
+WHERE country IS NOT NULL AND continent IS NOT NULL GROUP BY country
+"""
+
+ATTACH_PLAYER_IDS_SQL = f"""
+WITH names AS ({" UNION ".join(f"SELECT player FROM {t}" for t in STAT_TABLE_NAMES)}),
+reg AS (SELECT {full_name_sql('first_name', 'last_name')} AS player, count(*) AS candidates,
+        max(player_id) AS player_id FROM players GROUP BY 1)
+SELECT n.player, r.player_id, coalesce(r.candidates, 0) AS candidates
+FROM names n LEFT JOIN reg r ON r.player = n.player
+"""

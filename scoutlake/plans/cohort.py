@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions import full_name, null_count
-from scoutlake.plans.cleaning import clean_tables, name_lookup
+from scoutlake.plans.cleaning import cleaning_ctes_sql, clean_tables, name_lookup
 from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE
 from scoutlake.plans.valuations import big_league_rows
 
 COHORT_SIZE = 8000
@@ -146,3 +147,28 @@ def build_star_schema(spark: SparkSession, data_dir: str, n: int = COHORT_SIZE)
     """Player dimension for the selected cohort."""
     keys = select_cohort(spark, data_dir, n)
     return player_dimension(Sources(spark, data_dir).players, keys)
+
+
+# Reference SQL (DuckDB, views named like the raw tables).
+
+def _scores_sql() -> str:
+    from scoutlake.sources.schemas import STAT_TABLES, column_names
+    parts = []
+    for i, t in enumerate(STAT_TABLES):
+        nulls = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in column_names(t)
+                           if c not in ("player", "season"))
+        parts.append(f"SELECT {i} AS t, player, season, {nulls} AS s FROM c_{t} "
+                     "WHERE country IS NOT NULL AND continent IS NOT NULL "
+                     "AND (player, season) IN (SELECT (player, season) FROM valued)")
+    return (cleaning_ctes_sql() + f",\nbig AS ({BIG_LEAGUE_CTE}),\n"
+            "valued AS (SELECT DISTINCT player_name AS player, year AS season FROM big "
+            "WHERE player_name IS NOT NULL),\n"
+            f"e AS ({' UNION ALL '.join(parts)})\n"
+            "SELECT player, season, CAST(sum(s) AS BIGINT) AS null_score, "
+            "CAST(count(DISTINCT t) AS INTEGER) AS tables_present FROM e GROUP BY player, season")
+
+
+COHORT_SCORES_SQL = _scores_sql()
+
+SELECT_COHORT_SQL = (f"SELECT player, season, null_score FROM ({COHORT_SCORES_SQL}) "
+                     f"ORDER BY null_score, player, season LIMIT {COHORT_SIZE}")

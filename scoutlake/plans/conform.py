@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions import clean_club_name
 from scoutlake.plans.clubs import resolve_names, squad_choices
 from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, STAT_TABLE_NAMES
 from scoutlake.plans.valuations import big_league_rows
 
 
@@ -89,3 +90,25 @@ def name_season_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     big = big_league_rows(s.valuations, s.players, s.clubs, s.competitions)
     return pair_matches(s.table("player_possession"), ["player", "season"],
                         big, ["player_name", "year"])
+
+
+# Reference SQL (DuckDB, views named like the raw tables).
+
+_SQUADS = " UNION ".join(f"SELECT player, season, squad FROM {t}" for t in STAT_TABLE_NAMES)
+
+SEASON_CLUB_LOOKUP_SQL = f"""
+WITH big AS ({BIG_LEAGUE_CTE}), squads AS ({_SQUADS})
+SELECT b.player_name, b.year, b.valuation_date, b.market_value_in_eur, b.club_name,
+       s.squad AS club_in_season
+FROM big b LEFT JOIN squads s ON s.player = b.player_name AND s.season = b.year
+"""
+
+NAME_SEASON_PAIR_MATCHES_SQL = f"""
+WITH big AS ({BIG_LEAGUE_CTE}),
+l AS (SELECT player, season, count(*) AS a FROM player_possession
+      WHERE player IS NOT NULL AND season IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT player_name, year, count(*) AS b FROM big
+      WHERE player_name IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(coalesce(sum(a * b), 0) AS BIGINT) AS matches, count(*) AS distinct_pairs
+FROM l JOIN r ON l.player = r.player_name AND l.season = r.year
+"""

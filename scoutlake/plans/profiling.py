@@ -302,3 +302,74 @@ def write_typed_sources(spark: SparkSession, data_dir: str, out_dir: str,
             F.lit(t).alias("table_name"), "row_count",
             F.lit(len(copy.columns)).alias("column_count")))
     return union_all(parts), absent
+
+
+# Reference SQL (DuckDB, views named like the raw tables).
+
+def _columns(table: str) -> list[str]:
+    from scoutlake.sources.schemas import column_names
+    return column_names(table)
+
+
+def _null_rows(table: str) -> str:
+    """One row per column of ``table``: its null count, in column order."""
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, {i} AS position, "
+             f"count(*) AS rows, count(*) FILTER (WHERE \"{c}\" IS NULL) AS missing FROM {table}"
+             for i, c in enumerate(_columns(table))]
+    return " UNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = f"""
+SELECT column_name, rows, missing, missing * 100.0 / rows AS pct_missing
+FROM ({_null_rows('player_valuations')})
+"""
+
+_STAT_NULLS = " UNION ALL ".join(f"({_null_rows(t)})" for t in STAT_TABLES)
+
+MISSING_CELLS_PER_TABLE_SQL = f"""
+SELECT table_name, max(rows) AS rows, max(rows) * count(*) AS cells,
+       CAST(sum(missing) AS BIGINT) AS missing_cells
+FROM ({_STAT_NULLS}) GROUP BY table_name
+"""
+
+TOP_MISSING_COLUMNS_SQL = f"""
+WITH p AS (SELECT * FROM ({_STAT_NULLS}) WHERE missing > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY missing DESC, position) AS rn,
+             count(*) OVER (PARTITION BY table_name) AS affected_columns FROM p)
+SELECT table_name, column_name, rows, missing,
+       round_even(missing * 100.0 / rows, 2) AS pct_missing,
+       CAST(affected_columns AS INTEGER) AS affected_columns
+FROM r WHERE rn <= 10
+"""
+
+_KEYS = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, player, season FROM {t}" for t in STAT_TABLES)
+
+COHORT_KEY_CHECK_SQL = f"""
+WITH k AS ({_KEYS}),
+ref AS (SELECT DISTINCT player, season FROM player_standard_stats),
+t AS (SELECT DISTINCT table_name FROM k),
+per AS (
+  SELECT t.table_name,
+         (SELECT count(*) FROM ref) AS reference_keys,
+         (SELECT count(*) FROM k WHERE k.table_name = t.table_name) AS table_keys,
+         (SELECT count(*) FROM ref WHERE NOT EXISTS (
+             SELECT 1 FROM k WHERE k.table_name = t.table_name AND k.player = ref.player
+             AND k.season = ref.season)) AS missing,
+         (SELECT count(*) FROM k WHERE k.table_name = t.table_name AND NOT EXISTS (
+             SELECT 1 FROM ref WHERE k.player = ref.player AND k.season = ref.season)) AS extra
+  FROM t)
+SELECT *, missing = 0 AND extra = 0 AS ok,
+       bool_and(missing = 0 AND extra = 0) OVER () AS all_ok
+FROM per
+"""
+
+REPEATED_STAT_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, player, season, sum(c) AS rows, count(*) AS distinct_rows,
+       count(DISTINCT squad) AS squads
+FROM (SELECT *, count(*) AS c FROM {t} GROUP BY ALL) GROUP BY player, season
+HAVING sum(c) >= 2""" for t in STAT_TABLES)
+
+LOAD_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"CAST({len(_columns(t))} AS INTEGER) AS column_count FROM {t}" for t in SOURCE_TABLES)

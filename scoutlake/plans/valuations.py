@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions import BIG_LEAGUES, full_name, league_label, valid_date
 from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, full_name_sql, valid_date_sql
 
 
 def register_names(players: DataFrame, strict: bool) -> DataFrame:
@@ -187,3 +188,62 @@ def approx_season_value_quartiles(spark: SparkSession, data_dir: str,
     big = big_league_rows(s.valuations, s.players, s.clubs, s.competitions)
     return approx_quantiles(big, "market_value_in_eur", ["competition_name", "year"],
                             [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
+
+
+# Reference SQL of the jobs above, for DuckDB over views named like the raw
+# tables.
+
+VALUATIONS_DENORMALIZED_SQL = f"""
+SELECT v.date, v.market_value_in_eur,
+       {full_name_sql('p.first_name', 'p.last_name', True)} AS player_name,
+       c.name AS club_name, k.name AS competition_name
+FROM player_valuations v
+LEFT JOIN players p ON p.player_id = v.player_id
+LEFT JOIN clubs c ON c.club_id = v.current_club_id
+LEFT JOIN competitions k ON k.competition_id = v.player_club_domestic_competition_id
+"""
+
+BIG_LEAGUE_VALUATIONS_SQL = f"""
+WITH big AS ({BIG_LEAGUE_CTE})
+SELECT player_name, valuation_date, year, market_value_in_eur, club_name, competition_name
+FROM big
+"""
+
+VALUATION_DATE_FAILURES_SQL = f"""
+SELECT date AS date_text, count(*) AS rows
+FROM player_valuations WHERE {valid_date_sql('date')} IS NULL GROUP BY date
+"""
+
+ORPHAN_VALUATIONS_SQL = """
+SELECT 'player_id' AS id_column,
+       count(*) FILTER (WHERE v.player_id IS NULL) AS null_ids,
+       count(*) FILTER (WHERE v.player_id IS NOT NULL AND p.player_id IS NULL) AS unmatched,
+       count(DISTINCT v.player_id) FILTER (WHERE p.player_id IS NULL) AS distinct_unmatched
+FROM player_valuations v LEFT JOIN players p ON p.player_id = v.player_id
+UNION ALL
+SELECT 'current_club_id',
+       count(*) FILTER (WHERE v.current_club_id IS NULL),
+       count(*) FILTER (WHERE v.current_club_id IS NOT NULL AND c.club_id IS NULL),
+       count(DISTINCT v.current_club_id) FILTER (WHERE c.club_id IS NULL)
+FROM player_valuations v LEFT JOIN clubs c ON c.club_id = v.current_club_id
+UNION ALL
+SELECT 'player_club_domestic_competition_id',
+       count(*) FILTER (WHERE v.player_club_domestic_competition_id IS NULL),
+       count(*) FILTER (WHERE v.player_club_domestic_competition_id IS NOT NULL
+                        AND k.competition_id IS NULL),
+       count(DISTINCT v.player_club_domestic_competition_id) FILTER (WHERE k.competition_id IS NULL)
+FROM player_valuations v
+LEFT JOIN competitions k ON k.competition_id = v.player_club_domestic_competition_id
+"""
+
+NAMESAKE_PLAYERS_SQL = f"""
+SELECT full_name, count(*) AS players, list(player_id ORDER BY player_id) AS player_ids
+FROM (SELECT {full_name_sql('first_name', 'last_name')} AS full_name, player_id FROM players)
+GROUP BY full_name HAVING count(*) >= 2
+"""
+
+VALUED_SEASON_KEYS_SQL = f"""
+WITH big AS ({BIG_LEAGUE_CTE})
+SELECT player_name, year, count(*) AS valuations, max(market_value_in_eur) AS max_value
+FROM big WHERE player_name IS NOT NULL GROUP BY player_name, year
+"""

@@ -104,3 +104,8 @@ def schema(name: str) -> StructType:
 def short_name(table: str) -> str:
     """Stat table name without the ``player_`` prefix."""
     return table[len("player_"):] if table.startswith("player_") else table
+
+
+def column_names(name: str) -> list[str]:
+    """Declared column names of a source, without a Spark session."""
+    return [part.strip().split(" ")[0] for part in ddl(name).split(",")]

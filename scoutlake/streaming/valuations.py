@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions import BIG_LEAGUES, full_name, league_label, valid_date
 from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, STAT_TABLE_NAMES, big_league_cte
 from scoutlake.session import scratch_path
 from scoutlake.sources.schemas import schema
 
@@ -160,3 +161,29 @@ def stream_season_club_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     latest = read_latest(spark, out, ["year"])
     return latest.select("year", "valuations", "with_squad",
                          (F.col("with_squad") * 100.0 / F.col("valuations")).alias("pct"))
+
+
+# Reference SQL of the final results (DuckDB, views named like the raw tables).
+
+STREAM_BIG_LEAGUE_VALUATIONS_SQL = f"""
+WITH big AS ({big_league_cte('(SELECT DISTINCT * FROM player_valuations)')})
+SELECT player_name, valuation_date, year, market_value_in_eur, club_name, competition_name
+FROM big
+"""
+
+STREAM_LEAGUE_YEAR_VALUES_SQL = f"""
+WITH big AS ({BIG_LEAGUE_CTE})
+SELECT competition_name, year, count(*) AS valuations,
+       avg(market_value_in_eur) / 1e6 AS mean_value_m, max(market_value_in_eur) AS max_value
+FROM big WHERE market_value_in_eur IS NOT NULL GROUP BY competition_name, year
+"""
+
+_LISTED = " UNION ".join(f"SELECT player, season FROM {t}" for t in STAT_TABLE_NAMES)
+
+STREAM_SEASON_CLUB_COVERAGE_SQL = f"""
+WITH big AS ({BIG_LEAGUE_CTE}), listed AS ({_LISTED})
+SELECT b.year, count(*) AS valuations, count(l.player) AS with_squad,
+       count(l.player) * 100.0 / count(*) AS pct
+FROM big b LEFT JOIN listed l ON l.player = b.player_name AND l.season = b.year
+GROUP BY b.year
+"""
