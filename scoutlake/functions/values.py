@@ -66,3 +66,16 @@ def null_count(cols: Iterable[str]) -> Column:
 def row_label(name: Column, season: Column) -> Column:
     """``name (season)``; null if either part is null."""
     return F.concat(name, F.lit(" ("), season, F.lit(")"))
+
+
+# A number as text: optional sign, digits with an optional fraction, or a
+# fraction alone, optionally with an exponent.
+NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def to_number(col: Column | str) -> Column:
+    """Parse numeric text to double; anything else (``1,234``, ``1d``,
+    ``NaN``, junk) becomes null instead of failing the job."""
+    c = F.col(col) if isinstance(col, str) else col
+    text = c.cast("string")
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))

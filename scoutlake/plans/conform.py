@@ -112,3 +112,10 @@ r AS (SELECT player_name, year, count(*) AS b FROM big
 SELECT CAST(coalesce(sum(a * b), 0) AS BIGINT) AS matches, count(*) AS distinct_pairs
 FROM l JOIN r ON l.player = r.player_name AND l.season = r.year
 """
+
+
+def season_club_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many season-club lookup rows found a squad, overall."""
+    return season_club_report(season_club_lookup(spark, data_dir)).select(
+        "rows", "with_season_club",
+        (F.col("with_season_club") * 100.0 / F.col("rows")).alias("pct"))

@@ -161,6 +161,18 @@ def valued_season_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_keys(big_league_rows(s.valuations, s.players, s.clubs, s.competitions))
 
 
+def league_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations, mean value (m) and maximum per big league and year over
+    rows with a value; the batch twin of the streaming job."""
+    s = Sources(spark, data_dir)
+    big = big_league_rows(s.valuations, s.players, s.clubs, s.competitions)
+    return (big.where(F.col("market_value_in_eur").isNotNull())
+            .groupBy("competition_name", "year")
+            .agg(F.count(F.lit(1)).alias("valuations"),
+                 (F.avg("market_value_in_eur") / 1e6).alias("mean_value_m"),
+                 F.max("market_value_in_eur").alias("max_value")))
+
+
 def approx_distinct_valued_players(spark: SparkSession, data_dir: str,
                                    rsd: float = 0.01) -> DataFrame:
     """Valuations and approximate distinct players per big league and year.

@@ -45,6 +45,8 @@ CASES = {
     "young_old_value_boxes": (analysis.young_old_value_boxes,
                               analysis.YOUNG_OLD_VALUE_BOXES_SQL),
     "league_value_boxes": (analysis.league_value_boxes, analysis.LEAGUE_VALUE_BOXES_SQL),
+    "league_year_values": (valuations.league_year_values,
+                           streaming.STREAM_LEAGUE_YEAR_VALUES_SQL),
     "stream_big_league_valuations": (streaming.stream_big_league_valuations,
                                      streaming.STREAM_BIG_LEAGUE_VALUATIONS_SQL),
     "stream_league_year_values": (streaming.stream_league_year_values,
