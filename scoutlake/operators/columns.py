@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def move_first(df: DataFrame, column: str) -> DataFrame:
@@ -30,3 +31,24 @@ def view_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a published view or catalog table whole, e.g. the per-role
     analysis views registered by ``plans.analysis.publish_role_views``."""
     return spark.table(name)
+
+
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 96-bit fingerprint of the whole row: two independent hashes over
+    every column and its null flag, so a null never hashes like a shift of
+    the columns. Used to drop exact repeats with a narrow shuffle."""
+    parts = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
+def distinct_rows(df: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """Exact repeats of whole rows counted once, keeping only ``keep``.
+
+    Instead of shuffling every column to compare whole rows, each row
+    carries its fingerprint and only the kept columns travel. Two different
+    rows are merged only if they agree on every kept column and collide on
+    both hashes (about 2^-96 per pair).
+    """
+    keep = list(keep)
+    return (df.select(*keep, row_fingerprint(df).alias("__row")).distinct()
+            .drop("__row"))

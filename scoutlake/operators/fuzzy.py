@@ -170,7 +170,12 @@ def best_matches(names: DataFrame, name_col: str, choices: DataFrame, choice_col
     lk = left.select("name", F.explode(blocking_keys("name", False)).alias("key"))
     rk = right.select("choice", F.explode(blocking_keys("choice", True)).alias("key"))
     pairs = lk.join(rk, "key").select("name", "choice").distinct()
-    scored = pairs.withColumn("score", weighted_ratio_udf("name", "choice"))
+    # Pairs are few bytes but costly to score: spread them over a fixed
+    # number of partitions so adaptive coalescing cannot pack them into one
+    # Python worker.
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    scored = pairs.repartition(parts, "name", "choice").withColumn(
+        "score", weighted_ratio_udf("name", "choice"))
     best = scored.groupBy("name").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("choice"))).alias("b"))
     best = best.select("name", F.col("b.choice").alias("best_choice"),

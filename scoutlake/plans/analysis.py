@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from scoutlake.functions import full_name, row_label, safe_divide, valid_date
+from scoutlake.operators.columns import distinct_rows
 from scoutlake.operators.distributions import dagostino_k2
 from scoutlake.operators.quantiles import approx_quantiles, box_stats, exact_quantiles
 from scoutlake.operators.regression import coefficient_table, fit_ols, fit_summary, predict
@@ -58,7 +59,8 @@ VIEW_USES = ("metric_importance", "league_bias", "multivar", "position_model")
 
 def _key_sums(df: DataFrame, cols) -> DataFrame:
     """Exact repeat rows count once; then sums per (player, season)."""
-    return df.distinct().groupBy("player", "season").agg(*[F.sum(c).alias(c) for c in cols])
+    return distinct_rows(df, ["player", "season", *cols]).groupBy("player", "season").agg(
+        *[F.sum(c).alias(c) for c in cols])
 
 
 def yearly_market_values(vals: DataFrame, players: DataFrame) -> DataFrame:
@@ -82,7 +84,9 @@ def yearly_market_values(vals: DataFrame, players: DataFrame) -> DataFrame:
 def role_metric_rows(s: Sources) -> DataFrame:
     """The analysis view with the extra columns ``season`` (int) and ``age``
     (smallest age among the key's standard rows)."""
-    std = s.table("player_standard_stats").distinct()
+    std = distinct_rows(s.table("player_standard_stats"),
+                        ["player", "season", "general_position", "comp", "age", "goals",
+                         "assists", "ninety_mins_played", "non_penalty_xg"])
     base = std.groupBy("player", "season").agg(
         F.min(F.when(F.col("general_position").isin(list(ROLES)),
                      F.col("general_position"))).alias("role"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions import full_name, valid_date
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import STAT_TABLE_NAMES, full_name_sql, valid_date_sql
+from scoutlake.session import materialize
 
 IMPUTED = ("nation", "country", "born", "age", "continent")
 
@@ -61,17 +62,22 @@ def continent_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_tables(tables: dict[str, DataFrame], players: DataFrame
                  ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Cleaned tables (every source column kept) and the per-table audit of
-    cells filled and rows dropped."""
-    pairs = register_pairs(players)
+    cells filled and rows dropped.
+
+    The name-pair table and the learned country-to-continent map are each
+    read by all eight tables, so both are checkpointed once; the map holds
+    one row per country.
+    """
+    pairs = materialize(register_pairs(players))
     matched = {}
     for name, df in tables.items():
         m = _matched(df, pairs)
         m = m.withColumn("__country_a", F.coalesce("country", "__a_cob"))
         matched[name] = m
-    learned = learn_continents(
+    learned = materialize(learn_continents(
         union_all(m.select(F.col("__country_a").alias("country"), "continent")
                   for m in matched.values())).select(
-        F.col("country").alias("__map_country"), F.col("continent").alias("__map_continent"))
+        F.col("country").alias("__map_country"), F.col("continent").alias("__map_continent")))
 
     cleaned, audits = {}, []
     for name, m in matched.items():

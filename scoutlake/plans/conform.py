@@ -26,19 +26,26 @@ def attach_season_club(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(lk, ["player_name", "year"], "left")
 
 
-def resolved_big_league_rows(spark: SparkSession, s: Sources) -> DataFrame:
-    """Big-league valuations with ``club_name`` resolved to squad spelling.
+def club_resolution(spark: SparkSession, clubs: DataFrame, stat_table: DataFrame) -> DataFrame:
+    """``club_id`` to the resolved squad spelling of its cleaned name.
 
-    Resolution runs once per distinct cleaned club name and is joined back.
+    Resolution depends only on the cleaned name, so it runs over the clubs
+    dimension (distinct cleaned names) rather than over valuation rows.
     """
+    named = clubs.select("club_id", clean_club_name("name").alias("cleaned_name"))
+    resolved = resolve_names(spark, named, squad_choices(stat_table)).select(
+        "cleaned_name", "resolved_name")
+    return named.join(resolved, "cleaned_name", "left").select(
+        F.col("club_id").alias("current_club_id"), "resolved_name")
+
+
+def resolved_big_league_rows(spark: SparkSession, s: Sources) -> DataFrame:
+    """Big-league valuations with ``club_name`` resolved to squad spelling,
+    through a lookup keyed by club id (one row per club)."""
     big = big_league_rows(s.valuations, s.players, s.clubs, s.competitions)
-    big = big.withColumn("__cleaned", clean_club_name("club_name"))
-    names = big.select(F.col("__cleaned").alias("cleaned_name")).distinct()
-    resolved = resolve_names(spark, names, squad_choices(s.table("player_possession"))).select(
-        F.col("cleaned_name").alias("__cleaned"), "resolved_name")
-    return (big.join(resolved, "__cleaned", "left")
-            .withColumn("club_name", F.col("resolved_name"))
-            .drop("__cleaned", "resolved_name"))
+    lookup = club_resolution(spark, s.clubs, s.table("player_possession"))
+    return (big.join(lookup, "current_club_id", "left")
+            .withColumn("club_name", F.col("resolved_name")).drop("resolved_name"))
 
 
 def season_club_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake.functions import percent
+from scoutlake.operators.columns import row_fingerprint
 from scoutlake.operators.quality import (column_profile, missing_cells, null_profile,
                                          table_profiles)
 from scoutlake.plans.common import Sources, union_all
@@ -140,14 +141,16 @@ def repeated_keys(tables: dict[str, DataFrame], keys=("player", "season")) -> Da
     """(player, season) keys seen more than once per table, with how many
     distinct rows and squads they carry.
 
-    Whole rows are counted first (duplicates collapse map-side, nulls group
-    with nulls), then rolled up per key, so a hot key never gathers in one
+    Whole rows are counted first by their fingerprint (duplicates collapse
+    map-side, nulls match nulls, only the key, squad and fingerprint are
+    shuffled), then rolled up per key, so a hot key never gathers in one
     task.
     """
     keys = list(keys)
     parts = []
     for name, df in tables.items():
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+        whole = df.select(*keys, "squad", row_fingerprint(df).alias("__row")).groupBy(
+            *keys, "squad", "__row").agg(F.count(F.lit(1)).alias("__c"))
         parts.append(whole.groupBy(*keys).agg(
             F.sum("__c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
             F.count_distinct("squad").alias("squads"))
