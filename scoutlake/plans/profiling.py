@@ -121,15 +121,19 @@ def key_check(tables: dict[str, DataFrame], reference: str = "player_standard_st
                  F.count_if(has(ref_bit) & ~has(1 << i)).alias(f"__m{i}"),
                  F.count_if(has(1 << i) & ~has(ref_bit)).alias(f"__e{i}")]
     wide = masks.agg(*aggs)
+    all_ok = F.lit(True)
+    for i in range(len(names)):
+        all_ok = all_ok & (F.col(f"__m{i}") == 0) & (F.col(f"__e{i}") == 0)
+    wide = wide.withColumn("all_ok", all_ok)
     rows = F.explode(F.array(*[
         F.struct(F.lit(name).alias("table_name"), F.col(f"__t{i}").alias("table_keys"),
                  F.col(f"__m{i}").alias("missing"), F.col(f"__e{i}").alias("extra"))
         for i, name in enumerate(names)]))
-    out = wide.select(F.col("__ref").alias("reference_keys"), rows.alias("r")).select(
-        "r.table_name", "reference_keys", "r.table_keys", "r.missing", "r.extra")
+    out = wide.select(F.col("__ref").alias("reference_keys"), "all_ok", rows.alias("r")).select(
+        "r.table_name", "reference_keys", "r.table_keys", "r.missing", "r.extra", "all_ok")
     ok = (F.col("missing") == 0) & (F.col("extra") == 0)
-    return out.withColumn("ok", ok).withColumn(
-        "all_ok", F.min(ok.cast("int")).over(Window.partitionBy()) == 1)
+    return out.withColumn("ok", ok).select("table_name", "reference_keys", "table_keys",
+                                           "missing", "extra", "ok", "all_ok")
 
 
 def cohort_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,28 +242,30 @@ def wide_profile(tables: dict[str, DataFrame], order=MERGE_ORDER, keys=STAT_KEYS
             sums.append(F.sum(miss).alias(f"__miss_{m}"))
             merged_cols.append(m)
     wide = per_key.agg(*sums)
+    usable = [(F.col(f"__miss_{m}") < F.col("__rows")).cast("long") for m in merged_cols]
+    wide = wide.withColumn("usable_count", reduce(lambda a, b: a + b, usable))
     rows = F.explode(F.array(*[
         F.struct(F.lit(m).alias("column_name"), F.lit(j).alias("position"),
                  F.col(f"__miss_{m}").cast("long").alias("missing"))
         for j, m in enumerate(merged_cols)]))
-    out = wide.select(F.col("__rows").cast("long").alias("rows"), rows.alias("r")).select(
-        "r.column_name", "r.position", "rows", "r.missing")
+    out = wide.select(F.col("__rows").cast("long").alias("rows"), "usable_count",
+                      rows.alias("r")).select(
+        "r.column_name", "r.position", "rows", "r.missing", "usable_count")
     pct = F.col("missing") * 100.0 / F.col("rows")
     return out.select("column_name", "position", "rows", "missing", pct.alias("pct_missing"),
-                      (pct < 100).alias("usable"))
+                      (pct < 100).alias("usable"), "usable_count")
 
 
 def wide_merge_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values of every column of the merged stat tables."""
     prof = wide_profile(Sources(spark, data_dir).stats())
-    return prof.orderBy("position").drop("position")
+    return prof.orderBy("position").drop("position", "usable_count")
 
 
 def usable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged stat columns that are not entirely null, and how many."""
     prof = wide_profile(Sources(spark, data_dir).stats()).where(F.col("usable"))
-    return (prof.withColumn("usable_count", F.count(F.lit(1)).over(Window.partitionBy()))
-            .orderBy("position").select("column_name", "pct_missing", "usable_count"))
+    return prof.orderBy("position").select("column_name", "pct_missing", "usable_count")
 
 
 def source_report(spark: SparkSession, data_dir: str, tables=SOURCE_TABLES

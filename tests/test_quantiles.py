@@ -63,3 +63,13 @@ def test_approx_quantiles_within_rank_tolerance(spark):
     for i, p in enumerate([0.25, 0.5, 0.75]):
         rank = np.searchsorted(ordered, row[f"q{i}"])
         assert abs(rank - p * len(vals)) <= 0.01 * len(vals)
+
+
+def test_hot_value_spreads_and_stays_exact(spark):
+    # One value holds most of the group; the rest is spread out.
+    vals = [5.0] * 3000 + [float(i) for i in range(1000)]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double").repartition(4)
+    probs = [0.1, 0.5, 0.9, 0.99]
+    row = exact_quantiles(df, "v", ["g"], probs, partitions=8).collect()[0]
+    for i, e in enumerate(np.quantile(vals, probs)):
+        assert row[f"q{i}"] == pytest.approx(e)
