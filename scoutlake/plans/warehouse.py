@@ -6,8 +6,10 @@ so lineage stays short and a lost executor only repeats the current stage:
 1. conform valuations (named, big-league, resolved clubs, season club);
 2. clean the eight stat tables (imputation) and record the audit;
 3. score valued player-seasons and keep the n most complete;
-4. cut every table to the cohort, attach player ids, build the player
-   dimension, and publish each table by atomic replacement.
+4. cut every table to the cohort (one row per key; keys a table lacks are
+   reported in ``stage/cohort_key_report``, never invented), attach player
+   ids, build the player dimension, and publish each table by atomic
+   replacement.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from scoutlake.plans.cohort import (COHORT_SIZE, best_keys, cut_to_cohort, key_s
                                     player_dimension, star_tables, valued_pairs)
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.conform import conformed_rows
+from scoutlake.plans.profiling import key_check
 from scoutlake.session import scratch_path
 from scoutlake.sources.tables import replace_table
 
@@ -44,6 +47,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
     keys = _stage(spark, best_keys(key_scores(cleaned, valued_pairs(big)), n),
                   f"{out}/stage/cohort_keys")
     selected = cut_to_cohort(cleaned, conformed, keys)
+    # Keys absent from a table stay absent; report them per table.
+    cohort_keys = keys.select("player", "season")
+    report_tables = {"cohort": cohort_keys}
+    report_tables.update({name: df.select("player", "season") for name, df in selected.items()
+                          if name != "player_valuations"})
+    report_tables["player_valuations"] = selected["player_valuations"].select(
+        F.col("player_name").alias("player"), F.col("year").alias("season"))
+    _stage(spark, key_check(report_tables, reference="cohort"), f"{out}/stage/cohort_key_report")
     published = star_tables(selected, s.players)
     published["players"] = player_dimension(s.players, keys)
     for name, df in published.items():

@@ -68,17 +68,30 @@ BIG_LEAGUE_COLUMNS = ["player_name", "valuation_date", "year", "market_value_in_
                       "club_name", "competition_name"]
 
 
+def _start(writer, every: str | None, path: str | None = None):
+    """Run to the end of the available input (``every=None``), or keep
+    running with a processing-time trigger and return the query handle."""
+    if every:
+        return writer.trigger(processingTime=every).start(path) if path else \
+            writer.trigger(processingTime=every).start()
+    q = (writer.trigger(availableNow=True).start(path) if path
+         else writer.trigger(availableNow=True).start())
+    q.awaitTermination()
+    return q
+
+
 def run_big_league_stream(spark: SparkSession, data_dir: str, stream_path: str,
                           out_path: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> None:
-    """Process everything available, appending deduplicated big-league rows."""
+                          files_per_batch: int | None = None, every: str | None = None):
+    """Append deduplicated big-league rows: everything available, or
+    continuously every ``every`` (e.g. "1 minute")."""
     s = Sources(spark, data_dir)
     rows = _big_league(valuation_stream(spark, stream_path, files_per_batch=files_per_batch), s)
     rows = rows.dropDuplicates(SOURCE_COLUMNS)
     out = _named(rows, s).select(*BIG_LEAGUE_COLUMNS)
-    q = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start(out_path))
-    q.awaitTermination()
+    writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _start(writer, every, out_path)
 
 
 def _upsert_batches(out_path: str):
@@ -101,7 +114,7 @@ def read_latest(spark: SparkSession, out_path: str, keys) -> DataFrame:
 
 def run_league_year_stream(spark: SparkSession, data_dir: str, stream_path: str,
                            out_path: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> None:
+                           files_per_batch: int | None = None, every: str | None = None):
     """Running count, mean value (m) and maximum per big league and year."""
     s = Sources(spark, data_dir)
     rows = _big_league(valuation_stream(spark, stream_path, files_per_batch=files_per_batch), s)
@@ -110,14 +123,14 @@ def run_league_year_stream(spark: SparkSession, data_dir: str, stream_path: str,
            .agg(F.count(F.lit(1)).alias("valuations"),
                 (F.avg("market_value_in_eur") / 1e6).alias("mean_value_m"),
                 F.max("market_value_in_eur").alias("max_value")))
-    q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert_batches(out_path)).trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_upsert_batches(out_path)))
+    return _start(writer, every)
 
 
 def run_coverage_stream(spark: SparkSession, data_dir: str, stream_path: str,
                         out_path: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> None:
+                        files_per_batch: int | None = None, every: str | None = None):
     """Running share of big-league valuations whose (name, year) is listed
     in a stat table, per year."""
     s = Sources(spark, data_dir)
@@ -128,9 +141,9 @@ def run_coverage_stream(spark: SparkSession, data_dir: str, stream_path: str,
     joined = rows.join(listed, ["player_name", "year"], "left")
     agg = joined.groupBy("year").agg(F.count(F.lit(1)).alias("valuations"),
                                      F.count("__listed").alias("with_squad"))
-    q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_upsert_batches(out_path)).trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_upsert_batches(out_path)))
+    return _start(writer, every)
 
 
 def _run(spark: SparkSession, data_dir: str, runner, purpose: str):
