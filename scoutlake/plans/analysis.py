@@ -121,6 +121,17 @@ def role_metric_rows(s: Sources) -> DataFrame:
         "season", "age")
 
 
+def _rows(s: Sources) -> DataFrame:
+    """The analysis view, built once per job and checkpointed: most
+    analyses read it from several branches (statistics joined back, fits
+    and predictions)."""
+    cached = getattr(s, "_role_rows", None)
+    if cached is None:
+        cached = materialize(role_metric_rows(s))
+        s._role_rows = cached
+    return cached
+
+
 def role_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outfield player-season: per-90 metrics and value (m)."""
     return role_metric_rows(Sources(spark, data_dir)).select(*VIEW_COLUMNS)
@@ -182,7 +193,7 @@ def age_pair_rows(rows: DataFrame) -> DataFrame:
 
 def age_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Youngest and oldest valued players of each role, season and league."""
-    return age_pair_rows(role_metric_rows(Sources(spark, data_dir)))
+    return age_pair_rows(_rows(Sources(spark, data_dir)))
 
 
 def young_old_rows(pairs: DataFrame) -> DataFrame:
@@ -211,14 +222,14 @@ def young_old_value_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
                      ["role", "player_type"])
 
 
-def _age_value_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = young_old_values(spark, data_dir).where(F.col("player_type") == "Young")
+def _age_value_fit(s: Sources) -> tuple[DataFrame, DataFrame]:
+    pairs = young_old_rows(age_pair_rows(_rows(s))).where(F.col("player_type") == "Young")
     return fit_ols(pairs, "value_gap", ["age_gap"], ["role"]), pairs
 
 
 def age_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role: value gap (young minus old, m) on age gap."""
-    fit, _ = _age_value_fit(spark, data_dir)
+    fit, _ = _age_value_fit(Sources(spark, data_dir))
     fit = fit.where(F.col("n") >= 2)
     return fit.groupBy("role").agg(
         F.max("n").alias("n"),
@@ -232,7 +243,7 @@ def age_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_band(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Fitted line and 95% confidence band of value gap on age gap, over
     evenly spaced points of the observed age-gap range, per role."""
-    fit, pairs = _age_value_fit(spark, data_dir)
+    fit, pairs = _age_value_fit(Sources(spark, data_dir))
     line = fit.groupBy("role").agg(
         F.max(F.when(F.col("kind") == "const", F.col("estimate"))).alias("a"),
         F.max(F.when(F.col("kind") == "slope", F.col("estimate"))).alias("b"),
@@ -275,7 +286,7 @@ def zscore_rows(rows: DataFrame) -> DataFrame:
 
 def metric_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role-standardised metrics and the summed performance score."""
-    z = zscore_rows(role_metric_rows(Sources(spark, data_dir)))
+    z = zscore_rows(_rows(Sources(spark, data_dir)))
     return z.select("player_name", "season_text", "role", "z1", "z2", "z3", "z4", "z5",
                     "perf_score")
 
@@ -301,7 +312,7 @@ def assign_quintiles(z: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def quintile_rows(s: Sources) -> DataFrame:
-    z = materialize(zscore_rows(role_metric_rows(s)))
+    z = materialize(zscore_rows(_rows(s)))
     return materialize(assign_quintiles(z, quintile_edges(z)))
 
 
@@ -313,7 +324,7 @@ def performance_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quintile_edge_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles whose quantile edges coincide; they get no quintile rows."""
-    z = zscore_rows(role_metric_rows(Sources(spark, data_dir)))
+    z = zscore_rows(_rows(Sources(spark, data_dir)))
     return quintile_edges(z).where(F.col("edges_coincide")).select(
         "role", *QUINTILE_EDGES,
         F.lit("quantile edges coincide; bins are not unique").alias("error"))
@@ -323,7 +334,7 @@ def approx_performance_quintiles(spark: SparkSession, data_dir: str,
                                  accuracy: int = 1000) -> DataFrame:
     """Quintiles from sketch-based edges (rank error at most n / accuracy),
     for roles too large for exact edges; ties share a bin."""
-    z = zscore_rows(role_metric_rows(Sources(spark, data_dir)))
+    z = zscore_rows(_rows(Sources(spark, data_dir)))
     edges = approx_quantiles(z, "perf_score", ["role"], [0.2, 0.4, 0.6, 0.8],
                              ["e1", "e2", "e3", "e4"], accuracy).drop("n")
     q = reduce(lambda a, b: a + b, [(F.col("perf_score") > F.col(f"e{i}")).cast("int")
@@ -365,19 +376,19 @@ def _scoped(rows: DataFrame) -> DataFrame:
 
 def season_value_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean value (m) per season, overall and per role."""
-    scoped = _scoped(role_metric_rows(Sources(spark, data_dir)))
+    scoped = _scoped(_rows(Sources(spark, data_dir)))
     return scoped.groupBy("scope", "season").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("market_value_m").alias("mean_value_m"))
 
 
 def season_value_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value boxes per season, overall and per role (no outlier points)."""
-    scoped = _scoped(role_metric_rows(Sources(spark, data_dir)))
+    scoped = _scoped(_rows(Sources(spark, data_dir)))
     return box_stats(scoped, "market_value_m", ["scope", "season"], with_outliers=False)
 
 
 def _season_fit(s: Sources) -> DataFrame:
-    scoped = _scoped(role_metric_rows(s)).withColumn(
+    scoped = _scoped(_rows(s)).withColumn(
         "__season_key", F.lpad(F.col("season").cast("string"), 11, "0"))
     return fit_ols(scoped, "market_value_m", [], ["scope"], level="__season_key")
 
@@ -406,7 +417,7 @@ def _complete(rows: DataFrame, metrics=ROLE_METRICS) -> DataFrame:
 
 
 def _single_metric_fits(s: Sources) -> DataFrame:
-    data = _complete(role_metric_rows(s))
+    data = _complete(_rows(s))
     long = data.select("role", "market_value_m", F.explode(F.array(*[
         F.struct(_metric_name(i).alias("metric"), F.col(f"x{i + 1}").alias("x"))
         for i in range(5)])).alias("m")).select("role", "m.metric", "market_value_m", "m.x")
@@ -436,7 +447,7 @@ def metric_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """League premiums at equal performance: value on score plus league
     indicators (first league alphabetically is the baseline), per role."""
-    z = zscore_rows(role_metric_rows(Sources(spark, data_dir)))
+    z = zscore_rows(_rows(Sources(spark, data_dir)))
     rows = z.where(F.col("market_value_m").isNotNull() & F.col("competition").isNotNull())
     fit = fit_ols(rows, "market_value_m", ["perf_score"], ["role"], level="competition")
     term = F.when(F.col("kind") == "const", F.lit("Intercept")).otherwise(F.col("term"))
@@ -447,7 +458,7 @@ def league_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 # Multivariate models: residual outliers, diagnostics, role comparison.
 
 def _multivar(s: Sources) -> tuple[DataFrame, DataFrame]:
-    data = materialize(_complete(role_metric_rows(s)))
+    data = materialize(_complete(_rows(s)))
     xs = [f"x{i}" for i in range(1, 6)]
     fit = fit_ols(data, "market_value_m", xs, ["role"])
     pred = predict(data, fit, xs, ["role"]).withColumn(
@@ -562,7 +573,7 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _position_fits(s: Sources) -> DataFrame:
-    rows = role_metric_rows(s)
+    rows = _rows(s)
     fits = []
     by_size: dict[int, list[str]] = {}
     for role, names in POSITION_METRICS.items():
@@ -586,7 +597,7 @@ def fit_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of every value model: age-value, multivariate and
     position models per role, and the season model per scope."""
     s = Sources(spark, data_dir)
-    age_fit, _ = _age_value_fit(spark, data_dir)
+    age_fit, _ = _age_value_fit(s)
     multivar, _ = _multivar(s)
     parts = [
         fit_summary(age_fit.where(F.col("n") >= 2), ["role"]).withColumn("model", F.lit("age_value"))
