@@ -70,11 +70,26 @@ def csv_scan(spark: SparkSession, path: str, ddl: str | None = None,
     for c in cols:
         cell = F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c))
         if c in types:
-            cell = cell.try_cast(types[c])
+            cell = _typed(cell, types[c])
         out.append(cell.alias(c))
     return raw.select(*out)
 
 
+def _typed(text, dtype):
+    """Cast text to the declared type; numbers must look like numbers
+    (Spark alone would read ``1d`` as 1.0) and integers are reached
+    through double, so ``1995.0`` is 1995 and ``1995.5`` is null."""
+    from pyspark.sql.types import DecimalType, FractionalType, IntegralType
+
+    from scoutlake.functions.values import to_number
+    if isinstance(dtype, IntegralType):
+        num = to_number(text)
+        return F.when(num == F.floor(num), num.try_cast(dtype))
+    if isinstance(dtype, (FractionalType, DecimalType)):
+        return to_number(text).try_cast(dtype)
+    return text.try_cast(dtype)
+
+
 def schema_from_ddl(ddl: str):
     from pyspark.sql.types import StructType
     return StructType.fromDDL(ddl)

@@ -73,3 +73,18 @@ def test_hot_value_spreads_and_stays_exact(spark):
     row = exact_quantiles(df, "v", ["g"], probs, partitions=8).collect()[0]
     for i, e in enumerate(np.quantile(vals, probs)):
         assert row[f"q{i}"] == pytest.approx(e)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(-5, 5).map(float), min_size=1, max_size=60),
+       st.integers(1, 6))
+def test_quantiles_do_not_depend_on_partitioning(spark, values, parts):
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    row = exact_quantiles(df.repartition(parts), "v", ["g"], probs, partitions=parts).collect()[0]
+    for i, e in enumerate(np.quantile(values, probs)):
+        assert row[f"q{i}"] == pytest.approx(e)

@@ -204,3 +204,23 @@ def test_age_value_fit_and_band(spark, sf001):
         assert len(b) == 100
         assert b.x.iloc[0] == pytest.approx(x.min()) and b.x.iloc[-1] == pytest.approx(x.max())
         assert np.allclose(b.fitted, beta[0] + beta[1] * b.x, rtol=1e-7)
+
+
+def test_role_comparison_and_summaries_match_numpy(spark, sf001, view):
+    comp = analysis.role_comparison(spark, sf001).toPandas().set_index("role")
+    summ = analysis.fit_summaries(spark, sf001).toPandas()
+    pos = summ[summ.model == "position"].set_index("group")
+    for role, names, part in _complete(view, analysis.POSITION_METRICS):
+        X = np.column_stack([np.ones(len(part)), part[list(names)].to_numpy()])
+        y = part["market_value_m"].to_numpy()
+        beta, _, r2, ssr = lstsq(X, y)
+        n, k = X.shape
+        assert comp.loc[role, "n"] == n
+        assert comp.loc[role, "intercept"] == pytest.approx(beta[0], rel=1e-6)
+        assert comp.loc[role, "r_squared"] == pytest.approx(r2, rel=1e-7)
+        f = (r2 / (k - 1)) / ((1 - r2) / (n - k))
+        assert pos.loc[role, "f_stat"] == pytest.approx(f, rel=1e-6)
+        assert pos.loc[role, "df_model"] == k - 1 and pos.loc[role, "df_resid"] == n - k
+        assert pos.loc[role, "adj_r_squared"] == pytest.approx(
+            1 - (1 - r2) * (n - 1) / (n - k), rel=1e-7)
+    assert set(summ.model) == {"age_value", "multivar", "position", "season"}
