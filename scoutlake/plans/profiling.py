@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions import percent
 from scoutlake.operators.columns import row_fingerprint
-from scoutlake.operators.quality import (column_profile, missing_cells, null_profile,
+from scoutlake.operators.quality import (missing_cells, null_profile,
                                          table_profiles)
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.sources.schemas import SOURCE_TABLES, STAT_KEYS, STAT_TABLES, short_name
