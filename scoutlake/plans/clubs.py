@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions import clean_club_name
+from scoutlake.functions import CLUB_TERMS, clean_club_name
 from scoutlake.operators.fuzzy import best_matches
 from scoutlake.plans.common import Sources
 
@@ -160,3 +160,36 @@ def club_overlap_after_matching(spark: SparkSession, data_dir: str) -> DataFrame
     rows = resolved_big_league_rows(spark, s)
     summary, _ = name_overlap(rows, "club_name", s.table("player_possession"), "squad")
     return summary
+
+
+# Reference SQL (DuckDB, views named like the raw tables). DuckDB's word
+# boundary is ASCII-only, so boundaries are spelled out with Unicode letter
+# and digit classes; two passes remove adjacent terms that share a separator.
+
+def clean_name_sql(col: str) -> str:
+    terms = "|".join(CLUB_TERMS)
+    pattern = rf"(?i)(^|[^\p{{L}}\p{{N}}_])({terms})($|[^\p{{L}}\p{{N}}_])"
+    once = f"regexp_replace({col}, '{pattern}', '\\1\\3', 'g')"
+    twice = f"regexp_replace({once}, '{pattern}', '\\1\\3', 'g')"
+    return (f"regexp_replace(regexp_replace({twice}, '\\s+', ' ', 'g'), "
+            "'^ | $', '', 'g')")
+
+
+CLUB_NAME_CLEANING_SQL = f"""
+SELECT name, {clean_name_sql('name')} AS cleaned_name
+FROM (SELECT DISTINCT name FROM clubs WHERE name IS NOT NULL)
+"""
+
+CLUB_OVERLAP_SQL = f"""
+WITH l AS (SELECT DISTINCT {clean_name_sql('c.name')} AS name FROM clubs c
+           WHERE c.club_id IN (SELECT current_club_id FROM player_valuations)),
+r AS (SELECT DISTINCT squad AS name FROM player_possession WHERE squad IS NOT NULL),
+l2 AS (SELECT name FROM l WHERE name IS NOT NULL)
+SELECT (SELECT count(*) FROM l2) AS valuation_names, (SELECT count(*) FROM r) AS stat_names,
+       (SELECT count(*) FROM l2 WHERE name IN (SELECT name FROM r)) AS shared,
+       CASE WHEN (SELECT count(*) FROM l2) > 0
+            THEN (SELECT count(*) FROM l2 WHERE name IN (SELECT name FROM r)) * 100.0
+                 / (SELECT count(*) FROM l2) ELSE 0.0 END AS shared_pct,
+       (SELECT count(*) FROM l2 WHERE name NOT IN (SELECT name FROM r)) AS valuation_only,
+       (SELECT count(*) FROM r WHERE name NOT IN (SELECT name FROM l2)) AS stat_only
+"""

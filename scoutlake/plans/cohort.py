@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions import full_name, null_count
 from scoutlake.plans.cleaning import cleaning_ctes_sql, clean_tables, name_lookup
 from scoutlake.plans.common import Sources, union_all
-from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE
+from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, full_name_sql
 from scoutlake.plans.valuations import big_league_rows
 
 COHORT_SIZE = 8000
@@ -172,3 +172,9 @@ COHORT_SCORES_SQL = _scores_sql()
 
 SELECT_COHORT_SQL = (f"SELECT player, season, null_score FROM ({COHORT_SCORES_SQL}) "
                      f"ORDER BY null_score, player, season LIMIT {COHORT_SIZE}")
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH kept AS ({SELECT_COHORT_SQL})
+SELECT player_id, last_season, country_of_birth, country_of_citizenship, foot, height_in_cm
+FROM players WHERE {full_name_sql('first_name', 'last_name')} IN (SELECT player FROM kept)
+"""

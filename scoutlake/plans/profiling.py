@@ -167,26 +167,33 @@ def repeated_stat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(Sources(spark, data_dir).stats())
 
 
-def merge_layout(tables: dict[str, DataFrame], order=MERGE_ORDER, keys=STAT_KEYS
-                 ) -> list[tuple[str, list[tuple[str, str]]]]:
-    """For each table in merge order: (source column, merged name) pairs.
+def merge_columns(columns: dict[str, list[str]], order=MERGE_ORDER, keys=STAT_KEYS
+                  ) -> list[tuple[str, list[tuple[str, str]]]]:
+    """For each present table in merge order: (source column, merged name).
 
     Later tables lose the columns the first table has (keys aside); columns
-    still shared by several later tables are suffixed with the table name.
+    still shared by several later tables are suffixed with the table name
+    without its ``player_`` prefix.
     """
-    present = [t for t in order if t in tables]
+    present = [t for t in order if t in columns]
     first = present[0]
-    base = set(tables[first].columns)
-    kept = {t: [c for c in tables[t].columns if c not in keys and c not in base]
+    base = set(columns[first])
+    kept = {t: [c for c in columns[t] if c not in keys and c not in base]
             for t in present[1:]}
     seen = Counter(c for cols in kept.values() for c in cols)
-    layout = [(first, [(c, c) for c in tables[first].columns if c not in keys])]
+    layout = [(first, [(c, c) for c in columns[first] if c not in keys])]
     for t in present[1:]:
         layout.append((t, [(c, f"{c}_{short_name(t)}" if seen[c] > 1 else c)
                            for c in kept[t]]))
     return layout
 
 
+def merge_layout(tables: dict[str, DataFrame], order=MERGE_ORDER, keys=STAT_KEYS
+                 ) -> list[tuple[str, list[tuple[str, str]]]]:
+    """``merge_columns`` for a family of DataFrames."""
+    return merge_columns({t: df.columns for t, df in tables.items()}, order, keys)
+
+
 def wide_merge(tables: dict[str, DataFrame], order=MERGE_ORDER, keys=STAT_KEYS) -> DataFrame:
     """The merged table itself: successive full outer joins on the keys.
 
@@ -382,3 +389,42 @@ HAVING sum(c) >= 2""" for t in STAT_TABLES)
 LOAD_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, "
     f"CAST({len(_columns(t))} AS INTEGER) AS column_count FROM {t}" for t in SOURCE_TABLES)
+
+COLUMN_CATALOG_SQL = " UNION ".join(
+    f"SELECT column_name FROM (DESCRIBE {t})" for t in STAT_TABLES + ("player_valuations",))
+
+
+def _merged_sql() -> str:
+    """CTE ``merged``: the stat tables joined by successive full outer joins."""
+    from scoutlake.sources.schemas import column_names
+    layout = merge_columns({t: column_names(t) for t in STAT_TABLES})
+    keys = list(STAT_KEYS)
+    ctes = []
+    prev_cols: list[str] = []
+    for i, (t, cols) in enumerate(layout):
+        side = ", ".join(keys + [f'"{c}" AS "{m}"' for c, m in cols])
+        if i == 0:
+            ctes.append(f"m0 AS (SELECT {side} FROM {t})")
+        else:
+            on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+            sel = ", ".join([f"coalesce(a.{k}, b.{k}) AS {k}" for k in keys]
+                            + [f'a."{c}"' for c in prev_cols] + [f'b."{m}"' for _, m in cols])
+            ctes.append(f"m{i} AS (SELECT {sel} FROM m{i - 1} a FULL OUTER JOIN "
+                        f"(SELECT {side} FROM {t}) b ON {on})")
+        prev_cols = prev_cols + [m for _, m in cols]
+    ctes.append(f"merged AS (SELECT * FROM m{len(layout) - 1})")
+    profile = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS rows, "
+        f'count(*) FILTER (WHERE "{c}" IS NULL) AS missing FROM merged'
+        for c in keys + prev_cols)
+    ctes.append(f"prof AS ({profile})")
+    return "WITH " + ",\n".join(ctes)
+
+
+WIDE_MERGE_PROFILE_SQL = (_merged_sql() + "\nSELECT column_name, rows, missing, "
+                          "missing * 100.0 / rows AS pct_missing, "
+                          "missing * 100.0 / rows < 100 AS usable FROM prof")
+
+USABLE_COLUMNS_SQL = (_merged_sql() + "\nSELECT column_name, missing * 100.0 / rows AS pct_missing, "
+                      "count(*) OVER () AS usable_count FROM prof "
+                      "WHERE missing * 100.0 / rows < 100")

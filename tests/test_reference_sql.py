@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, duck
-from scoutlake.plans import analysis, cleaning, cohort, conform, profiling, valuations
+from scoutlake.plans import analysis, cleaning, clubs, cohort, conform, profiling, valuations
 from scoutlake.streaming import valuations as streaming
 
 CASES = {
@@ -26,6 +26,12 @@ CASES = {
     "cohort_key_check": (profiling.cohort_key_check, profiling.COHORT_KEY_CHECK_SQL),
     "repeated_stat_keys": (profiling.repeated_stat_keys, profiling.REPEATED_STAT_KEYS_SQL),
     "load_sources": (profiling.load_sources, profiling.LOAD_SOURCES_SQL),
+    "club_name_cleaning": (clubs.club_name_cleaning, clubs.CLUB_NAME_CLEANING_SQL),
+    "club_overlap": (clubs.club_overlap, clubs.CLUB_OVERLAP_SQL),
+    "column_catalog": (profiling.column_catalog, profiling.COLUMN_CATALOG_SQL),
+    "wide_merge_profile": (profiling.wide_merge_profile, profiling.WIDE_MERGE_PROFILE_SQL),
+    "usable_columns": (profiling.usable_columns, profiling.USABLE_COLUMNS_SQL),
+    "build_star_schema": (cohort.build_star_schema, cohort.BUILD_STAR_SCHEMA_SQL),
     "continent_mapping": (cleaning.continent_mapping, cleaning.CONTINENT_MAPPING_SQL),
     "clean_stat_tables": (cleaning.clean_stat_tables, cleaning.CLEAN_STAT_TABLES_SQL),
     "imputation_audit": (cleaning.imputation_audit, cleaning.IMPUTATION_AUDIT_SQL),
