@@ -753,3 +753,26 @@ LEAGUE_VALUE_BOXES_SQL = (f"WITH {_TOP_CTE},\nkept AS (SELECT q.* FROM q JOIN to
                           "(role, perf_q, competition)),"
                           + _box_sql("kept", "market_value_m", ["role", "perf_q", "competition"],
                                      True))
+
+def _case_metric_name(i: int, metrics=ROLE_METRICS) -> str:
+    whens = " ".join(f"WHEN role = '{r}' THEN '{names[i]}'" for r, names in metrics.items())
+    return f"CASE {whens} END"
+
+
+_LONG_METRICS = " UNION ALL ".join(
+    f"SELECT role, {_case_metric(i)} AS x, {_case_metric_name(i)} AS metric, "
+    "market_value_m AS y FROM complete" for i in range(5))
+
+METRIC_IMPORTANCE_SQL = f"""WITH {_ROLE_ROWS_CTE},
+complete AS (SELECT * FROM rm WHERE market_value_m IS NOT NULL AND role IN
+  ('Forward', 'Midfielder', 'Defender') AND {' AND '.join(f'({_case_metric(i)}) IS NOT NULL' for i in range(5))}),
+long AS ({_LONG_METRICS}),
+fits AS (SELECT role, metric, count(*) AS n,
+    CASE WHEN var_pop(x) = 0 THEN avg(y) ELSE regr_intercept(y, x) END AS intercept,
+    CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE regr_slope(y, x) END AS slope,
+    CASE WHEN var_pop(y) = 0 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE regr_r2(y, x) END
+      AS r_squared
+  FROM long GROUP BY role, metric)
+SELECT role, metric, n, intercept, slope, r_squared,
+       CAST(rank() OVER (PARTITION BY role ORDER BY r_squared DESC NULLS LAST) AS INTEGER) AS rank
+FROM fits"""

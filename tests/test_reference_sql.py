@@ -46,6 +46,7 @@ CASES = {
                               analysis.PERFORMANCE_QUINTILES_SQL),
     "top_leagues_per_quintile": (analysis.top_leagues_per_quintile,
                                  analysis.TOP_LEAGUES_PER_QUINTILE_SQL),
+    "metric_importance": (analysis.metric_importance, analysis.METRIC_IMPORTANCE_SQL),
     "season_value_means": (analysis.season_value_means, analysis.SEASON_VALUE_MEANS_SQL),
     "season_value_boxes": (analysis.season_value_boxes, analysis.SEASON_VALUE_BOXES_SQL),
     "young_old_value_boxes": (analysis.young_old_value_boxes,
