@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files once the frames that wrote them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming deduplication keeps every distinct row seen; RocksDB keeps
     # that state on disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
