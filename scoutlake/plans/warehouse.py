@@ -46,7 +46,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
     big = conformed.select("player_name", "year")
     keys = _stage(spark, best_keys(key_scores(cleaned, valued_pairs(big)), n),
                   f"{out}/stage/cohort_keys")
-    selected = cut_to_cohort(cleaned, conformed, keys)
+    selected = cut_to_cohort(cleaned, conformed, keys, n)
     # Keys absent from a table stay absent; report them per table.
     cohort_keys = keys.select("player", "season")
     report_tables = {"cohort": cohort_keys}
@@ -56,7 +56,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
         F.col("player_name").alias("player"), F.col("year").alias("season"))
     _stage(spark, key_check(report_tables, reference="cohort"), f"{out}/stage/cohort_key_report")
     published = star_tables(selected, s.players)
-    published["players"] = player_dimension(s.players, keys)
+    published["players"] = player_dimension(s.players, keys, n)
     for name, df in published.items():
         replace_table(spark, df, f"{out}/selected_{name}")
     return union_all(

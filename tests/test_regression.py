@@ -224,3 +224,24 @@ def test_role_comparison_and_summaries_match_numpy(spark, sf001, view):
         assert pos.loc[role, "adj_r_squared"] == pytest.approx(
             1 - (1 - r2) * (n - 1) / (n - k), rel=1e-7)
     assert set(summ.model) == {"age_value", "multivar", "position", "season"}
+
+
+def test_matches_mllib_normal_equations(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    rng = np.random.default_rng(21)
+    X = rng.normal(size=(300, 3))
+    y = 1.5 + X @ [0.7, -2.0, 0.1] + rng.normal(size=300)
+    pdf = pd.DataFrame({"g": "a", "y": y, "x1": X[:, 0], "x2": X[:, 1], "x3": X[:, 2]})
+    df = spark.createDataFrame(pdf)
+    model = LinearRegression(solver="normal", featuresCol="f", labelCol="y").fit(
+        VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="f").transform(df))
+    coef = coefficient_table(fit_ols(df, "y", ["x1", "x2", "x3"], ["g"]), ["g"]).toPandas() \
+        .set_index("term")
+    assert coef.loc["const", "estimate"] == pytest.approx(model.intercept, rel=1e-8)
+    for i, t in enumerate(["x1", "x2", "x3"]):
+        assert coef.loc[t, "estimate"] == pytest.approx(model.coefficients[i], rel=1e-8)
+        assert coef.loc[t, "p_value"] == pytest.approx(model.summary.pValues[i], rel=1e-6,
+                                                       abs=1e-12)
+    assert coef.loc["const", "p_value"] == pytest.approx(model.summary.pValues[3], rel=1e-6,
+                                                         abs=1e-12)
