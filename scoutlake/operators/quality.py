@@ -60,3 +60,19 @@ def missing_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
             .agg(F.max("rows").alias("rows"),
                  (F.max("rows") * F.count(F.lit(1))).alias("cells"),
                  F.sum("missing").alias("missing_cells")))
+
+
+def first_present(df: DataFrame, columns: Iterable[str], order_by: str,
+                  groups: Iterable[str] = ()) -> DataFrame:
+    """First present value of each column in ``order_by`` order (per group
+    if given), or '' when a column has none; values as text.
+
+    ``min_by`` over an order that is null for missing cells skips them, and
+    being an aggregate it combines map-side.
+    """
+    groups = list(groups)
+    aggs = []
+    for c in columns:
+        pick = F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_by)))
+        aggs.append(F.coalesce(pick.cast("string"), F.lit("")).alias(c))
+    return df.groupBy(*groups).agg(*aggs)

@@ -144,3 +144,22 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
         raise OSError(f"could not move the new version of {path} into place")
     return previous
+
+
+def scan_family(spark: SparkSession, folder: str, prefix: str = "player_",
+                suffix: str = ".parquet") -> dict[str, DataFrame]:
+    """Every ``<prefix>*<suffix>`` table in ``folder``, keyed by table name
+    and read with its declared schema when one exists (as found otherwise)."""
+    from scoutlake.sources.schemas import REGISTER_DDL, STAT_MEASURES
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{prefix}*{suffix}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    names = sorted(st.getPath().getName()[: -len(suffix)] for st in statuses)
+    out = {}
+    for name in names:
+        if name in STAT_MEASURES or name in REGISTER_DDL:
+            out[name] = read_source(spark, folder, name)
+        else:
+            out[name] = spark.read.parquet(source_path(folder, name))
+    return out

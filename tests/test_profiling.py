@@ -82,3 +82,20 @@ def test_absent_stat_table_is_reported_and_skipped(spark, sf0001, tmp_path):
     assert "player_gca" not in {r["table_name"] for r in report.collect()}
     copies, absent2 = profiling.write_typed_sources(spark, str(folder), str(tmp_path / "typed"))
     assert absent2 == ["player_gca"] and copies.count() == 11
+
+
+def test_first_present_skips_missing_cells(spark):
+    from scoutlake.operators.quality import first_present
+    df = spark.createDataFrame([(3, "c", None), (1, None, None), (2, "b", 7.0)],
+                               "pos int, s string, d double")
+    row = first_present(df, ["s", "d"], "pos").collect()[0]
+    assert row["s"] == "b" and row["d"] == "7.0"
+    empty = first_present(df.where("pos = 1"), ["s"], "pos").collect()[0]
+    assert empty["s"] == ""
+
+
+def test_scan_family_by_pattern(spark, sf0001):
+    from scoutlake.sources.tables import scan_family
+    family = scan_family(spark, sf0001, "player_", ".parquet")
+    assert "player_valuations" in family and "player_misc" in family
+    assert "players" not in family and len(family) == 9
