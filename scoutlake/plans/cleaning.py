@@ -65,10 +65,12 @@ def clean_tables(tables: dict[str, DataFrame], players: DataFrame
     cells filled and rows dropped.
 
     The name-pair table and the learned country-to-continent map are each
-    read by all eight tables, so both are checkpointed once; the map holds
-    one row per country.
+    read by all eight tables, so both are checkpointed once. The pairs are
+    hash-partitioned by name before the checkpoint, which keeps that layout,
+    so the eight joins shuffle only the stat side; the map holds one row per
+    country.
     """
-    pairs = materialize(register_pairs(players))
+    pairs = materialize(register_pairs(players).repartition("__name"))
     matched = {}
     for name, df in tables.items():
         m = _matched(df, pairs)
