@@ -17,6 +17,7 @@ from scoutlake.plans.cleaning import cleaning_ctes_sql, clean_tables, name_looku
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, full_name_sql
 from scoutlake.plans.valuations import big_league_rows
+from scoutlake.session import materialize
 
 COHORT_SIZE = 8000
 
@@ -44,8 +45,11 @@ def key_scores(cleaned: dict[str, DataFrame], valued: DataFrame) -> DataFrame:
     """null_score and tables_present per valued key with eligible rows.
 
     Each table contributes one partial sum per key before the union is
-    aggregated, so repeated or hot keys collapse map-side.
+    aggregated, so repeated or hot keys collapse map-side. The valued keys
+    are read by all eight semi joins, so they are checkpointed once,
+    partitioned by key, and only the table side shuffles.
     """
+    valued = materialize(valued.repartition("player", "season"))
     parts = []
     for i, (name, df) in enumerate(cleaned.items()):
         scored_cols = [c for c in df.columns if c not in ("player", "season")]
