@@ -13,6 +13,9 @@ restarts where it left off:
   mode). Each batch's updates are written under their batch id, replacing
   any earlier attempt of the same batch, so a retried batch never counts
   twice; readers take each group's row from the latest batch.
+
+Static lookups derived from the register and stat tables (names, listed
+keys) are computed once per start rather than in every micro-batch.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions import BIG_LEAGUES, full_name, league_label, valid_date
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, STAT_TABLE_NAMES, big_league_cte
-from scoutlake.session import scratch_path
+from scoutlake.session import materialize, scratch_path
 from scoutlake.sources.schemas import schema
 
 SOURCE_COLUMNS = ["player_id", "date", "market_value_in_eur", "current_club_id",
@@ -57,8 +60,10 @@ def _big_league(stream: DataFrame, s: Sources, since_year: int = 2018) -> DataFr
 
 
 def _named(rows: DataFrame, s: Sources) -> DataFrame:
-    names = s.players.select("player_id", full_name("first_name", "last_name", True)
-                             .alias("player_name"))
+    """Add player and club names. The name lookup is computed once when the
+    stream starts (checkpointed), not again in every micro-batch."""
+    names = materialize(s.players.select(
+        "player_id", full_name("first_name", "last_name", True).alias("player_name")))
     clubs = s.clubs.select(F.col("club_id").alias("current_club_id"),
                            F.col("name").alias("club_name"))
     return rows.join(names, "player_id", "left").join(clubs, "current_club_id", "left")
@@ -135,9 +140,11 @@ def run_coverage_stream(spark: SparkSession, data_dir: str, stream_path: str,
     in a stat table, per year."""
     s = Sources(spark, data_dir)
     rows = _named(_big_league(valuation_stream(spark, stream_path, files_per_batch=files_per_batch), s), s)
-    listed = (union_all(df.select("player", "season") for df in s.stats().values()).distinct()
-              .select(F.col("player").alias("player_name"), F.col("season").alias("year"),
-                      F.lit(1).alias("__listed")))
+    # The listed keys of the static stat tables, computed once per start.
+    listed = materialize(
+        union_all(df.select("player", "season") for df in s.stats().values()).distinct()
+        .select(F.col("player").alias("player_name"), F.col("season").alias("year"),
+                F.lit(1).alias("__listed")))
     joined = rows.join(listed, ["player_name", "year"], "left")
     agg = joined.groupBy("year").agg(F.count(F.lit(1)).alias("valuations"),
                                      F.count("__listed").alias("with_squad"))
