@@ -245,3 +245,23 @@ def test_matches_mllib_normal_equations(spark):
                                                        abs=1e-12)
     assert coef.loc["const", "p_value"] == pytest.approx(model.summary.pValues[3], rel=1e-6,
                                                          abs=1e-12)
+
+
+def test_regression_band_matches_formula(spark, sf001):
+    from scoutlake.operators.distributions import t_ppf
+    pairs = analysis.young_old_values(spark, sf001).toPandas()
+    pairs = pairs[pairs.player_type == "Young"]
+    band = analysis.regression_band(spark, sf001).toPandas()
+    for role, part in pairs.groupby("role"):
+        x, y = part.age_gap.to_numpy(), part.value_gap.to_numpy()
+        n = len(x)
+        if n <= 2 or x.std() == 0:
+            continue
+        X = np.column_stack([np.ones(n), x])
+        beta, _, _, ssr = lstsq(X, y)
+        s = math.sqrt(ssr / (n - 2))
+        b = band[band.role == role].sort_values("point")
+        half = t_ppf(0.975, n - 2) * s * np.sqrt(
+            1 / n + (b.x - x.mean()) ** 2 / ((x - x.mean()) ** 2).sum())
+        assert np.allclose(b.upper - b.fitted, half, rtol=1e-6)
+        assert np.allclose(b.fitted - b.lower, half, rtol=1e-6)
