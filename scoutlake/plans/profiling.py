@@ -218,34 +218,39 @@ def wide_merge(tables: dict[str, DataFrame], order=MERGE_ORDER, keys=STAT_KEYS)
 def wide_profile(tables: dict[str, DataFrame], order=MERGE_ORDER, keys=STAT_KEYS) -> DataFrame:
     """Null profile of ``wide_merge`` computed from per-key counts.
 
-    Each table is reduced to one row per key (its row count and per-column
-    null counts), the reductions meet in one grouped shuffle, and each key's
-    contribution to the merged rows follows arithmetically: the product of
-    the present tables' counts, and for a column of table i its nulls times
-    the other tables' counts (all rows when table i lacks the key). The
-    fan-out of repeated keys is never materialised.
+    Each table is reduced to one narrow row per key: its table number, row
+    count and an array of per-column null counts. The reductions meet in one
+    grouped shuffle, where each key gathers at most one entry per table, and
+    each key's contribution to the merged rows follows arithmetically: the
+    product of the present tables' counts, and for a column of table i its
+    nulls times the other tables' counts (all rows when table i lacks the
+    key). The fan-out of repeated keys is never materialised.
     """
     keys = list(keys)
     layout = merge_layout(tables, order, keys)
     parts = []
     for i, (t, cols) in enumerate(layout):
-        aggs = [F.count(F.lit(1)).alias(f"__c{i}")]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"__n_{m}") for c, m in cols]
-        parts.append(tables[t].groupBy(*keys).agg(*aggs))
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    value_cols = [c for c in combined.columns if c not in keys]
-    per_key = combined.groupBy(*keys).agg(*[F.max(c).alias(c) for c in value_cols])
-    product = reduce(lambda a, b: a * b,
-                     [F.coalesce(F.col(f"__c{i}"), F.lit(1)) for i in range(len(layout))])
-    per_key = per_key.withColumn("__p", product)
+        nulls = F.array(*[F.count_if(F.col(c).isNull()) for c, _ in cols])
+        parts.append(tables[t].groupBy(*keys).agg(
+            F.lit(i).alias("idx"), F.count(F.lit(1)).alias("c"), nulls.alias("nulls")))
+    entries = union_all(parts).groupBy(*keys).agg(
+        F.collect_list(F.struct("idx", "c", "nulls")).alias("__e"))
+    def table_entry(i: int):
+        return F.try_element_at(F.filter("__e", lambda e: e["idx"] == F.lit(i)), F.lit(1))
+
+    per_key = entries.select(
+        *keys, "__e",
+        F.aggregate("__e", F.lit(1).cast("long"), lambda acc, e: acc * e["c"]).alias("__p"),
+        *[table_entry(i).alias(f"__t{i}") for i in range(len(layout))])
     sums = [F.sum("__p").alias("__rows")]
     for k in keys:
         sums.append(F.sum(F.when(F.col(k).isNull(), F.col("__p")).otherwise(0)).alias(f"__miss_{k}"))
     merged_cols = list(keys)
-    for i, (t, cols) in enumerate(layout):
-        for _, m in cols:
-            miss = F.when(F.col(f"__c{i}").isNull(), F.col("__p")).otherwise(
-                F.col(f"__n_{m}") * (F.col("__p") / F.col(f"__c{i}")).cast("long"))
+    for i, (_, cols) in enumerate(layout):
+        entry = F.col(f"__t{i}")
+        for j, (_, m) in enumerate(cols):
+            miss = F.when(entry.isNull(), F.col("__p")).otherwise(
+                entry["nulls"][j] * (F.col("__p") / entry["c"]).cast("long"))
             sums.append(F.sum(miss).alias(f"__miss_{m}"))
             merged_cols.append(m)
     wide = per_key.agg(*sums)
