@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from scoutlake.session import cpu_partitions, ship_package
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence (bit-parallel)."""
@@ -164,6 +166,7 @@ def best_matches(names: DataFrame, name_col: str, choices: DataFrame, choice_col
     Ties between equally good choices go to the smallest choice in code
     point order. Names without any candidate keep themselves with score 0.
     """
+    ship_package(names.sparkSession)
     left = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
     right = (choices.select(F.col(choice_col).alias("choice"))
              .where(F.col("choice").isNotNull() & (F.length("choice") > 0)).distinct())
@@ -173,7 +176,7 @@ def best_matches(names: DataFrame, name_col: str, choices: DataFrame, choice_col
     # Pairs are few bytes but costly to score: spread them over a fixed
     # number of partitions so adaptive coalescing cannot pack them into one
     # Python worker.
-    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = cpu_partitions(names.sparkSession)
     scored = pairs.repartition(parts, "name", "choice").withColumn(
         "score", weighted_ratio_udf("name", "choice"))
     best = scored.groupBy("name").agg(

@@ -25,7 +25,7 @@ from scoutlake.operators.quantiles import approx_quantiles, box_stats, exact_qua
 from scoutlake.operators.regression import coefficient_table, fit_ols, fit_summary, predict
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import full_name_sql, valid_date_sql
-from scoutlake.session import materialize
+from scoutlake.session import materialize, range_partitions, ship_package
 
 ROLES = ("Forward", "Midfielder", "Defender")
 
@@ -527,7 +527,7 @@ def durbin_watson(res: DataFrame, group: str, order, value: str = "residual",
     table. No group is gathered into one task.
     """
     order = list(order)
-    parts = partitions or int(res.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = partitions or range_partitions(res)
     ranged = (res.select(group, *order, value).repartitionByRange(parts, group, *order)
               .withColumn("__pid", F.spark_partition_id()))
     w = Window.partitionBy("__pid", group).orderBy(*order)
@@ -556,7 +556,8 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness, kurtosis, Jarque-Bera, omnibus and Durbin-Watson of each
     role's multivariate residuals."""
     _, pred = _multivar(Sources(spark, data_dir))
-    res = pred.select("role", "player_name", "season_text", "residual")
+    ship_package(spark)
+    res = materialize(pred.select("role", "player_name", "season_text", "residual"))
     moments = res.groupBy("role").agg(
         F.count(F.lit(1)).alias("n"), F.skewness("residual").alias("skew"),
         (F.kurtosis("residual") + 3.0).alias("kurtosis"))

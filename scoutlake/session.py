@@ -93,3 +93,47 @@ def local_path(path: str) -> str:
 def join_path(*parts: str) -> str:
     return os.path.join(*parts) if not parts[0].count("://") else "/".join(
         p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``scoutlake`` importable by the Python workers of this context.
+
+    The pandas functions (fuzzy scorer, model solves, omnibus test) are
+    pickled by reference, so executors must import the package. An
+    installed package is left alone; a source checkout is zipped once and
+    added to the context, which is what ``spark-submit --py-files`` does.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import scoutlake
+    sc = spark.sparkContext
+    if getattr(sc, "_scoutlake_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(scoutlake.__file__))
+    if "site-packages" not in package_dir and "dist-packages" not in package_dir:
+        staging = tempfile.mkdtemp(prefix="scoutlake-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "scoutlake"), "zip",
+                                      os.path.dirname(package_dir), "scoutlake")
+        sc.addPyFile(archive)
+    sc._scoutlake_shipped = True
+
+
+ROWS_PER_RANGE = 500_000
+
+
+def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_RANGE) -> int:
+    """Number of range partitions for a checkpointed frame: about one per
+    ``rows_per_partition`` rows, at most ``spark.sql.shuffle.partitions``.
+    Counting a checkpointed frame reads the stored copy only."""
+    import math
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, math.ceil(df.count() / rows_per_partition)))
+
+
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy Python work on few bytes: a few per core,
+    at most ``spark.sql.shuffle.partitions``."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, 4 * spark.sparkContext.defaultParallelism))

@@ -265,3 +265,16 @@ def test_regression_band_matches_formula(spark, sf001):
             1 / n + (b.x - x.mean()) ** 2 / ((x - x.mean()) ** 2).sum())
         assert np.allclose(b.upper - b.fitted, half, rtol=1e-6)
         assert np.allclose(b.fitted - b.lower, half, rtol=1e-6)
+
+
+def test_durbin_watson_across_range_partitions(spark):
+    rng = np.random.default_rng(4)
+    rows = [(g, f"p{i:04d}", "2020", float(v)) for g in ["a", "b"]
+            for i, v in enumerate(rng.normal(size=300))]
+    df = spark.createDataFrame(rows, "role string, player_name string, season_text string, "
+                                     "residual double")
+    got = {r["role"]: r["durbin_watson"] for r in analysis.durbin_watson(
+        df, "role", ["player_name", "season_text"], partitions=7).collect()}
+    for g in ["a", "b"]:
+        r = np.array([v for gg, _, _, v in sorted(rows) if gg == g])
+        assert got[g] == pytest.approx(float((np.diff(r) ** 2).sum() / (r ** 2).sum()), rel=1e-9)
