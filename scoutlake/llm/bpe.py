@@ -40,7 +40,7 @@ STEPS_PER_QUERY = 200
 # and each is cheap against only the merges that occur in it.
 LONG_PIECE = 300
 # Words a worker remembers before it starts over: bounds its memory.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -110,7 +110,7 @@ class PieceCodec:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.known: dict[str, tuple[list[int], bytes]] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         vocabulary = pa.table({"token": [b.decode("latin-1") for b in ranks],
                                "id": pa.array(ranks.values(), pa.int64())})
         self.db.register("ranked", vocabulary)
@@ -244,7 +244,7 @@ def round_trip(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_
             .mapInArrow(encode, schema).withColumnRenamed("id", id_col))
 
 
-def text_runs(column, characters: int = 4_000_000):
+def text_runs(column, characters: int = 1_000_000):
     """Split an Arrow text column into runs of about ``characters``; yields
     the offset of each run and its texts."""
     at, run, size = 0, [], 0

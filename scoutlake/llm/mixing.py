@@ -25,7 +25,8 @@ from scoutlake.llm.common import documents, stage
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_DOCUMENTS = 2048
-SHARD_WORDS = 50_000_000
+# Words of an output shard. Set it so that a mix has thousands of shards at most.
+SHARD_WORDS = 3_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
