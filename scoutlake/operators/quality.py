@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoutlake.functions.values import percent
+
 
 def column_profile(df: DataFrame, columns: Iterable[str] | None = None,
                    with_example: bool = False) -> DataFrame:
@@ -39,7 +41,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     """Every column's null count and unrounded null percent, worst first."""
     prof = column_profile(df)
     return (prof.select("column_name", "rows", "missing",
-                        (F.col("missing") * 100.0 / F.col("rows")).alias("pct_missing"))
+                        percent(F.col("missing"), F.col("rows")).alias("pct_missing"))
             .orderBy(F.col("pct_missing").desc()))
 
 

@@ -54,7 +54,6 @@ METRIC_COLUMNS = ("goals_per_90", "assists_per_90", "npxg_per90", "conv_rate", "
 VIEW_COLUMNS = ("player_name", "season_text", "role", "competition", "market_value_m",
                 *METRIC_COLUMNS)
 
-VIEW_USES = ("metric_importance", "league_bias", "multivar", "position_model")
 
 
 def _key_sums(df: DataFrame, cols) -> DataFrame:
@@ -137,17 +136,45 @@ def role_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_metric_rows(Sources(spark, data_dir)).select(*VIEW_COLUMNS)
 
 
-def publish_role_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register one temporary view per role and use, e.g.
-    ``vw_forward_metric_importance``; returns the view names."""
-    view = role_metrics(spark, data_dir)
-    names = []
+def publish_role_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Register the sixteen temporary views that the analyses read, and
+    return them by name: per role the age comparison and four cuts of its
+    metrics, and the value evolution over all roles.
+
+    The club of a player-season is the first of its squads by name.
+    """
+    s = Sources(spark, data_dir)
+    rows = _rows(s)
+    squads = s.table("player_standard_stats").groupBy(
+        F.col("player").alias("player_name"), "season").agg(F.min("squad").alias("club_name"))
+    rows = rows.join(squads, ["player_name", "season"], "left")
+    pairs = age_pair_rows(rows)
+    views = {"vw_market_value_evolution": rows.select(
+        "role", F.col("season").alias("season_year"), "market_value_m")}
     for role in ROLES:
-        for use in VIEW_USES:
-            name = f"vw_{role.lower()}_{use}"
-            view.where(F.col("role") == role).createOrReplaceTempView(name)
-            names.append(name)
-    return names
+        own, metrics = rows.where(F.col("role") == role), list(ROLE_METRICS[role])
+        label, names = role.lower(), ["player_name", "season_text"]
+        position = [m for m in metrics if role != "Forward" or m != "conv_rate"]
+        views |= {
+            f"vw_age_value_comparison_{label}": pairs.where(F.col("role") == role).select(
+                "young_mv", "older_mv", "young_age", "older_age"),
+            f"vw_{label}_metric_importance": own.select("market_value_m", *metrics),
+            f"vw_{label}_multivar": own.select(*names, "market_value_m", *metrics),
+            f"vw_{label}_position_model": own.select("market_value_m", *position),
+            f"vw_{label}_perf_league_bias": own.select(
+                *names, "club_name", "competition", "market_value_m", *metrics)}
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return views
+
+
+def analysis_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the analysis views and count the rows that each one offers."""
+    counts = [view.agg(
+        F.lit(name).alias("view_name"), F.count("*").alias("row_count"),
+        F.count("market_value_m" if "market_value_m" in view.columns else F.lit(1)).alias("valued_rows"))
+        for name, view in publish_role_views(spark, data_dir).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _role_metric(i: int, metrics=ROLE_METRICS) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions import clean_club_name
 from scoutlake.plans.clubs import resolve_names, squad_choices
+from scoutlake.functions.values import percent
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, STAT_TABLE_NAMES
 from scoutlake.plans.valuations import big_league_rows
@@ -125,4 +126,4 @@ def season_club_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many season-club lookup rows found a squad, overall."""
     return season_club_report(season_club_lookup(spark, data_dir)).select(
         "rows", "with_season_club",
-        (F.col("with_season_club") * 100.0 / F.col("rows")).alias("pct"))
+        percent(F.col("with_season_club"), F.col("rows")).alias("pct"))

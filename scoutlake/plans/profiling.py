@@ -14,7 +14,7 @@ from scoutlake.operators.quality import (missing_cells, null_profile,
                                          table_profiles)
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.sources.schemas import SOURCE_TABLES, STAT_KEYS, STAT_TABLES, short_name
-from scoutlake.sources.tables import (csv_sink, read_source, read_stat_tables,
+from scoutlake.sources.tables import (path_exists, csv_sink, read_source, read_stat_tables,
                                       source_path, text_sink)
 
 # Order in which the stat tables are merged side by side; the first table's
@@ -81,9 +81,10 @@ def write_missing_value_report(spark: SparkSession, data_dir: str, out_path: str
 
 def column_names(spark: SparkSession, data_dir: str,
                  tables=STAT_TABLES + ("player_valuations",)) -> DataFrame:
-    """Distinct column names over the tables, from their schemas only."""
+    """Distinct column names over the tables, from their schemas only; absent
+    tables add none."""
     names = set()
-    for t in tables:
+    for t in [t for t in tables if path_exists(spark, source_path(data_dir, t))]:
         names.update(spark.read.parquet(source_path(data_dir, t)).schema.fieldNames())
     return spark.createDataFrame([(n,) for n in sorted(names)], "column_name string")
 

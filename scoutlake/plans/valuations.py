@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake.functions import BIG_LEAGUES, full_name, league_label, valid_date
@@ -202,6 +202,37 @@ def approx_season_value_quartiles(spark: SparkSession, data_dir: str,
                             [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
 
 
+def club_spells(vals: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Each player's unbroken runs of valuation days at one club.
+
+    ``valid_to`` is the first day of the next spell. Rows are reduced to one
+    per player and day before any ordering, so repeated rows change nothing.
+    """
+    days = (vals.where(F.col("current_club_id").isNotNull())
+            .select("player_id", valid_date("date").alias("day"), F.col("current_club_id").alias("club_id"),
+                    F.col("market_value_in_eur").alias("value")).where("day IS NOT NULL")
+            .groupBy("player_id", "day", "club_id").agg(F.max("value").alias("value"))
+            .groupBy("player_id", "day").agg(F.min(F.struct("club_id", "value")).alias("c"))
+            .select("player_id", "day", "c.*"))
+    order = Window.partitionBy("player_id").orderBy("day")
+    moved = F.when(F.col("club_id") == F.lag("club_id").over(order), 0).otherwise(1)
+    spells = (days.withColumn("moved", moved).withColumn("spell", F.sum("moved").over(order))
+              .groupBy("player_id", "spell").agg(
+                  F.min("club_id").alias("club_id"), F.min("day").alias("valid_from"),
+                  F.count("*").alias("valuation_days"), F.max("value").alias("peak_value"))
+              .withColumn("valid_to", F.lead("valid_from").over(
+                  Window.partitionBy("player_id").orderBy("valid_from"))))
+    names = clubs.select("club_id", F.col("name").alias("club_name"))
+    return spells.join(names, "club_id", "left").select(
+        "player_id", "club_id", "club_name", "valid_from", "valid_to", "valuation_days", "peak_value")
+
+
+def player_club_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club history of every valued player, with validity periods."""
+    s = Sources(spark, data_dir)
+    return club_spells(s.valuations, s.clubs)
+
+
 # Reference SQL of the jobs above, for DuckDB over views named like the raw
 # tables.
 
@@ -259,3 +290,19 @@ WITH big AS ({BIG_LEAGUE_CTE})
 SELECT player_name, year, count(*) AS valuations, max(market_value_in_eur) AS max_value
 FROM big WHERE player_name IS NOT NULL GROUP BY player_name, year
 """
+
+PLAYER_CLUB_HISTORY_SQL = f"""
+WITH dated AS (SELECT player_id, {valid_date_sql('date')} AS day, current_club_id AS club_id,
+                      market_value_in_eur AS value
+               FROM player_valuations WHERE current_club_id IS NOT NULL),
+days AS (SELECT player_id, day, club_id, max(value) AS value FROM dated WHERE day IS NOT NULL
+         GROUP BY ALL QUALIFY club_id = min(club_id) OVER (PARTITION BY player_id, day)),
+runs AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY day)
+                   - row_number() OVER (PARTITION BY player_id, club_id ORDER BY day) AS run FROM days),
+spells AS (SELECT player_id, club_id, min(day) AS valid_from, count(*) AS valuation_days,
+                  max(value) AS peak_value FROM runs GROUP BY player_id, club_id, run)
+SELECT player_id, s.club_id, name AS club_name, valid_from,
+       lead(valid_from) OVER (PARTITION BY player_id ORDER BY valid_from) AS valid_to,
+       valuation_days, peak_value
+FROM spells s LEFT JOIN clubs c ON c.club_id = s.club_id
+"""

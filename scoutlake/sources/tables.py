@@ -31,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw source with its declared schema."""
     return spark.read.schema(schema(name)).parquet(source_path(data_dir, name))

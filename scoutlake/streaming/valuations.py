@@ -28,19 +28,22 @@ from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, STAT_TABLE_NAMES, big_league_cte
 from scoutlake.session import materialize, scratch_path
 from scoutlake.sources.schemas import schema
+from scoutlake.sources.tables import is_file, path_exists, source_path
 
 SOURCE_COLUMNS = ["player_id", "date", "market_value_in_eur", "current_club_id",
                   "player_club_domestic_competition_id"]
 
 
-# Valuation files land in the watched folder under names matching this.
-VALUATION_FILES = "player_valuations*.parquet"
-
-
-def valuation_stream(spark: SparkSession, folder: str, pattern: str = VALUATION_FILES,
+def valuation_stream(spark: SparkSession, path: str,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Valuation files arriving in ``folder`` whose names match ``pattern``,
-    processed in arrival order."""
+    """Valuation files at ``path``, processed in arrival order.
+
+    A folder, be it a landing folder or a table of part files, is watched
+    for every Parquet file in it; a single file is a stream of that file.
+    """
+    folder, pattern = path, "*.parquet"
+    if is_file(spark, path):
+        folder, _, pattern = path.rstrip("/").rpartition("/")
     reader = (spark.readStream.schema(schema("player_valuations"))
               .option("pathGlobFilter", pattern))
     if files_per_batch:
@@ -99,6 +102,11 @@ def run_big_league_stream(spark: SparkSession, data_dir: str, stream_path: str,
     return _start(writer, every, out_path)
 
 
+LEAGUE_YEAR_COLUMNS = ("competition_name string, year int, valuations long, mean_value_m double, "
+                       "max_value long")
+COVERAGE_COLUMNS = "year int, valuations long, with_squad long"
+
+
 def _upsert_batches(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("__batch", F.lit(batch_id).cast("long"))
@@ -106,9 +114,12 @@ def _upsert_batches(out_path: str):
     return write
 
 
-def read_latest(spark: SparkSession, out_path: str, keys) -> DataFrame:
-    """Current state of an update-mode sink: each group's latest row."""
-    rows = spark.read.parquet(out_path)
+def read_latest(spark: SparkSession, out_path: str, keys, columns: str) -> DataFrame:
+    """Current state of an update-mode sink: each group's latest row. Without
+    any batch so far it is empty. ``columns`` are the sink's, as DDL."""
+    if not path_exists(spark, out_path):
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(f"{columns}, __batch long").parquet(out_path)
     keys = list(keys)
     latest = rows.groupBy(*keys).agg(F.max(F.struct(
         "__batch", *[c for c in rows.columns if c not in keys and c not in ("__batch", "batch")]))
@@ -156,29 +167,31 @@ def run_coverage_stream(spark: SparkSession, data_dir: str, stream_path: str,
 def _run(spark: SparkSession, data_dir: str, runner, purpose: str):
     base = scratch_path(spark, purpose)
     out, ckpt = f"{base}/out", f"{base}/checkpoint"
-    runner(spark, data_dir, data_dir, out, ckpt)
+    runner(spark, data_dir, source_path(data_dir, "player_valuations"), out, ckpt)
     return out
 
 
 def stream_big_league_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed big-league valuations, deduplicated, built as a stream."""
     out = _run(spark, data_dir, run_big_league_stream, "stream-big-league")
-    return spark.read.schema(
-        "player_name string, valuation_date date, year int, market_value_in_eur long, "
-        "club_name string, competition_name string").parquet(out)
+    columns = ("player_name string, valuation_date date, year int, market_value_in_eur long, "
+               "club_name string, competition_name string")
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(out)
 
 
 def stream_league_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts, mean values and maxima per league and year."""
     out = _run(spark, data_dir, run_league_year_stream, "stream-league-year")
-    return read_latest(spark, out, ["competition_name", "year"]).select(
+    return read_latest(spark, out, ["competition_name", "year"], LEAGUE_YEAR_COLUMNS).select(
         "competition_name", "year", "valuations", "mean_value_m", "max_value")
 
 
 def stream_season_club_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of streamed big-league valuations with a listed squad, by year."""
     out = _run(spark, data_dir, run_coverage_stream, "stream-coverage")
-    latest = read_latest(spark, out, ["year"])
+    latest = read_latest(spark, out, ["year"], COVERAGE_COLUMNS)
     return latest.select("year", "valuations", "with_squad",
                          (F.col("with_squad") * 100.0 / F.col("valuations")).alias("pct"))
 

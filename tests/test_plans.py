@@ -84,7 +84,11 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
 
 
 def test_role_views_are_published(spark, sf0001):
-    names = analysis.publish_role_views(spark, sf0001)
-    assert len(names) == 12 and "vw_forward_metric_importance" in names
-    roles = {r[0] for r in spark.table("vw_defender_multivar").select("role").distinct().collect()}
-    assert roles <= {"Defender"}
+    counts = {r["view_name"]: r for r in analysis.analysis_views(spark, sf0001).collect()}
+    assert len(counts) == 16
+    rows = analysis.role_metrics(spark, sf0001).where("role = 'Defender'")
+    assert counts["vw_defender_multivar"]["row_count"] == rows.count()
+    assert counts["vw_defender_multivar"]["valued_rows"] == rows.where("market_value_m IS NOT NULL").count()
+    assert "conv_rate" not in spark.table("vw_forward_position_model").columns
+    assert spark.table("vw_age_value_comparison_forward").columns == [
+        "young_mv", "older_mv", "young_age", "older_age"]

@@ -88,3 +88,18 @@ def test_quantiles_do_not_depend_on_partitioning(spark, values, parts):
     row = exact_quantiles(df.repartition(parts), "v", ["g"], probs, partitions=parts).collect()[0]
     for i, e in enumerate(np.quantile(values, probs)):
         assert row[f"q{i}"] == pytest.approx(e)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_many_ranges_do_not_depend_on_exchange_reuse(spark, reuse):
+    rows = spark.range(400_000).selectExpr("id % 3 AS g", "cast(pmod(xxhash64(id), 100003) AS double) AS v")
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = exact_quantiles(rows, "v", ["g"], [0.2, 0.5, 0.8], partitions=12).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    data = rows.toPandas()
+    assert len(got) == 3
+    for r in got:
+        assert np.allclose([r["q0"], r["q1"], r["q2"]], np.quantile(data.v[data.g == r["g"]], [0.2, 0.5, 0.8]))

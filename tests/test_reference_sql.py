@@ -14,6 +14,7 @@ CASES = {
     "valuation_date_failures": (valuations.valuation_date_failures,
                                 valuations.VALUATION_DATE_FAILURES_SQL),
     "orphan_valuations": (valuations.orphan_valuations, valuations.ORPHAN_VALUATIONS_SQL),
+    "player_club_history": (valuations.player_club_history, valuations.PLAYER_CLUB_HISTORY_SQL),
     "namesake_players": (valuations.namesake_players, valuations.NAMESAKE_PLAYERS_SQL),
     "valued_season_keys": (valuations.valued_season_keys, valuations.VALUED_SEASON_KEYS_SQL),
     "season_club_lookup": (conform.season_club_lookup, conform.SEASON_CLUB_LOOKUP_SQL),

@@ -278,3 +278,37 @@ def test_durbin_watson_across_range_partitions(spark):
     for g in ["a", "b"]:
         r = np.array([v for gg, _, _, v in sorted(rows) if gg == g])
         assert got[g] == pytest.approx(float((np.diff(r) ** 2).sum() / (r ** 2).sum()), rel=1e-9)
+
+
+def _compare_with_pseudo_inverse(spark, x, y, levels=None):
+    """Estimates and standard errors against NumPy's pseudo-inverse."""
+    names = [f"x{i}" for i in range(x.shape[1])]
+    frame = pd.DataFrame(x, columns=names).assign(y=y, g="a", level=levels if levels is not None else "")
+    fit = fit_ols(spark.createDataFrame(frame), "y", names, ["g"], "level" if levels is not None else None)
+    got = {(r["kind"], r["term"]): r for r in fit.collect()}
+    kinds = sorted(set(levels)) if levels is not None else [""]
+    design = np.column_stack([np.ones(len(y)), x, *[np.array(levels) == k for k in kinds[1:]]])
+    inverse = np.linalg.pinv(design)
+    beta = inverse @ y
+    free = len(y) - np.linalg.matrix_rank(design)
+    keys = [("const", kinds[0]), *[("slope", n) for n in names], *[("level", k) for k in kinds[1:]]]
+    assert np.allclose([got[k]["estimate"] for k in keys], beta, rtol=1e-5, atol=1e-6)
+    if free > 0:
+        sigma2 = ((y - design @ beta) ** 2).sum() / free
+        assert np.allclose([got[k]["std_error"] for k in keys],
+                           np.sqrt(sigma2 * np.diag(inverse @ inverse.T)), rtol=1e-4, atol=1e-6)
+    else:
+        assert all(r["log_likelihood"] is None and r["std_error"] is None for r in got.values())
+
+
+def test_singular_and_uneven_designs_match_the_pseudo_inverse(spark):
+    rng = np.random.default_rng(3)
+    n = 40
+    a, b, e = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
+    levels = [str(i % 3) for i in range(n)]
+    _compare_with_pseudo_inverse(spark, np.full((n, 1), 2.0), 3 + e)  # constant predictor
+    _compare_with_pseudo_inverse(spark, np.column_stack([a, 2 * a, b]), a + b + e)
+    _compare_with_pseudo_inverse(spark, np.column_stack([a * 1e4 + 5e5, b * 1e-3]), a + b + e)
+    _compare_with_pseudo_inverse(spark, np.column_stack([a, 1 - a]), a + e, levels)
+    _compare_with_pseudo_inverse(spark, np.column_stack([a, b])[:3], e[:3])  # exact fit
+    _compare_with_pseudo_inverse(spark, rng.normal(size=(3, 4)), e[:3])  # more terms than rows

@@ -49,7 +49,8 @@ def test_restart_gives_the_batch_result(spark, sf0001, tmp_path, runner, sql, re
     if reader is None:
         got = spark.read.parquet(out)
     else:
-        got = streaming.read_latest(spark, out, reader)
+        got = streaming.read_latest(spark, out, reader, streaming.COVERAGE_COLUMNS
+                                    if reader == ["year"] else streaming.LEAGUE_YEAR_COLUMNS)
     expected = _reference(sf0001, str(landing), sql)
     cols = [c for c in got.columns]
     if "pct" in sql and reader == ["year"]:
@@ -59,3 +60,38 @@ def test_restart_gives_the_batch_result(spark, sf0001, tmp_path, runner, sql, re
     elif reader is not None:
         cols = ["competition_name", "year", "valuations", "mean_value_m", "max_value"]
     assert_same_rows(got.select(*cols).collect(), expected, cols)
+
+
+STREAMS = [
+    (streaming.stream_big_league_valuations, streaming.STREAM_BIG_LEAGUE_VALUATIONS_SQL),
+    (streaming.stream_league_year_values, streaming.STREAM_LEAGUE_YEAR_VALUES_SQL),
+    (streaming.stream_season_club_coverage, streaming.STREAM_SEASON_CLUB_COVERAGE_SQL),
+]
+
+
+def _tables_with_split_valuations(sf0001, folder, parts):
+    """The test tables, with the valuations as a folder of part files."""
+    for name in os.listdir(sf0001):
+        if name != "player_valuations.parquet":
+            os.symlink(os.path.join(sf0001, name), folder / name)
+    table = pq.read_table(os.path.join(sf0001, "player_valuations.parquet"))
+    target = folder / "player_valuations.parquet"
+    target.mkdir()
+    size = -(-table.num_rows // max(1, parts))
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), target / f"part-{i:05d}.snappy.parquet")
+
+
+@pytest.mark.parametrize("job,sql", STREAMS)
+def test_table_stored_as_a_folder_is_read_whole(spark, sf0001, tmp_path, job, sql):
+    _tables_with_split_valuations(sf0001, tmp_path, 2)
+    got = job(spark, str(tmp_path))
+    assert got.count() > 0
+    assert_same_rows(got.collect(), duck(sf0001).sql(sql).fetchall(), got.columns)
+
+
+@pytest.mark.parametrize("job,sql", STREAMS)
+def test_nothing_arrived_gives_an_empty_result(spark, sf0001, tmp_path, job, sql):
+    _tables_with_split_valuations(sf0001, tmp_path, 0)
+    got = job(spark, str(tmp_path))
+    assert got.count() == 0 and got.columns == duck(sf0001).sql(sql).columns
