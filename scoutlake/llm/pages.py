@@ -145,7 +145,7 @@ def _site_counts(frames):
                 if noise:
                     continue
                 steps = place.split("/")
-                for depth in range(2, len(steps) + 1):
+                for depth in range(1, len(steps) + 1):
                     branch = "/".join(steps[:depth])
                     contents.setdefault(branch, []).append(line)
                     layouts.setdefault(branch, {})["/".join(steps[depth:depth + 1])] = None
