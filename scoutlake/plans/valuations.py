@@ -295,8 +295,10 @@ PLAYER_CLUB_HISTORY_SQL = f"""
 WITH dated AS (SELECT player_id, {valid_date_sql('date')} AS day, current_club_id AS club_id,
                       market_value_in_eur AS value
                FROM player_valuations WHERE current_club_id IS NOT NULL),
-days AS (SELECT player_id, day, club_id, max(value) AS value FROM dated WHERE day IS NOT NULL
-         GROUP BY ALL QUALIFY club_id = min(club_id) OVER (PARTITION BY player_id, day)),
+days AS (SELECT player_id, day, min(club_id) AS club_id, arg_min_null(value, club_id) AS value
+         FROM (SELECT player_id, day, club_id, max(value) AS value FROM dated
+               WHERE day IS NOT NULL GROUP BY player_id, day, club_id)
+         GROUP BY player_id, day),
 runs AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY day)
                    - row_number() OVER (PARTITION BY player_id, club_id ORDER BY day) AS run FROM days),
 spells AS (SELECT player_id, club_id, min(day) AS valid_from, count(*) AS valuation_days,
