@@ -34,13 +34,13 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 # Pieces encoded by one recursive query, and contractions before a longer piece
 # continues in the next query: they bound the intermediate rows.
-PIECES_PER_QUERY = 20_000
+PIECES_PER_QUERY = 50_000
 STEPS_PER_QUERY = 200
 # Bytes from which a piece is encoded on its own: it needs many contractions,
 # and each is cheap against only the merges that occur in it.
 LONG_PIECE = 300
 # Words a worker remembers before it starts over: bounds its memory.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -109,7 +109,7 @@ class PieceCodec:
         import regex
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[list[int], bytes]] = {}
+        self.known: dict[str, tuple[tuple[int, ...], bytes]] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         vocabulary = pa.table({"token": [b.decode("latin-1") for b in ranks],
                                "id": pa.array(ranks.values(), pa.int64())})
@@ -179,7 +179,9 @@ class PieceCodec:
             pieces = [self.split(w) for w in new]
             distinct = list({p for word in pieces for p in word})
             ids = dict(zip(distinct, self._encode(distinct)))
-            coded = [[self.shared[i] for p in word for i in ids[p]] for word in pieces]
+            # Tuples of integers leave the garbage collector's lists, which a
+            # large memory would otherwise keep busy.
+            coded = [tuple([self.shared[i] for p in word for i in ids[p]]) for word in pieces]
             self.known.update(zip(new, zip(coded, self._decode(coded))))
 
 
@@ -244,7 +246,7 @@ def round_trip(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_
             .mapInArrow(encode, schema).withColumnRenamed("id", id_col))
 
 
-def text_runs(column, characters: int = 1_000_000):
+def text_runs(column, characters: int = 2_000_000):
     """Split an Arrow text column into runs of about ``characters``; yields
     the offset of each run and its texts."""
     at, run, size = 0, [], 0
