@@ -6,31 +6,24 @@ token-set ratios, with the partial scores scaled down when the two lengths
 differ a lot. The ratio is ``200 * LCS / (len a + len b)``, LCS being the
 longest common subsequence; comparison is case-sensitive.
 
-Distributed plan:
-
-1. Reduce both sides to distinct names (the unit of work is a name, never a
-   row).
-2. Generate candidate pairs by an equi-join on blocking keys: lower-case
-   character bigrams within words, one-letter words, and single characters
-   for one-character names. A pair whose weighted ratio exceeds the usual
-   thresholds shares such a key, because a high LCS ratio forces runs of
-   common adjacent characters; no cross join is formed.
-3. Score the distinct candidate pairs in Arrow batches (``pandas_udf``).
-4. Keep the best choice per name with a ``min`` over (-score, choice), a
-   partial aggregate that stays balanced even if one name has many
-   candidates.
+Both sides are reduced to distinct names and dealt into blocks of bounded
+size. Every block of names meets every block of choices in a task of its own,
+so each name gets its best choice of all, however weak, and neither side has
+to fit on one machine. Only the best choice per name and block leaves a task.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from scoutlake.session import cpu_partitions, ship_package
 
+BLOCK_NAMES = 128
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence (bit-parallel)."""
@@ -105,16 +98,15 @@ def token_set_ratio(a: str, b: str) -> float:
 
 
 def partial_token_ratio(a: str, b: str) -> float:
-    ta, tb = set(_tokens(a)), set(_tokens(b))
-    if not ta or not tb:
+    """100 if the names share a word, else the partial ratio of their sorted
+    words, with or without repeats."""
+    words = sorted(_tokens(a)), sorted(_tokens(b))
+    if not words[0] or not words[1]:
         return 0.0
-    if ta & tb:
+    if set(words[0]) & set(words[1]):
         return 100.0
-    best = partial_ratio(" ".join(sorted(ta)), " ".join(sorted(tb)))
-    da, db = ta - tb, tb - ta
-    if len(da) != len(ta) or len(db) != len(tb):
-        best = max(best, partial_ratio(" ".join(sorted(da)), " ".join(sorted(db))))
-    return best
+    return max(partial_ratio(*map(" ".join, words)),
+               partial_ratio(*[" ".join(sorted(set(w))) for w in words]))
 
 
 def weighted_ratio(a: str, b: str) -> float:
@@ -131,58 +123,45 @@ def weighted_ratio(a: str, b: str) -> float:
     return max(best, partial_token_ratio(a, b) * 0.95 * scale)
 
 
-@pandas_udf(DoubleType())
-def weighted_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([weighted_ratio(x, y) if x is not None and y is not None else 0.0
-                      for x, y in zip(a, b)], dtype="float64")
-
-
-def blocking_keys(col: str, with_chars: bool) -> F.Column:
-    """Keys two similar names share: in-word bigrams (lower case), one-letter
-    words and, for the choice side, every single character."""
-    low = F.lower(F.col(col))
-    words = F.filter(F.split(low, r"\s+"), lambda w: F.length(w) > 0)
-    bigrams = F.flatten(F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(w) - 1, F.lit(1))),
-        lambda i: F.concat(F.lit("b:"), F.substring(w, i, 2)))))
-    singles = F.transform(F.filter(words, lambda w: F.length(w) == 1),
-                          lambda w: F.concat(F.lit("w:"), w))
-    keys = F.array_union(F.filter(bigrams, lambda k: F.length(k) == 4), singles)
-    if with_chars:
-        chars = F.transform(F.filter(F.split(F.col(col), ""), lambda c: F.length(c) > 0),
-                            lambda c: F.concat(F.lit("c:"), c))
-        keys = F.array_union(keys, chars)
-    else:
-        keys = F.array_union(keys, F.when(F.length(col) == 1, F.array(
-            F.concat(F.lit("c:"), F.col(col)))).otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(keys)
+def _closest(names: pd.DataFrame, choices: pd.DataFrame) -> pd.DataFrame:
+    """The best of ``choices`` for every name, with its score negated."""
+    found = []
+    if len(choices):
+        for name in names["name"]:
+            found.append((name, *min((-round(weighted_ratio(name, c), 6), c) for c in choices["choice"])))
+    return pd.DataFrame(found, columns=["name", "neg", "choice"])
 
 
 def best_matches(names: DataFrame, name_col: str, choices: DataFrame, choice_col: str,
                  threshold: float = 85.0) -> DataFrame:
-    """For each distinct name: its best choice, the score, and ``matched`` =
-    the choice when the score is strictly above ``threshold``, else the name.
+    """For each distinct name: its best choice, the score to six decimals, and
+    ``matched`` = the choice when the score is strictly above ``threshold``,
+    else the name.
 
     Ties between equally good choices go to the smallest choice in code
-    point order. Names without any candidate keep themselves with score 0.
+    point order. Without any choices, names keep themselves with score 0.
     """
-    ship_package(names.sparkSession)
+    spark = names.sparkSession
+    ship_package(spark)
     left = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    right = (choices.select(F.col(choice_col).alias("choice"))
-             .where(F.col("choice").isNotNull() & (F.length("choice") > 0)).distinct())
-    lk = left.select("name", F.explode(blocking_keys("name", False)).alias("key"))
-    rk = right.select("choice", F.explode(blocking_keys("choice", True)).alias("key"))
-    pairs = lk.join(rk, "key").select("name", "choice").distinct()
-    # Pairs are few bytes but costly to score: spread them over a fixed
-    # number of partitions so adaptive coalescing cannot pack them into one
-    # Python worker.
-    parts = cpu_partitions(names.sparkSession)
-    scored = pairs.repartition(parts, "name", "choice").withColumn(
-        "score", weighted_ratio_udf("name", "choice"))
-    best = scored.groupBy("name").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("choice"))).alias("b"))
-    best = best.select("name", F.col("b.choice").alias("best_choice"),
-                       (-F.col("b.neg")).alias("score"))
+    right = choices.select(F.col(choice_col).alias("choice")).where(F.col("choice").isNotNull()).distinct()
+    rows, columns = (max(1, math.ceil(side.count() / BLOCK_NAMES)) for side in (left, right))
+
+    def own(col: str, blocks: int):
+        return F.pmod(F.xxhash64(col), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    # Few bytes but costly to score: a fixed number of partitions keeps
+    # adaptive coalescing from packing the blocks into one Python worker.
+    parts = cpu_partitions(spark)
+    asked = left.withColumn("i", own("name", rows)).withColumn("j", every(columns)).repartition(parts, "i", "j")
+    offered = right.withColumn("j", own("choice", columns)).withColumn("i", every(rows)).repartition(parts, "i", "j")
+    best = (asked.groupBy("i", "j").cogroup(offered.groupBy("i", "j"))
+            .applyInPandas(_closest, "name string, neg double, choice string")
+            .groupBy("name").agg(F.min(F.struct("neg", "choice")).alias("b"))
+            .select("name", F.col("b.choice").alias("best_choice"), (-F.col("b.neg")).alias("score")))
     out = left.join(best, "name", "left").select(
         "name", "best_choice", F.coalesce("score", F.lit(0.0)).alias("score"))
     return out.withColumn("matched", F.when(F.col("score") > threshold, F.col("best_choice"))

@@ -44,16 +44,19 @@ def overrides_table(spark: SparkSession, overrides: dict[str, str] = CLUB_OVERRI
 
 
 def squad_choices(stat_table: DataFrame) -> DataFrame:
-    """Distinct cleaned squad names of a stat table: the spelling to match."""
-    return (stat_table.select(clean_club_name("squad").alias("choice"))
-            .where(F.col("choice").isNotNull() & (F.length("choice") > 0)).distinct())
+    """Distinct cleaned squad names of a stat table, the spelling to match,
+    each with the squad as the table spells it (the first by code point)."""
+    return (stat_table.where(F.col("squad").isNotNull())
+            .groupBy(clean_club_name("squad").alias("choice")).agg(F.min("squad").alias("squad")))
 
 
 def resolve_names(spark: SparkSession, cleaned: DataFrame, choices: DataFrame,
                   overrides: dict[str, str] = CLUB_OVERRIDES,
                   threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Resolve distinct cleaned names: override, else best fuzzy match above
-    the threshold, else the cleaned name itself.
+    the threshold, else the cleaned name itself. ``choices`` has the cleaned
+    squads (``choice``) and the original spelling that a match resolves to
+    (``squad``).
 
     Returns ``cleaned_name, resolved_name, method, score``. Fuzzy matching
     only runs on names no override covers.
@@ -63,12 +66,13 @@ def resolve_names(spark: SparkSession, cleaned: DataFrame, choices: DataFrame,
     with_ov = names.join(ov, "cleaned_name", "left")
     to_match = with_ov.where(F.col("override").isNull()).select("cleaned_name")
     fuzzy = best_matches(to_match, "cleaned_name", choices, "choice", threshold).select(
-        F.col("name").alias("cleaned_name"), "best_choice", "score", "matched")
+        F.col("name").alias("cleaned_name"), "best_choice", "score")
+    fuzzy = fuzzy.join(choices.select(F.col("choice").alias("best_choice"), "squad"), "best_choice", "left")
     out = with_ov.join(fuzzy, "cleaned_name", "left")
     method = (F.when(F.col("override").isNotNull(), F.lit("override"))
               .when(F.col("score") > threshold, F.lit("fuzzy")).otherwise(F.lit("cleaned")))
     return out.select("cleaned_name",
-                      F.coalesce("override", "matched", "cleaned_name").alias("resolved_name"),
+                      F.coalesce("override", F.when(F.col("score") > threshold, F.col("squad")), "cleaned_name").alias("resolved_name"),
                       method.alias("method"), "best_choice", "score")
 
 
@@ -81,11 +85,10 @@ def fuzzy_club_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most similar cleaned squad name for each distinct cleaned club name;
     taken only above the threshold."""
     s = Sources(spark, data_dir)
-    names = cleaned_club_names(s.clubs).where(F.length("cleaned_name") > 0)
+    names = cleaned_club_names(s.clubs)
     choices = squad_choices(s.table("player_possession"))
     return best_matches(names, "cleaned_name", choices, "choice", MATCH_THRESHOLD).select(
-        F.col("name").alias("cleaned_name"), "best_choice", "score",
-        (F.col("score") > MATCH_THRESHOLD).alias("accepted"), F.col("matched").alias("resolved_name"))
+        F.col("name").alias("cleaned_name"), "best_choice", "score", F.col("matched").alias("matched_name"))
 
 
 def club_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,13 @@ def test_overrides_win_over_fuzzy_matches(spark):
     # Made-up names: one covered by an override, one left to fuzzy matching.
     names = spark.createDataFrame([("Bayern München",), ("Tesarheim United",)],
                                   "cleaned_name string")
-    choices = spark.createDataFrame([("Bayern Munich",), ("Tesarheim Utd",), ("Bayern",)],
-                                    "choice string")
+    choices = spark.createDataFrame([("Bayern Munich", "Bayern Munich"), ("Tesarheim Utd", "Tesarheim Utd FC"),
+                                     ("Bayern", "Bayern")], "choice string, squad string")
     got = {r["cleaned_name"]: r for r in clubs.resolve_names(spark, names, choices).collect()}
     assert got["Bayern München"]["resolved_name"] == "Bayern Munich"
     assert got["Bayern München"]["method"] == "override"
-    assert got["Tesarheim United"]["method"] in ("fuzzy", "cleaned")
+    assert got["Tesarheim United"]["method"] == "fuzzy"
+    assert got["Tesarheim United"]["resolved_name"] == "Tesarheim Utd FC"
 
 
 def test_overlap_improves_after_matching(spark, sf001):

@@ -1,4 +1,4 @@
-"""Fuzzy best-match: scorer values and blocking against brute force."""
+"""Fuzzy best-match: scorer values and blocks against brute force."""
 
 import pytest
 
@@ -40,7 +40,7 @@ def test_score_of_exactly_threshold_keeps_the_name(spark):
     assert row["matched"] == "abcdefghijklmnopqrst"
 
 
-def test_blocking_finds_every_match_brute_force_finds(spark, sf001):
+def test_club_matches_equal_brute_force(spark, sf001):
     s = Sources(spark, sf001)
     names = cleaned_club_names(s.clubs).where("length(cleaned_name) > 0")
     choices = squad_choices(s.table("player_possession"))
@@ -54,3 +54,19 @@ def test_blocking_finds_every_match_brute_force_finds(spark, sf001):
         assert got[n]["matched"] == expected, (n, best, got[n])
         if best[0] > 85:
             assert got[n]["score"] == pytest.approx(best[0])
+
+
+def test_short_names_get_their_best_choice_of_all(spark):
+    # Made-up names of few letters, in several blocks on either side.
+    import random
+    random.seed(11)
+    word = lambda: "".join(random.choice("abcB") for _ in range(random.randint(1, 4)))
+    names = sorted({" ".join(word() for _ in range(random.randint(1, 3))) for _ in range(200)} | {"", "Boca", "xa by"})
+    choices = sorted({" ".join(word() for _ in range(random.randint(1, 2))) for _ in range(150)} | {"B", "a b"})
+    got = best_matches(spark.createDataFrame([(n,) for n in names], "n string"), "n",
+                       spark.createDataFrame([(c,) for c in choices], "c string"), "c").collect()
+    assert len(got) == len(names)
+    for r in got:
+        score, choice = min((-round(weighted_ratio(r["name"], c), 6), c) for c in choices)
+        assert (r["best_choice"], r["score"]) == (choice, -score)
+        assert r["matched"] == (choice if -score > 85 else r["name"])
