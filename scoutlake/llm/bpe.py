@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +109,8 @@ class PieceCodec:
         import regex
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[tuple[int, ...], bytes]] = {}
+        # Ids (packed as 32-bit integers) and decoded bytes of words and pieces.
+        self.known: dict[str, tuple[bytes, bytes]] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         vocabulary = pa.table({"token": [b.decode("latin-1") for b in ranks],
                                "id": pa.array(ranks.values(), pa.int64())})
@@ -117,8 +118,6 @@ class PieceCodec:
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM ranked")
         self.db.unregister("ranked")
         self.db.execute(MERGES_SQL)
-        # Words share these objects instead of holding integers of their own.
-        self.shared = {i: i for i in ranks.values()}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
@@ -128,36 +127,35 @@ class PieceCodec:
         finally:
             self.db.unregister(name)
 
-    def _contract(self, raw: list[bytes], merges: str = "merges") -> list[list[int]]:
-        """Token ids of each byte string, by the recursive query."""
+    def _contract(self, raw: list[bytes], merges: str = "merges") -> list[bytes]:
+        """Packed token ids of each byte string, by the recursive query."""
         query = CONTRACT_SQL.format(steps=STEPS_PER_QUERY, merges=merges)
-        ends = np.cumsum([0, *map(len, raw)])
-        state = pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()),
-            pa.array(self.bytes[np.frombuffer(b"".join(raw), dtype=np.uint8)]))
-        done: list[list[int]] = [[] for _ in raw]
+        state = id_lists(self.bytes[np.frombuffer(b"".join(raw), dtype=np.uint8)], map(len, raw))
+        done = [b""] * len(raw)
         left = np.arange(len(raw))
         while len(left):
             found = self._query(query, "start", pa.table(
                 {"piece": pa.array(left, pa.int64()), "ids": state}))
             open_ = np.asarray(found["steps"]) == STEPS_PER_QUERY
-            for piece, ids in zip(left[~open_], found["ids"].filter(pa.array(~open_)).to_pylist()):
+            finished = found["ids"].filter(pa.array(~open_)).combine_chunks()
+            for piece, ids in zip(left[~open_].tolist(), packed_lists(finished)):
                 done[piece] = ids
             left = left[open_]
             state = found["ids"].filter(pa.array(open_)).combine_chunks()
         return done
 
-    def _decode(self, encoded: list[list[int]]) -> list[bytes]:
-        """The bytes that each list of ids stands for."""
+    def _decode(self, encoded: list[bytes]) -> list[bytes]:
+        """The bytes that each list of packed ids stands for."""
+        ids = np.frombuffer(b"".join(encoded), dtype=np.int32)
         found = self._query(DECODE_SQL, "encoded", pa.table({
-            "piece": pa.array(range(len(encoded)), pa.int64()),
-            "ids": pa.array(encoded, pa.list_(pa.int64()))}))
+            "piece": pa.array(np.arange(len(encoded))),
+            "ids": id_lists(ids.astype(np.int64), (len(e) // 4 for e in encoded))}))
         return [t.encode("latin-1") for t in found["text"].to_pylist()]
 
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
+    def _encode(self, pieces: list[str]) -> list[bytes]:
         raw = [p.encode("utf-8") for p in pieces]
         # A piece that is itself a token needs no merging.
-        ids = [[self.ranks[b]] if b in self.ranks else None for b in raw]
+        ids = [np.int32(self.ranks[b]).tobytes() if b in self.ranks else None for b in raw]
         rest = [i for i, known in enumerate(ids) if known is None]
         for i in [i for i in rest if len(raw[i]) >= LONG_PIECE]:
             self.db.execute(RELEVANT_SQL, [raw[i].decode("latin-1")])
@@ -171,18 +169,35 @@ class PieceCodec:
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not seen before and remember their ids and the
-        bytes that the ids decode to."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
+        bytes that the ids decode to. Pieces are remembered alike: they return
+        in other words."""
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = [w for w in words if w not in known]
         if new:
             pieces = [self.split(w) for w in new]
-            distinct = list({p for word in pieces for p in word})
-            ids = dict(zip(distinct, self._encode(distinct)))
-            # Tuples of integers leave the garbage collector's lists, which a
-            # large memory would otherwise keep busy.
-            coded = [tuple([self.shared[i] for p in word for i in ids[p]]) for word in pieces]
-            self.known.update(zip(new, zip(coded, self._decode(coded))))
+            distinct = [p for p in set(chain.from_iterable(pieces)) if p not in known]
+            if distinct:
+                ids = self._encode(distinct)
+                known.update(zip(distinct, zip(ids, self._decode(ids))))
+            for word, parts in zip(new, pieces):
+                if len(parts) != 1:
+                    both = [known[p] for p in parts]
+                    known[word] = b"".join([b[0] for b in both]), b"".join([b[1] for b in both])
+
+
+def id_lists(ids: np.ndarray, lengths) -> pa.ListArray:
+    """Consecutive lists of the given lengths over ``ids``."""
+    ends = np.cumsum([0, *lengths])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+
+def packed_lists(lists: pa.ListArray) -> list[bytes]:
+    """The integers of every list, packed in 32 bits each."""
+    ids = np.asarray(lists.flatten()).astype(np.int32).tobytes()
+    ends = np.cumsum([0, *np.asarray(lists.value_lengths())]) * 4
+    return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
 
 def text_words(text: str) -> list[str]:
@@ -227,15 +242,14 @@ def round_trip(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_
                 words = [text_words(t) if t else [] for t in texts]
                 codec.learn(set(chain.from_iterable(words)))
                 known = codec.known
-                ids, ends, decoded = [], [0], []
+                ids, decoded = [], []
                 for row in words:
                     both = [known[w] for w in row]
-                    ids.extend(chain.from_iterable([b[0] for b in both]))
-                    ends.append(len(ids))
+                    ids.append(b"".join([b[0] for b in both]))
                     decoded.append(b"".join([b[1] for b in both]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
+                     id_lists(np.frombuffer(b"".join(ids), dtype=np.int32), (len(i) // 4 for i in ids)),
                      pa.array(decoded, pa.binary())],
                     names=["id", "token_ids", "decoded"])
 
