@@ -21,10 +21,6 @@ from scoutlake.session import materialize
 
 COHORT_SIZE = 8000
 
-# Largest cohort whose key table is broadcast to the joins that cut tables
-# to it; the key table is a top-n, so n bounds its size.
-BROADCAST_KEYS_UP_TO = 2_000_000
-
 # Register columns left out of the player dimension.
 DIMENSION_DROPS = ("first_name", "last_name", "current_club_id", "player_code",
                    "date_of_birth", "contract_expiration_date", "agent_name", "image_url",
@@ -109,18 +105,12 @@ def latest_row_per_key(df: DataFrame, keys, order) -> DataFrame:
         *[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
-def _bounded(keys: DataFrame, n: int | None) -> DataFrame:
-    """Broadcast a key table whose size is bounded by a top-n cut."""
-    return F.broadcast(keys) if n is not None and n <= BROADCAST_KEYS_UP_TO else keys
-
-
-def cut_to_cohort(cleaned: dict[str, DataFrame], conformed: DataFrame, keys: DataFrame,
-                  n: int | None = None) -> dict[str, DataFrame]:
+def cut_to_cohort(cleaned: dict[str, DataFrame], conformed: DataFrame,
+                  keys: DataFrame) -> dict[str, DataFrame]:
     """Every cleaned table and the conformed valuations cut to the cohort,
-    one row per key. A key missing from a table stays missing. ``n`` is the
-    cohort size the keys were cut to; up to ``BROADCAST_KEYS_UP_TO`` the keys
-    are broadcast instead of shuffling the tables."""
-    k = _bounded(keys.select("player", "season"), n)
+    one row per key. A key missing from a table stays missing. Spark
+    broadcasts the keys if their measured size allows it."""
+    k = keys.select("player", "season")
     out = {}
     for name, df in cleaned.items():
         cut = df.join(k, ["player", "season"], "left_semi")
@@ -132,12 +122,11 @@ def cut_to_cohort(cleaned: dict[str, DataFrame], conformed: DataFrame, keys: Dat
     return out
 
 
-def player_dimension(players: DataFrame, selected_names: DataFrame,
-                     n: int | None = None) -> DataFrame:
+def player_dimension(players: DataFrame, selected_names: DataFrame) -> DataFrame:
     """Register players whose full name is a selected name; namesakes each
-    keep their own row. With the cohort size ``n`` the names are broadcast."""
+    keep their own row."""
     named = players.withColumn("__name", full_name("first_name", "last_name"))
-    names = _bounded(selected_names.select(F.col("player").alias("__name")).distinct(), n)
+    names = selected_names.select(F.col("player").alias("__name")).distinct()
     keep = [c for c in players.columns if c not in DIMENSION_DROPS]
     return named.join(names, "__name", "left_semi").select(*keep)
 
@@ -162,7 +151,7 @@ def star_tables(selected: dict[str, DataFrame], players: DataFrame) -> dict[str,
 def build_star_schema(spark: SparkSession, data_dir: str, n: int = COHORT_SIZE) -> DataFrame:
     """Player dimension for the selected cohort."""
     keys = select_cohort(spark, data_dir, n)
-    return player_dimension(Sources(spark, data_dir).players, keys, n)
+    return player_dimension(Sources(spark, data_dir).players, keys)
 
 
 # Reference SQL (DuckDB, views named like the raw tables).

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.plans.cleaning import clean_tables
-from scoutlake.plans.cohort import (COHORT_SIZE, best_keys, cut_to_cohort, key_scores,
+from scoutlake.plans.cohort import (COHORT_SIZE, best_keys, cohort_inputs, cut_to_cohort, key_scores,
                                     player_dimension, star_tables, valued_pairs)
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.conform import conformed_rows
@@ -32,6 +32,16 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cohort_key_report(keys: DataFrame, selected: dict[str, DataFrame]) -> DataFrame:
+    """Compare the keys of every selected table with the cohort's."""
+    tables = {"cohort": keys.select("player", "season")}
+    for name, df in selected.items():
+        if name == "player_valuations":
+            df = df.withColumnsRenamed({"player_name": "player", "year": "season"})
+        tables[name] = df.select("player", "season")
+    return key_check(tables, reference="cohort")
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
                     n: int = COHORT_SIZE) -> DataFrame:
     """Run every stage; returns ``table_name, rows`` of the published tables."""
@@ -46,17 +56,11 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
     big = conformed.select("player_name", "year")
     keys = _stage(spark, best_keys(key_scores(cleaned, valued_pairs(big)), n),
                   f"{out}/stage/cohort_keys")
-    selected = cut_to_cohort(cleaned, conformed, keys, n)
+    selected = cut_to_cohort(cleaned, conformed, keys)
     # Keys absent from a table stay absent; report them per table.
-    cohort_keys = keys.select("player", "season")
-    report_tables = {"cohort": cohort_keys}
-    report_tables.update({name: df.select("player", "season") for name, df in selected.items()
-                          if name != "player_valuations"})
-    report_tables["player_valuations"] = selected["player_valuations"].select(
-        F.col("player_name").alias("player"), F.col("year").alias("season"))
-    _stage(spark, key_check(report_tables, reference="cohort"), f"{out}/stage/cohort_key_report")
+    _stage(spark, cohort_key_report(keys, selected), f"{out}/stage/cohort_key_report")
     published = star_tables(selected, s.players)
-    published["players"] = player_dimension(s.players, keys, n)
+    published["players"] = player_dimension(s.players, keys)
     for name, df in published.items():
         replace_table(spark, df, f"{out}/selected_{name}")
     return union_all(
@@ -68,3 +72,37 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse into a fresh folder under the checkpoint root."""
     return build_warehouse(spark, data_dir, scratch_path(spark, "warehouse"))
+
+
+def publish_complete_cohort(spark: SparkSession, data_dir: str, out_dir: str, n: int = COHORT_SIZE,
+                            expected_keys: int | None = None) -> DataFrame:
+    """Choose the n most complete valued player-seasons among those in every
+    stat table and write the nine tables cut to them; returns the keys.
+
+    Fails if a stat table is absent, if the selected valuations do not hold
+    ``expected_keys`` keys (by default as many as were chosen), or if the nine
+    tables differ in their keys.
+    """
+    out = out_dir.rstrip("/")
+    s = Sources(spark, data_dir)
+    if s.absent:
+        raise ValueError(f"a complete cohort needs every stat table; absent: {', '.join(s.absent)}")
+    big, plans, _ = cohort_inputs(spark, s)
+    cleaned = {name: _stage(spark, df, f"{out}/stage/cleaned_{name}") for name, df in plans.items()}
+    scores = key_scores(cleaned, valued_pairs(big)).where(F.col("tables_present") == len(cleaned))
+    keys = _stage(spark, best_keys(scores, n), f"{out}/stage/cohort_keys")
+    selected = {name: _stage(spark, df, f"{out}/selected_{name}")
+                for name, df in cut_to_cohort(cleaned, big, keys).items()}
+    expected = keys.count() if expected_keys is None else expected_keys
+    found = selected["player_valuations"].select("player_name", "year").distinct().count()
+    if found != expected:
+        raise ValueError(f"expected {expected} player-seasons in the selected valuations, found {found}")
+    differing = cohort_key_report(keys, selected).where(~F.col("ok")).select("table_name").collect()
+    if differing:
+        raise ValueError(f"keys differ from the cohort in {', '.join(r[0] for r in differing)}")
+    return keys
+
+
+def complete_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most complete player-seasons that every stat table holds."""
+    return publish_complete_cohort(spark, data_dir, scratch_path(spark, "complete-cohort"))

@@ -64,9 +64,11 @@ def csv_scan(spark: SparkSession, path: str, ddl: str | None = None,
 
     Spark's own ``nullValue`` takes one token, so cells are read as text,
     nulled against the token list and then cast to the declared types.
-    ``columns`` restricts the read to those columns.
+    ``columns`` restricts the read to those columns. Quoted cells may hold
+    line breaks, so a file is read by one task: store a large table as a
+    folder of files.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).csv(path))
     tokens = list(na_tokens)
     cols = list(columns) if columns is not None else raw.columns
@@ -108,9 +110,11 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a headed CSV; an empty frame still gets its header."""
+    """Write a headed CSV; an empty frame still gets its header. Outer white
+    space of text stays, and every cell is quoted, so line breaks do too."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def text_sink(df: DataFrame, column: str, path: str) -> None:

@@ -57,3 +57,15 @@ def test_cohort_is_the_lowest_scores(spark, sf0001):
     better_left = scores.join(kept, ["player", "season"], "left_anti").where(
         F.col("null_score") < worst_kept).count()
     assert kept.count() == min(50, scores.count()) and better_left == 0
+
+
+def test_complete_cohort_holds_the_same_keys_everywhere(spark, sf0001, tmp_path):
+    from scoutlake.plans.warehouse import publish_complete_cohort
+    out = str(tmp_path / "cohort")
+    keys = {(r["player"], r["season"]) for r in publish_complete_cohort(spark, sf0001, out, n=20).collect()}
+    assert 0 < len(keys) <= 20
+    for name in ("player_misc", "player_standard_stats"):
+        rows = spark.read.parquet(f"{out}/selected_{name}").select("player", "season").collect()
+        assert sorted(map(tuple, rows)) == sorted(keys)
+    with pytest.raises(ValueError, match="expected 8000"):
+        publish_complete_cohort(spark, sf0001, str(tmp_path / "other"), n=20, expected_keys=8000)
