@@ -74,6 +74,18 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_warehouse(spark, data_dir, scratch_path(spark, "warehouse"))
 
 
+def check_cohort(keys: DataFrame, selected: dict[str, DataFrame], expected_keys: int | None = None) -> None:
+    """Fail unless the selected valuations hold ``expected_keys`` distinct keys
+    (by default as many as the cohort) and every table holds the cohort's."""
+    expected = keys.count() if expected_keys is None else expected_keys
+    found = selected["player_valuations"].select("player_name", "year").distinct().count()
+    if found != expected:
+        raise ValueError(f"expected {expected} player-seasons in the selected valuations, found {found}")
+    differing = cohort_key_report(keys, selected).where(~F.col("ok")).select("table_name").collect()
+    if differing:
+        raise ValueError(f"keys differ from the cohort in {', '.join(r[0] for r in differing)}")
+
+
 def publish_complete_cohort(spark: SparkSession, data_dir: str, out_dir: str, n: int = COHORT_SIZE,
                             expected_keys: int | None = None) -> DataFrame:
     """Choose the n most complete valued player-seasons among those in every
@@ -93,13 +105,7 @@ def publish_complete_cohort(spark: SparkSession, data_dir: str, out_dir: str, n:
     keys = _stage(spark, best_keys(scores, n), f"{out}/stage/cohort_keys")
     selected = {name: _stage(spark, df, f"{out}/selected_{name}")
                 for name, df in cut_to_cohort(cleaned, big, keys).items()}
-    expected = keys.count() if expected_keys is None else expected_keys
-    found = selected["player_valuations"].select("player_name", "year").distinct().count()
-    if found != expected:
-        raise ValueError(f"expected {expected} player-seasons in the selected valuations, found {found}")
-    differing = cohort_key_report(keys, selected).where(~F.col("ok")).select("table_name").collect()
-    if differing:
-        raise ValueError(f"keys differ from the cohort in {', '.join(r[0] for r in differing)}")
+    check_cohort(keys, selected, expected_keys)
     return keys
 
 

@@ -67,5 +67,15 @@ def test_complete_cohort_holds_the_same_keys_everywhere(spark, sf0001, tmp_path)
     for name in ("player_misc", "player_standard_stats"):
         rows = spark.read.parquet(f"{out}/selected_{name}").select("player", "season").collect()
         assert sorted(map(tuple, rows)) == sorted(keys)
-    with pytest.raises(ValueError, match="expected 8000"):
-        publish_complete_cohort(spark, sf0001, str(tmp_path / "other"), n=20, expected_keys=8000)
+
+
+def test_cohort_check_names_what_differs(spark):
+    from scoutlake.plans.warehouse import check_cohort
+    # Made-up keys.
+    keys = spark.createDataFrame([("A", 2020), ("B", 2021)], "player string, season int")
+    values = keys.withColumnsRenamed({"player": "player_name", "season": "year"})
+    check_cohort(keys, {"player_misc": keys, "player_valuations": values}, expected_keys=2)
+    with pytest.raises(ValueError, match="expected 3 .* found 2"):
+        check_cohort(keys, {"player_misc": keys, "player_valuations": values}, expected_keys=3)
+    with pytest.raises(ValueError, match="player_misc"):
+        check_cohort(keys, {"player_misc": keys.where("season = 2020"), "player_valuations": values})
