@@ -3,8 +3,9 @@
 Random hyperplanes give every vector a few first neighbours. The graph is then
 refined by joining neighbours of neighbours until that finds nothing better.
 A vector whose whole list lies above the threshold may have more links than
-the list holds: its list is enlarged to its component, which is compared in
-blocks. A sample of vectors compared with all others measures recall, and more
+the list holds, and those left out may lead to other groups. So fresh
+hyperplanes look for links between components until there are none, and then
+every component with such a vector is compared with itself in blocks. A sample of vectors compared with all others measures recall, and more
 hyperplanes are added until it suffices.
 
 Equal vectors are collapsed first and counted, so copies cost nothing. Null
@@ -50,19 +51,25 @@ def best_of(pairs: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= LIST_LENGTH).drop("place"))
 
 
-def first_graph(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
-    """Neighbours that fall on the same side of random hyperplanes. A leaf
-    with too many vectors is cut by hash, differently in each tree."""
+def in_leaves(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
+    """Every vector once per tree, with the leaf that random hyperplanes give it."""
     bits = max(0, math.ceil(math.log2(max(1, count / LEAF_VECTORS))))
     planes = np.random.default_rng(seed).normal(size=(TREES, bits, size))
 
     @F.pandas_udf("array<long>")
     def leaves(rows: pd.Series) -> pd.Series:
+        if not len(rows):
+            return pd.Series([], dtype=object)
         flat = units(rows)
         codes = [((flat @ p.T > 0) @ (1 << np.arange(bits))).astype(np.int64) for p in planes]
         return pd.Series(list(np.stack(codes, axis=1)))
 
-    placed = vectors.select("id", "vector", F.posexplode(leaves("vector")).alias("tree", "leaf"))
+    return vectors.select("*", F.posexplode(leaves("vector")).alias("tree", "leaf"))
+
+
+def first_graph(placed: DataFrame, seed: int) -> DataFrame:
+    """Neighbours that share a leaf. A leaf with too many vectors is cut by
+    hash, differently in each tree."""
     full = stage(placed.groupBy("tree", "leaf").count().where(F.col("count") > LEAF_LIMIT), "full-leaves")
     parts = F.coalesce(F.ceil(F.col("count") / LEAF_VECTORS), F.lit(1))
     placed = placed.join(full, ["tree", "leaf"], "left").withColumn(
@@ -108,8 +115,43 @@ def descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
         graph = better
 
 
+def links_between(placed: DataFrame) -> DataFrame:
+    """Links between vectors of different components that share a leaf.
+
+    Each such link has an end outside the leaf's largest component. Only those
+    vectors are compared with the whole leaf, in blocks, so a leaf filled by
+    one dense group costs little.
+    """
+    leaf = ["tree", "leaf"]
+    sizes = placed.groupBy(*leaf, "component").agg(F.count("*").alias("n")).groupBy(*leaf).agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+    mixed = stage(sizes.where(F.col("n") > F.col("largest.n")).select(
+        *leaf, F.col("largest.component").alias("largest"),
+        F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_VECTORS).cast("int").alias("rows"),
+        F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("columns")), "mixed-leaves")
+    own = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    pair = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    column = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: pair(i, own("columns")))
+    row = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: pair(own("rows"), j))
+    dealt = placed.join(mixed, leaf).select(*leaf, "id", "vector", "component", "largest", F.explode(
+        F.when(F.col("component") == F.col("largest"), column).otherwise(F.array_union(row, column))).alias("block"))
+
+    def closest(block: pd.DataFrame) -> pd.DataFrame:
+        ids, part, rows = block["id"].to_numpy(), block["component"].to_numpy(), units(block["vector"])
+        few = np.flatnonzero(part != block["largest"].to_numpy())
+        near = rows[few] @ rows.T
+        near[part[few][:, None] == part[None, :]] = -1
+        k = min(LIST_LENGTH, len(ids))
+        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        a, cosine = np.repeat(few, k), np.take_along_axis(near, top, 1).ravel()
+        kept = cosine >= THRESHOLD
+        return pd.DataFrame({"a": ids[a[kept]], "b": ids[top.ravel()[kept]]})
+
+    return dealt.groupBy(*leaf, "block").applyInPandas(closest, "a long, b long").distinct()
+
+
 def enlarged_lists(vectors: DataFrame, full: DataFrame, parts: DataFrame) -> DataFrame:
-    """Number of links of the vectors in ``full`` within their component,
+    """Number of links of every vector whose component holds one of ``full``,
     counted block against block."""
     members = vectors.join(parts, F.col("id") == F.col("node")).select("component", "id", "vector", "copies")
     sizes = parts.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
@@ -117,7 +159,7 @@ def enlarged_lists(vectors: DataFrame, full: DataFrame, parts: DataFrame) -> Dat
     members = members.join(sizes.join(wanted, "component"), "component").withColumn(
         "own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = members.join(full.withColumnRenamed("a", "id"), "id", "left_semi").select(
+    rows = members.select(
         "component", F.col("own").alias("i"), other.alias("j"), "id", "vector", "copies")
     columns = members.select(other.alias("i"), F.col("own").alias("j"),
                              *[F.col(c).alias(c) for c in ("component", "id", "vector", "copies")])
@@ -165,15 +207,24 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     count, size = vectors.count(), vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     graph, seed = None, 0
     while True:
-        seeds = first_graph(vectors, count, size, seed)
+        seeds = first_graph(in_leaves(vectors, count, size, seed), seed)
         graph = descend(stage(best_of(seeds if graph is None else seeds.union(graph)), "neighbours"), vectors)
-        close = stage(graph.where(F.col("cosine") >= THRESHOLD), "links")
-        parts = stage(connected_components(close.select("a", "b")), "components")
-        both = close.select("a", "b").union(close.select("b", "a")).distinct()
+        close = stage(graph.where(F.col("cosine") >= THRESHOLD).select("a", "b"), "links")
+        while True:
+            seed += 1
+            parts = stage(connected_components(close), "components")
+            labelled = vectors.join(parts, F.col("id") == F.col("node"), "left").select(
+                "id", "vector", F.coalesce("component", "id").alias("component"))
+            missed = stage(links_between(in_leaves(labelled, count, size, seed)), "missed-links")
+            if missed.isEmpty():
+                break
+            close = stage(close.union(missed), "links")
+        both = stage(close.union(close.select("b", "a")).distinct(), "links")
         listed = both.join(vectors.select(F.col("id").alias("b"), "copies"), "b").groupBy("a").agg(
             F.sum("copies").alias("links"))
-        full = close.groupBy("a").count().where(F.col("count") >= LIST_LENGTH).select("a")
-        links = stage(listed.join(full, "a", "left_anti").union(enlarged_lists(vectors, full, parts)), "link-counts")
+        full = both.groupBy("a").count().where(F.col("count") >= LIST_LENGTH).select("a")
+        counted = stage(enlarged_lists(vectors, full, parts), "enlarged-lists")
+        links = stage(listed.join(counted, "a", "left_anti").union(counted), "link-counts")
         seed += 1
         if audit(vectors, links) >= LEAST_RECALL:
             break

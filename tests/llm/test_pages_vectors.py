@@ -82,3 +82,23 @@ def test_links_and_components_equal_all_pairs(frame):
     assert sum(found[i]["n_links"] for i in range(460)) >= 0.98 * links.sum()
     assert all(found[i]["n_links"] <= links[i] for i in range(460))
     assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in (900, 901, 902, 903))
+
+
+def _tilted(rng, start, cosine):
+    """Unit vectors at the given cosine to the rows of ``start``, in random directions."""
+    away = rng.normal(size=start.shape)
+    away -= (away * start).sum(axis=1, keepdims=True) * start
+    return cosine * start + math.sqrt(1 - cosine ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def test_links_between_dense_clouds_join_them(frame):
+    rng = np.random.default_rng(8)
+    centre = np.eye(32)[:1]
+    clouds = [_tilted(rng, np.repeat(c, 30, axis=0), 0.997) for c in (centre, _tilted(rng, centre, 0.925))]
+    x = np.concatenate(clouds)
+    links = (x @ x.T >= neighbours.THRESHOLD).sum(axis=1) - 1
+    assert links.min() > 29 and (x[:30] @ x[:30].T).min() > (x[:30] @ x[30:].T).max()
+    df = frame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = sorted(neighbours.near_duplicates(df).collect())
+    assert [r["component_id"] for r in found] == [0] * 60
+    assert [r["n_links"] for r in found] == links.tolist()
