@@ -177,9 +177,21 @@ def enlarged_lists(vectors: DataFrame, full: DataFrame, parts: DataFrame) -> Dat
 
 
 def audit(vectors: DataFrame, links: DataFrame) -> float:
-    """Share of the true links that ``links`` has, on a hashed sample of
-    AUDITED vectors compared with all others."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+    """Mean share of its true links that ``links`` has of a vector, for vectors
+    with few or with many links, whichever is lower.
+
+    AUDITED vectors of each kind are compared with all others, and as many of
+    those without any known link: what they turn out to have counts as lost,
+    in proportion to their number.
+    """
+    kind = F.when(F.col("links") >= LIST_LENGTH, "many").when(F.col("links") > 0, "few").otherwise("none")
+    known = vectors.join(links, F.col("id") == F.col("a"), "left").select(
+        "id", "vector", F.coalesce("links", F.lit(0)).alias("links"), kind.alias("kind"))
+    totals = {r["kind"]: r["count"] for r in known.groupBy("kind").count().collect()}
+    if not totals:
+        return 1.0
+    sample = pd.concat([known.where(F.col("kind") == k).orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+                        for k in totals], ignore_index=True)
     ids, rows = sample["id"].to_numpy(), units(sample["vector"])
 
     def count(frames):
@@ -189,11 +201,18 @@ def audit(vectors: DataFrame, links: DataFrame) -> float:
                 near = rows @ units(frame["vector"]).T >= THRESHOLD
                 near &= ids[:, None] != frame["id"].to_numpy()[None, :]
                 total += near @ frame["copies"].to_numpy()
-        yield pd.DataFrame({"a": ids, "true": total})
+        yield pd.DataFrame({"id": ids, "true": total})
+
+    true = vectors.mapInPandas(count, "id long, true long").groupBy("id").agg(F.sum("true").alias("true")).toPandas()
+    return recall(sample[["id", "links", "kind"]].merge(true, on="id"), totals)
+
 
-    true = vectors.mapInPandas(count, "a long, true long").groupBy("a").agg(F.sum("true").alias("true"))
-    both = true.join(links, "a", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return both[1] / both[0] if both[0] else 1.0
+def recall(sample: pd.DataFrame, totals: dict[str, int]) -> float:
+    """Lower of the mean recalls of vectors with few and with many links."""
+    share = (np.minimum(sample["links"], sample["true"]) / sample["true"].clip(lower=1)).groupby(sample["kind"]).mean()
+    lost = (sample.loc[sample["kind"] == "none", "true"] > 0).mean() * totals["none"] if totals.get("none") else 0
+    few = totals.get("few", 0)
+    return min(share.get("many", 1.0), share.get("few", 0.0) * few / (few + lost) if few + lost else 1.0)
 
 
 def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -102,3 +102,16 @@ def test_links_between_dense_clouds_join_them(frame):
     found = sorted(neighbours.near_duplicates(df).collect())
     assert [r["component_id"] for r in found] == [0] * 60
     assert [r["n_links"] for r in found] == links.tolist()
+
+
+def test_audit_sees_lost_pairs_beside_a_dense_group(frame):
+    rng = np.random.default_rng(9)
+    alone = rng.normal(size=(100, 32))
+    alone /= np.linalg.norm(alone, axis=1, keepdims=True)
+    x = np.concatenate([_tilted(rng, np.repeat(np.eye(32)[:1], 200, axis=0), 0.99), alone, _tilted(rng, alone, 0.95)])
+    vectors = frame([(i, v.tolist(), 1) for i, v in enumerate(x)], "id long, vector array<double>, copies long")
+    dense = [(i, 199) for i in range(200)]
+    pairs = [(i, 1) for i in range(200, 400)]
+    assert neighbours.audit(vectors, frame(dense + pairs, "a long, links long")) == 1
+    assert neighbours.audit(vectors, frame(dense, "a long, links long")) == 0
+    assert neighbours.audit(vectors, frame(dense + pairs[:150], "a long, links long")) == 0.75
