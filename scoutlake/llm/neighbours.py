@@ -1,6 +1,8 @@
 """Near-duplicate embeddings by NN-descent.
 
-Random hyperplanes give every vector a few first neighbours. The graph is then
+Random hyperplanes give every vector a few first neighbours. There are as many
+trees of them as it takes to bring a pair at the threshold together, however
+large the table and whatever else lies near the pair. The graph is then
 refined by joining neighbours of neighbours until that finds nothing better.
 A vector whose whole list lies above the threshold may have more links than
 the list holds, and those left out may lead to other groups. So fresh
@@ -31,6 +33,7 @@ THRESHOLD = 0.9
 # Lists keep neighbours down to this cosine: stepping stones to closer ones.
 STEPPING_STONE = 0.8
 LIST_LENGTH = 12
+# Trees of hyperplanes at least; large tables get more.
 TREES = 8
 LEAF_VECTORS = 256
 LEAF_LIMIT = 1024
@@ -51,17 +54,38 @@ def best_of(pairs: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= LIST_LENGTH).drop("place"))
 
 
-def in_leaves(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
-    """Every vector once per tree, with the leaf that random hyperplanes give it."""
+def hyperplanes(sample: np.ndarray, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A centre and trees of random hyperplanes through it.
+
+    Every unit vector of ``sample`` gets a made-up twin at the threshold. Trees
+    are added until LEAST_RECALL of the twins share a leaf with their vector.
+    """
     bits = max(0, math.ceil(math.log2(max(1, count / LEAF_VECTORS))))
-    planes = np.random.default_rng(seed).normal(size=(TREES, bits, size))
+    random = np.random.default_rng(seed)
+    centre = sample.sum(axis=0) / max(1, len(sample))
+    away = random.normal(size=sample.shape)
+    away -= (away * sample).sum(axis=1, keepdims=True) * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+    twins = THRESHOLD * sample + math.sqrt(1 - THRESHOLD ** 2) * away
+    twins /= np.linalg.norm(twins, axis=1, keepdims=True)
+    trees, apart = [], np.ones(len(sample), dtype=bool)
+    while len(trees) < TREES or apart.sum() > (1 - LEAST_RECALL) * len(sample):
+        trees.append(random.normal(size=(bits, sample.shape[1])))
+        apart &= (((sample - centre) @ trees[-1].T > 0) != ((twins - centre) @ trees[-1].T > 0)).any(axis=1)
+    return centre, np.stack(trees)
+
+
+def in_leaves(vectors: DataFrame, count: int, sample: np.ndarray, seed: int) -> DataFrame:
+    """Every vector once per tree, with the leaf that random hyperplanes give it."""
+    centre, planes = hyperplanes(sample, count, seed)
+    powers = 1 << np.arange(planes.shape[1])
 
     @F.pandas_udf("array<long>")
     def leaves(rows: pd.Series) -> pd.Series:
         if not len(rows):
             return pd.Series([], dtype=object)
-        flat = units(rows)
-        codes = [((flat @ p.T > 0) @ (1 << np.arange(bits))).astype(np.int64) for p in planes]
+        flat = units(rows) - centre
+        codes = [((flat @ p.T > 0) @ powers).astype(np.int64) for p in planes]
         return pd.Series(list(np.stack(codes, axis=1)))
 
     return vectors.select("*", F.posexplode(leaves("vector")).alias("tree", "leaf"))
@@ -99,7 +123,9 @@ def with_cosine(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Join neighbours of neighbours until the lists hardly change."""
+    """Join neighbours of neighbours until the lists hardly change. A vector
+    also considers those that list it."""
+    graph = stage(best_of(graph.union(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))), "neighbours")
     fresh = graph
     while True:
         # Paths of two steps with a new edge; each list is short, so a vector
@@ -224,17 +250,19 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     vectors = stage(rows.where(valid).groupBy("vector").agg(
         F.min("row_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     count, size = vectors.count(), vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()["vector"]
+    sample = units(sample) if count else np.empty((0, size))
     graph, seed = None, 0
     while True:
-        seeds = first_graph(in_leaves(vectors, count, size, seed), seed)
-        graph = descend(stage(best_of(seeds if graph is None else seeds.union(graph)), "neighbours"), vectors)
+        seeds = first_graph(in_leaves(vectors, count, sample, seed), seed)
+        graph = descend(seeds if graph is None else seeds.union(graph), vectors)
         close = stage(graph.where(F.col("cosine") >= THRESHOLD).select("a", "b"), "links")
         while True:
             seed += 1
             parts = stage(connected_components(close), "components")
             labelled = vectors.join(parts, F.col("id") == F.col("node"), "left").select(
                 "id", "vector", F.coalesce("component", "id").alias("component"))
-            missed = stage(links_between(in_leaves(labelled, count, size, seed)), "missed-links")
+            missed = stage(links_between(in_leaves(labelled, count, sample, seed)), "missed-links")
             if missed.isEmpty():
                 break
             close = stage(close.union(missed), "links")

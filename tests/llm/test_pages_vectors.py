@@ -115,3 +115,18 @@ def test_audit_sees_lost_pairs_beside_a_dense_group(frame):
     assert neighbours.audit(vectors, frame(dense + pairs, "a long, links long")) == 1
     assert neighbours.audit(vectors, frame(dense, "a long, links long")) == 0
     assert neighbours.audit(vectors, frame(dense + pairs[:150], "a long, links long")) == 0.75
+
+
+@pytest.mark.parametrize("count", [10_000, 1_000_000, 100_000_000])
+def test_pairs_at_the_threshold_share_a_leaf_in_tables_of_any_size(count):
+    rng = np.random.default_rng(10)
+    # All lean the same way, as text embeddings do.
+    x = rng.normal(size=(3000, 48)) + 0.5
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centre, trees = neighbours.hyperplanes(x[:512], count, 1)
+    pairs = x[512:], _tilted(rng, x[512:], neighbours.THRESHOLD)
+    together = np.zeros(len(pairs[0]), dtype=bool)
+    for planes in trees:
+        a, b = (((p - centre) @ planes.T > 0) for p in pairs)
+        together |= (a == b).all(axis=1)
+    assert together.mean() > 0.96
