@@ -32,10 +32,12 @@ FORMATS = [
 ]
 KINDS = [f[0] for f in FORMATS] + ["random"]
 
-# Tokens to test: 20 characters or more, with a letter and a digit.
-TOKEN_CHARS = "A-Za-z0-9+/_="
-TOKEN = (rf"(?<![{TOKEN_CHARS}-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
-         rf"[{TOKEN_CHARS}-]{{20,}}+")
+# Tokens to test: 20 characters or more, with a letter and a digit. An equals
+# sign is padding at the end of a token, or stands between a name and its value.
+TOKEN_CHARS = "[A-Za-z0-9+/_-]"
+PADDING = f"=++(?!{TOKEN_CHARS})"
+TOKEN = (rf"(?<!{TOKEN_CHARS})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+         rf"(?:{TOKEN_CHARS}{{20,}}+(?:{PADDING})?|{TOKEN_CHARS}{{19}}{PADDING}|{TOKEN_CHARS}{{18}}(?===){PADDING})")
 
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
