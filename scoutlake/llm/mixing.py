@@ -118,6 +118,36 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), F.explode("draws").alias("q")).select("shard", "q.*")
 
 
+def gap_fillers(spare: DataFrame, seed: int) -> DataFrame:
+    """Documents (``key``, ``hash``) that fill each source's ``gap`` best.
+
+    Sizes are tried in random order, so that long and short documents are
+    equally likely, and each gives as many documents as fit. What is left then
+    is less than any other document; the smallest is added if that ends nearer.
+    """
+    sizes = spare.groupBy("key", "size").agg(F.count("*").alias("n"), F.first("gap").alias("gap"))
+    sizes = sizes.groupBy("key").agg(F.first("gap").alias("gap"), F.array_sort(F.collect_list(F.struct(
+        F.xxhash64(F.lit(seed), "key", "size").alias("order"), "size", "n"))).alias("sizes"))
+    start = F.struct(F.col("gap").alias("left"), F.lit((1 << 63) - 1).alias("next"),
+                     F.expr("CAST(array() AS array<struct<size:bigint,n:bigint>>)").alias("taken"))
+
+    def fill(state, s):
+        n = F.least(s["n"], F.floor(state["left"] / s["size"]).cast("long"))
+        return F.struct((state["left"] - n * s["size"]).alias("left"),
+                        F.when(n < s["n"], F.least(state["next"], s["size"])).otherwise(state["next"]).alias("next"),
+                        F.concat(state["taken"], F.array(F.struct(s["size"].alias("size"), n.alias("n")))).alias("taken"))
+
+    def cross(state):
+        nearer = state["next"] < 2 * state["left"]
+        return F.transform(state["taken"], lambda t: F.struct(t["size"].alias("size"), (
+            t["n"] + (nearer & (t["size"] == state["next"])).cast("long")).alias("wanted")))
+
+    wanted = sizes.select("key", F.explode(F.aggregate("sizes", start, fill, cross)).alias("t")).select("key", "t.*")
+    order = Window.partitionBy("key", "size").orderBy("hash")
+    return (spare.join(wanted.where("wanted > 0"), ["key", "size"]).withColumn("place", F.row_number().over(order))
+            .where("place <= wanted").select("key", "hash"))
+
+
 def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights=WEIGHTS, max_repeats: int = MAX_REPEATS, shard_words: int = SHARD_WORDS,
         block_documents: int = BLOCK_DOCUMENTS, seed: int = 7) -> DataFrame:
@@ -126,8 +156,9 @@ def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_co
     Returns the id column, ``size`` in words, ``source_size``, ``target`` and
     ``shards``: one entry for each time the mix takes the document. Within a
     source, whole blocks are taken in their permuted order; the block in which
-    the target falls gives the documents that still fit, in hashed order, so
-    the source ends short of its target by less than its next document.
+    the target falls gives the documents that still fit, in hashed order. Then
+    any other documents that fit fill the gap, and one more is taken if the
+    source ends nearer to its target with it.
     """
     source = F.col(source_col).cast("string")
     # Prefixed so that a missing source sorts after every name.
@@ -159,15 +190,21 @@ def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_co
         F.max("left").alias("left"), F.array_sort(F.collect_list(F.struct(
             "hash", F.col("id").cast("long").alias("id"), "size"))).alias("docs"))
     start = F.struct(F.col("left"), F.expr("CAST(array() AS array<bigint>)").alias("taken"))
-    fitting = fitting.select("key", F.explode(F.aggregate(
+    fitting = stage(fitting.select("key", F.aggregate(
         "docs", start,
         lambda s, d: F.when(d["size"] <= s["left"], F.struct(
-            (s["left"] - d["size"]).alias("left"), F.concat(s["taken"], F.array(d["hash"])).alias("taken"))).otherwise(s),
-        lambda s: s["taken"])).alias("hash")).distinct().withColumn("fits", F.lit(True))
+            (s["left"] - d["size"]).alias("left"), F.concat(s["taken"], F.array(d["hash"])).alias("taken"))).otherwise(s)).alias("fill")), "mix-fill")
+    first = fitting.select("key", F.explode("fill.taken").alias("hash")).distinct()
+    spare = (blocked.join(blocks.where("NOT again").select("key", "block"), ["key", "block"], "left_semi")
+             .join(fitting.select("key", F.col("fill.left").alias("gap")), "key")
+             .where((F.col("size") > 0) & (F.col("size") < 2 * F.col("gap"))).join(first, ["key", "hash"], "left_anti")
+             .groupBy("key", "hash").agg(F.sum("size").alias("size"), F.first("gap").alias("gap")))
+    fitting = first.union(gap_fillers(stage(spare, "mix-spare"), seed)).withColumn("fits", F.lit(True))
 
     # Quotas through the tree; each shard then owns a run of every source's draws.
     quotas = blocks.groupBy("key").agg(
-        (F.sum("whole") + F.sum((F.col("again") | F.col("partly")).cast("int"))).alias("draws"))
+        (F.sum("whole") + F.sum((F.col("again") | F.col("partly")).cast("int"))).alias("draws"),
+        F.sum(F.col("again").cast("int")).alias("last"))
     words = sources.agg(F.sum("words")).first()[0] or 0
     shards = max(1, math.ceil(words / shard_words))
     dealt = split_quotas(quotas.agg(F.array_sort(F.collect_list(F.struct("key", "draws"))).alias("draws")), shards, seed)
@@ -175,12 +212,14 @@ def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_co
     runs = runs.groupBy("key").agg(F.array_sort(F.collect_list("end")).alias("ends"))
     draw = lambda turn: F.col("position") + turn * F.col("blocks")
     shard_of = lambda d: F.size(F.filter("ends", lambda end: end <= d))
-    placed = blocks.join(runs, "key").select(
-        "key", "block", "again", "partly",
+    # What fills the rest of a target is one draw, whichever blocks it is from.
+    placed = blocks.join(runs, "key").join(quotas.select("key", "last"), "key").withColumn(
+        "extra", F.least("position", "last") + F.col("whole") * F.col("blocks")).select(
+        "key", "block", "again",
         F.transform(F.filter(F.sequence(F.lit(0), F.lit(max_repeats)), lambda t: t < F.col("whole")),
-                    lambda t: shard_of(draw(t))).alias("every"), shard_of(draw(F.col("whole"))).alias("extra"))
+                    lambda t: shard_of(draw(t))).alias("every"), shard_of(F.col("extra")).alias("extra"))
     chosen = (blocked.join(placed, ["key", "block"]).join(fitting, ["key", "hash"], "left")
-              .withColumn("more", F.col("again") | (F.col("partly") & F.col("fits").isNotNull())))
+              .withColumn("more", F.col("again") | F.col("fits").isNotNull()))
     return chosen.select(
         F.col("id").alias(id_col), "size", F.col("words").alias("source_size"), "target",
         F.when(F.col("more"), F.concat("every", F.array("extra"))).otherwise(F.col("every")).alias("shards"))
