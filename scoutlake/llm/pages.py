@@ -6,7 +6,7 @@ and how often each layout and each content recurs there. Places whose layout
 and content hardly vary from page to page have low importance, and the branch
 below them is removed from each page of the host. What marks itself as a menu,
 header, footer, sidebar, notice, advert, form or comment section is removed on
-every page.
+every page, but ids and classes never remove the article itself.
 
 Null and empty pages have an empty text. Repeated pages are counted like any
 other and each keeps its own row. Pages without a host form one site.
@@ -56,22 +56,45 @@ menu modal nav navbar navigation newsletter notice notification pager pagination
 replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription
 toolbar widget""".split())
 NEGATIONS = frozenset("no has with without hide".split())
+# Classes that say what an article is about.
+TAXONOMY = re.compile(r"(?:category|tag)-", re.I)
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
+class Element:
+    """An open element: where it is, and why it may not be part of the article."""
+
+    def __init__(self, tag: str, place: str = "", attributes: dict[str, str] | None = None, parent: Element | None = None):
+        self.tag, self.place, self.parent, self.length = tag, place, parent, 0
+        self.main = tag in ("article", "main") or (parent is not None and parent.main)
+        self.noise = parent is not None and (parent.noise or is_noise(tag, attributes, parent.main))
+        self.named_noise = parent is not None and has_noise_name(tag, attributes)
+
+    def line(self):
+        """The element and all that it lies in."""
+        while self is not None:
+            yield self
+            self = self.parent
+
+
 def is_noise(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
-    """Whether an element says that it is not part of the article."""
+    """Whether an element's tag, role or style says that it is not part of the article."""
     if tag in NOISE_TAGS or (tag == "header" and not in_main):
         return True
     if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return True
-    if attributes.get("role", "").lower() in NOISE_ROLES:
-        return True
+    return attributes.get("role", "").lower() in NOISE_ROLES
+
+
+def has_noise_name(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's id or classes name page furniture."""
     if tag in ("html", "body", "main"):
         return False
     for name in (attributes.get("class", "") + " " + attributes.get("id", "")).split():
         parts = [p.lower() for p in WORD_PARTS.findall(name)]
-        if parts and parts[0] not in NEGATIONS and (parts[0] in NOISE_WORDS or parts[-1] in NOISE_WORDS):
+        if TAXONOMY.match(name) or NEGATIONS.intersection(parts[:1] + parts[-2:-1]):
+            continue
+        if parts and (parts[0] in NOISE_WORDS or parts[-1] in NOISE_WORDS):
             return True
     return False
 
@@ -79,16 +102,15 @@ def is_noise(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
 def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
     """Text blocks in page order: place in the DOM, text, noise, in the
     article or main element. Broken markup is read as browsers mostly do."""
-    found, text, at = [], [], 0
-    stack = [("", "", False, False)]
+    found, text, articles, at = [], [], [], 0
+    stack = [Element("")]
     html = html or ""
 
     def flush():
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
-            _, place, noise, main = stack[-1]
-            found.append((place, line, noise, main))
+            found.append((stack[-1], line))
 
     for m in MARKUP.finditer(html):
         text.append(html[at:m.start()])
@@ -101,27 +123,42 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
         flush()
         if m[2]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
             continue
-        if stack[-1][0] == "p":
+        if stack[-1].tag == "p":
             stack.pop()
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in CLOSED_BY.get(tag, ()):
+            if stack[depth].tag in CLOSED_BY.get(tag, ()):
                 del stack[depth:]
                 break
-            if stack[depth][0] in SCOPES:
+            if stack[depth].tag in SCOPES:
                 break
         if tag == "hr":
             continue
         own = {k.lower(): (v or "").strip("\"'") for k, v in ATTRIBUTE.findall(m[4])} if m[4] else {}
-        _, place, noise, main = stack[-1]
         style = ".".join([tag, *sorted(own.get("class", "").split())])
-        stack.append((tag, f"{place}/{style}", noise or is_noise(tag, own, main), main or tag in ("article", "main")))
+        stack.append(Element(tag, f"{stack[-1].place}/{style}", own, stack[-1]))
+        if tag in ("article", "main") and not stack[-1].noise:
+            articles.append(stack[-1])
     text.append(html[at:])
     flush()
-    return found
+    if articles:
+        clear_article(found, articles)
+    return [(e.place, line, e.noise or any(x.named_noise for x in e.line()), e.main) for e, line in found]
+
+
+def clear_article(found: list[tuple[Element, str]], articles: list[Element]) -> None:
+    """Ignore the ids and classes of the page's article and of all that it lies
+    in. Comments and teasers are often article elements too: the article is the
+    longest one, if possible without such a name of its own."""
+    for element, line in found:
+        for e in element.line():
+            e.length += len(line)
+    inner = [e for e in articles if e.tag == "article"] or articles
+    for e in max(inner, key=lambda e: (not e.named_noise, e.length)).line():
+        e.named_noise = False
 
 
 def article_text(html: str | None, pruned=()) -> str:

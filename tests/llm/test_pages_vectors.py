@@ -30,6 +30,17 @@ def test_style_tree_removes_what_repeats_on_a_site(frame):
     assert texts[3] == "text 3" and texts[9] == "" and texts[10] == "Same on all pages"
 
 
+def test_classes_do_not_remove_the_article():
+    story = "<p>The story, which is long enough.</p>"
+    for name in ("post category-social", "tag-search", "category-advertising", "tag-cookies", "post social"):
+        assert pages.article_text(f"<article class='{name}'>{story}</article>") == "The story, which is long enough."
+    page = ("<div class='sidebar'><article>Teaser</article></div><div class='layout-sidebar'><article class='category-search'>"
+            f"{story}<div class='share'>Share</div></article><ol class='comment-list'><li><article class='comment-body'>"
+            "A comment that is much longer than the story itself, as it happens.</article></ol></div>")
+    assert pages.article_text(page) == "The story, which is long enough."
+    assert pages.article_text(f"<div class='content-with-sidebar'>{story}</div>") == "The story, which is long enough."
+
+
 def test_archives_of_both_versions_convert(spark, frame, tmp_path):
     http = "HTTP/1.1 200 OK\r\nX: 1\r\n\r\n"
     body = "ä" * 60
