@@ -204,8 +204,9 @@ def site_noise(pages: DataFrame) -> DataFrame:
     contents of log(pages with that content) / log(m), and layout importance
     is the entropy of its layouts to the base m. The two are combined as
     (1 - g^l) layout + g^l content for l layouts and damping g. A branch is
-    removed if it is a container of low importance on a page that otherwise
-    varies; where whole pages repeat, the repeated article is not noise.
+    removed if it is a container of low importance on a page whose content
+    otherwise varies, however many layouts and pages the site has; where whole
+    pages repeat, the repeated article is not noise.
     """
     counts = (pages.select("host", "html").mapInPandas(
         _site_counts, "host string, place string, kind string, feature long, pages long")
@@ -219,10 +220,11 @@ def site_noise(pages: DataFrame) -> DataFrame:
         F.count(F.when(~is_content, 1)).alias("layouts"))
     log_m = F.log(F.col("m"))
     fresh = F.pow(F.lit(LAYOUT_DAMPING), F.col("layouts"))
+    content = 1 - F.col("shared") / log_m
     nodes = nodes.where(F.col("m") >= LEAST_PAGES).select(
-        "host", "place", ((1 - fresh) * (log_m - F.col("n_log_n") / F.col("m")) / log_m
-                          + fresh * (1 - F.col("shared") / log_m)).alias("importance"))
-    parents = nodes.select("host", F.col("place").alias("parent"), F.col("importance").alias("around"))
+        "host", "place", content.alias("content"), ((1 - fresh) * (log_m - F.col("n_log_n") / F.col("m")) / log_m
+                          + fresh * content).alias("importance"))
+    parents = nodes.select("host", F.col("place").alias("parent"), F.col("content").alias("around"))
     container = F.regexp_extract("place", r"/([a-z0-9]+)[^/]*$", 1).isin("div", "section", "ul", "ol", "table", "dl")
     low = (nodes.where(container & (F.col("importance") < LEAST_IMPORTANCE))
            .withColumn("parent", F.regexp_replace("place", r"/[^/]*$", ""))

@@ -41,6 +41,15 @@ def test_classes_do_not_remove_the_article():
     assert pages.article_text(f"<div class='content-with-sidebar'>{story}</div>") == "The story, which is long enough."
 
 
+@pytest.mark.parametrize("odd_layouts", [lambda i: i % 3, lambda i: max(0, i - 297)])
+def test_style_tree_prunes_large_sites_with_several_layouts(frame, odd_layouts):
+    extra = ["", "<ul class=x><li>list {0}</ul>", "<h2>title {0}</h2>"]
+    rows = [(i, f"http://a.example/{i}", "<body><div class=box>Same on all pages</div>" + extra[odd_layouts(i)].format(i)
+             + f"<div class=c><p>text {i}</div>") for i in range(300)]
+    found = pages.extract_text(frame(rows, "page_id long, url string, html string")).collect()
+    assert all("Same" not in r["main_text"] and f"text {r['page_id']}" in r["main_text"] for r in found)
+
+
 def test_archives_of_both_versions_convert(spark, frame, tmp_path):
     http = "HTTP/1.1 200 OK\r\nX: 1\r\n\r\n"
     body = "ä" * 60
