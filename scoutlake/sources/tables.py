@@ -64,11 +64,13 @@ def csv_scan(spark: SparkSession, path: str, ddl: str | None = None,
 
     Spark's own ``nullValue`` takes one token, so cells are read as text,
     nulled against the token list and then cast to the declared types.
-    ``columns`` restricts the read to those columns. Quoted cells may hold
-    line breaks, so a file is read by one task: store a large table as a
-    folder of files.
+    ``columns`` restricts the read to those columns. Only where a quoted cell
+    holds a line break, which a first pass looks for, is a file read by one
+    task; others are divided among tasks.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", broken)
            .option("inferSchema", False).csv(path))
     tokens = list(na_tokens)
     cols = list(columns) if columns is not None else raw.columns

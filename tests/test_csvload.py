@@ -46,3 +46,12 @@ def test_written_text_reads_back(spark, tmp_path):
     load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"), ["players"])
     rows = read_source(spark, str(tmp_path / "out"), "players").orderBy("player_id").collect()
     assert [r["first_name"] for r in rows] == texts
+
+
+def test_only_files_with_line_breaks_in_cells_go_through_one_task(spark, tmp_path):
+    from scoutlake.sources.tables import csv_scan
+    (tmp_path / "plain.csv").write_text("a,b\n" + '1,"say ""hi"""\n' * 400_000)
+    (tmp_path / "broken.csv").write_text("a,b\n" + '1,"two\nlines"\n' * 400_000)
+    plain, broken = (csv_scan(spark, str(tmp_path / f"{name}.csv")) for name in ("plain", "broken"))
+    assert plain.rdd.getNumPartitions() > 1 and broken.rdd.getNumPartitions() == 1
+    assert plain.where("b = 'say \"hi\"'").count() == broken.where("b = 'two\nlines'").count() == 400_000
