@@ -42,3 +42,9 @@ def shuffles_freed(spark: SparkSession):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def delete_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself and has replaced."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
