@@ -36,11 +36,13 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # continues in the next query: they bound the intermediate rows.
 PIECES_PER_QUERY = 50_000
 STEPS_PER_QUERY = 200
-# Bytes from which a piece is encoded on its own: it needs many contractions,
-# and each is cheap against only the merges that occur in it.
+# Bytes from which a piece is first cut where no token can lie across. What stays
+# longer is encoded on its own, with all places of a pair contracted at once.
 LONG_PIECE = 300
-# Words a worker remembers before it starts over: bounds its memory.
-REMEMBERED_WORDS = 800_000
+# Memory for words that a worker remembers, in each of two generations, and what
+# an entry takes besides its characters.
+REMEMBERED_BYTES = 40_000_000
+ENTRY_BYTES = 330
 
 SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -68,7 +70,7 @@ WITH RECURSIVE state AS (
         FROM (SELECT piece, unnest(range(1, length(ids))) AS pos,
                      unnest(ids[:-2]) AS token, unnest(ids[2:]) AS next
               FROM state WHERE step < {steps} AND length(ids) > 1) AS positions
-        JOIN {merges} ON pair = (token << 32) | next
+        JOIN merges ON pair = (token << 32) | next
         GROUP BY piece
     ) AS leftmost USING (piece)
 )
@@ -82,6 +84,37 @@ CREATE OR REPLACE TABLE relevant AS
 SELECT pair, merged FROM merges JOIN vocabulary ON id = merged WHERE contains($1, token)
 """
 
+# For a single long piece: contract the pair of minimum rank wherever it stands,
+# from the left, so that the steps are as many as the different merges. Of
+# places that overlap, every other one counts.
+CONTRACT_ALL_SQL = """
+WITH RECURSIVE state AS (
+    SELECT ids, 0 AS step FROM start
+    UNION ALL
+    SELECT list(coalesce(chosen, token) ORDER BY pos) FILTER (NOT swallowed), any_value(step) + 1
+    FROM (
+        SELECT *, coalesce(lag(chosen) OVER (ORDER BY pos) IS NOT NULL, false) AS swallowed
+        FROM (
+            SELECT *, CASE WHEN merged = least
+                           AND row_number() OVER (PARTITION BY merged = least, pos - place ORDER BY pos) % 2 = 1
+                           THEN merged END AS chosen
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY merged = least ORDER BY pos) AS place
+                FROM (
+                    SELECT pos, token, step, merged, min(merged) OVER () AS least
+                    FROM (SELECT step, unnest(range(1, length(ids) + 1)) AS pos,
+                                 unnest(ids) AS token, unnest(ids[2:] || [-1]) AS next FROM state) AS positions
+                    LEFT JOIN relevant ON pair = (token << 32) | next
+                ) AS ranked
+                WHERE least IS NOT NULL
+            ) AS placed
+        ) AS marked
+    ) AS contracted
+    HAVING count(*) > 0
+)
+SELECT arg_max(ids, step) AS ids FROM state
+"""
+
 DECODE_SQL = """
 SELECT piece, string_agg(token, '' ORDER BY pos) AS text
 FROM (SELECT piece, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM encoded)
@@ -111,7 +144,10 @@ class PieceCodec:
         self.split = regex.compile(pattern).findall
         # Ids (packed as 32-bit integers) and decoded bytes of words and pieces.
         self.known: dict[str, tuple[bytes, bytes]] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.older: dict[str, tuple[bytes, bytes]] = {}
+        self.size = 0
+        self.longest = max(map(len, ranks))
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
         vocabulary = pa.table({"token": [b.decode("latin-1") for b in ranks],
                                "id": pa.array(ranks.values(), pa.int64())})
         self.db.register("ranked", vocabulary)
@@ -127,9 +163,9 @@ class PieceCodec:
         finally:
             self.db.unregister(name)
 
-    def _contract(self, raw: list[bytes], merges: str = "merges") -> list[bytes]:
+    def _contract(self, raw: list[bytes]) -> list[bytes]:
         """Packed token ids of each byte string, by the recursive query."""
-        query = CONTRACT_SQL.format(steps=STEPS_PER_QUERY, merges=merges)
+        query = CONTRACT_SQL.format(steps=STEPS_PER_QUERY)
         state = id_lists(self.bytes[np.frombuffer(b"".join(raw), dtype=np.uint8)], map(len, raw))
         done = [b""] * len(raw)
         left = np.arange(len(raw))
@@ -152,39 +188,73 @@ class PieceCodec:
             "ids": id_lists(ids.astype(np.int64), (len(e) // 4 for e in encoded))}))
         return [t.encode("latin-1") for t in found["text"].to_pylist()]
 
+    def _parts(self, raw: bytes) -> list[bytes]:
+        """Cut a long piece wherever none of its tokens can lie across."""
+        ranks, parts, start, reach = self.ranks, [], 0, 0
+        for at in range(len(raw)):
+            if 0 < at == reach:
+                parts.append(raw[start:at])
+                start = at
+            for end in range(min(len(raw), at + self.longest), max(reach, at + 1), -1):
+                if raw[at:end] in ranks:
+                    reach = end
+                    break
+            reach = max(reach, at + 1)
+        return [*parts, raw[start:]]
+
+    def _contract_long(self, raw: bytes) -> bytes:
+        """Packed token ids of one long byte string."""
+        self.db.execute(RELEVANT_SQL, [raw.decode("latin-1")])
+        start = pa.table({"ids": id_lists(self.bytes[np.frombuffer(raw, dtype=np.uint8)], [len(raw)])})
+        return packed_lists(self._query(CONTRACT_ALL_SQL, "start", start)["ids"].combine_chunks())[0]
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        raw = [p.encode("utf-8") for p in pieces]
-        # A piece that is itself a token needs no merging.
-        ids = [np.int32(self.ranks[b]).tobytes() if b in self.ranks else None for b in raw]
-        rest = [i for i, known in enumerate(ids) if known is None]
-        for i in [i for i in rest if len(raw[i]) >= LONG_PIECE]:
-            self.db.execute(RELEVANT_SQL, [raw[i].decode("latin-1")])
-            ids[i] = self._contract([raw[i]], "relevant")[0]
-        rest = [i for i in rest if ids[i] is None]
+        """Packed token ids of each piece."""
+        parts = [[raw] if len(raw) < LONG_PIECE else self._parts(raw) for raw in (p.encode("utf-8") for p in pieces)]
+        # A part that is itself a token needs no merging.
+        ids = {raw: np.int32(self.ranks[raw]).tobytes() if raw in self.ranks else None
+               for raw in chain.from_iterable(parts)}
+        rest = [raw for raw, known in ids.items() if known is None]
+        ids |= {raw: self._contract_long(raw) for raw in rest if len(raw) >= LONG_PIECE}
+        rest = [raw for raw in rest if len(raw) < LONG_PIECE]
         for at in range(0, len(rest), PIECES_PER_QUERY):
             part = rest[at:at + PIECES_PER_QUERY]
-            for i, found in zip(part, self._contract([raw[i] for i in part])):
-                ids[i] = found
-        return ids
+            ids.update(zip(part, self._contract(part)))
+        return [b"".join([ids[raw] for raw in p]) for p in parts]
+
+    def _remember(self, word: str, both: tuple[bytes, bytes]) -> None:
+        self.known[word] = both
+        self.size += ENTRY_BYTES + len(word) + len(both[0]) + len(both[1])
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not seen before and remember their ids and the
         bytes that the ids decode to. Pieces are remembered alike: they return
-        in other words."""
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
+        in other words. When a generation of words is full, those that return
+        during the next one are kept, so common words stay."""
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.older, self.size = {}, self.known, 0
+        known, older = self.known, self.older
+
+        def unknown(found):
+            for word in found:
+                if word not in known:
+                    if word in older:
+                        self._remember(word, older.pop(word))
+                    else:
+                        yield word
+
+        new = list(unknown(words))
         if new:
             pieces = [self.split(w) for w in new]
-            distinct = [p for p in set(chain.from_iterable(pieces)) if p not in known]
+            distinct = list(unknown(set(chain.from_iterable(pieces))))
             if distinct:
                 ids = self._encode(distinct)
-                known.update(zip(distinct, zip(ids, self._decode(ids))))
+                for piece, both in zip(distinct, zip(ids, self._decode(ids))):
+                    self._remember(piece, both)
             for word, parts in zip(new, pieces):
                 if len(parts) != 1:
                     both = [known[p] for p in parts]
-                    known[word] = b"".join([b[0] for b in both]), b"".join([b[1] for b in both])
+                    self._remember(word, (b"".join([b[0] for b in both]), b"".join([b[1] for b in both])))
 
 
 def id_lists(ids: np.ndarray, lengths) -> pa.ListArray:
@@ -260,7 +330,7 @@ def round_trip(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_
             .mapInArrow(encode, schema).withColumnRenamed("id", id_col))
 
 
-def text_runs(column, characters: int = 2_000_000):
+def text_runs(column, characters: int = 1_000_000):
     """Split an Arrow text column into runs of about ``characters``; yields
     the offset of each run and its texts."""
     at, run, size = 0, [], 0
