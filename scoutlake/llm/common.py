@@ -27,21 +27,25 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Shuffle files go as soon as the query that wrote them ends, and Python workers
+# get texts in smaller batches than by default.
+FRUGAL = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+          "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
+
 @contextmanager
-def shuffles_freed(spark: SparkSession):
-    """Delete the shuffle files of every query as soon as it ends. For jobs
-    that store each step: nothing reads those files again, and several steps'
-    worth of them would fill the disks."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
+def frugal(spark: SparkSession):
+    """Run a job that stores each step with less disk and memory: nothing reads
+    the shuffle files of a stored step again, and those of several steps would
+    fill the disks."""
+    before = {name: spark.conf.get(name, None) for name in FRUGAL}
+    for name, value in FRUGAL.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
 
 
 def delete_stored(spark: SparkSession, path: str) -> None:

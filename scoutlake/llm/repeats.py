@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutlake.llm.common import documents, shuffles_freed, stage
+from scoutlake.llm.common import documents, frugal, stage
 from scoutlake.session import ship_package
 
 LENGTH = 200
@@ -135,7 +135,7 @@ def batch_of(batch: pa.RecordBatch, row: np.ndarray, **columns) -> pa.RecordBatc
 def anchor_suffixes(length: int):
     """Arrow function from texts to one suffix per anchor. ``start`` and
     ``stop`` are the first and last place whose string has this anchor."""
-    width = length // 2
+    width = length // 3
 
     def suffixes(batches):
         for batch in batches:
@@ -200,7 +200,7 @@ def compare_bucket(batches):
 
     Keeps suffixes that a neighbour equals in both tokens (``repeated``) or in
     the first only (``parted``), and the outermost two (``border``), whose other
-    neighbours lie in other buckets.
+    neighbours lie in other buckets. Only these still need their tokens.
     """
     batches = [b for b in batches if b.num_rows]
     if not batches:
@@ -215,7 +215,9 @@ def compare_bucket(batches):
     border = np.zeros(len(order), bool)
     border[[0, -1]] = True
     keep = np.flatnonzero(repeated | parted | border)
-    found = bucket.take(pa.array(order[keep]))
+    found = bucket.select([*TEXT, "start", "stop"]).take(pa.array(order[keep]))
+    for name, token in (("first", first), ("second", second)):
+        found = found.append_column(name, pa.array(token[keep], mask=~border[keep]))
     for name, flag in (("repeated", repeated), ("parted", parted), ("border", border)):
         found = found.append_column(name, pa.array(flag[keep]))
     yield from found.to_batches(max_chunksize=100_000)
@@ -245,7 +247,7 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     """Ranges of places (``start`` to ``stop``) whose strings of ``length``
     bytes repeat; one row per range and text, named by TEXT."""
     size = texts.agg(F.sum(F.col("text_bytes").cast("long"))).first()[0] or 0
-    anchors = compared(texts.mapInArrow(anchor_suffixes(length), SUFFIX), 4 * size // length, "anchors")
+    anchors = compared(texts.mapInArrow(anchor_suffixes(length), SUFFIX), 6 * size // length, "anchors")
     places = anchors.where("parted").select(*TEXT, "start", "stop").distinct()
     count = places.agg(F.sum(F.expr("stop - start + 1"))).first()[0] or 0
     # Copies of a text repeat anyway: one of them stands for all.
@@ -256,28 +258,39 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     return both.select(*TEXT, "start", "stop").distinct()
 
 
+def merged_spans(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans that cover the same bytes of each row as the given ones, without
+    overlap and in order."""
+    order = np.lexsort((start, row))
+    row, start, stop = row[order], start[order], stop[order]
+    # Rows lie far apart on one common scale.
+    shift = row << 32
+    reach = np.maximum.accumulate(stop + shift)
+    new = np.flatnonzero(np.r_[True, (start + shift)[1:] > reach[:-1]]) if len(row) else order
+    return row[new], start[new], (reach - shift)[np.r_[new[1:], len(row)] - 1] if len(row) else stop
+
+
 def cut_out(length: int):
     """Arrow function from texts with ``places`` to the bytes that stay and
     the spans that go."""
     def cut(batches):
         for batch in batches:
-            spans, kept = [], []
-            for text, places in zip(batch.column("text"), batch.column("places")):
+            places = batch.column("places")
+            flat = places.flatten()
+            counts = places.value_lengths().fill_null(0).to_numpy()
+            row, start, stop = merged_spans(
+                np.repeat(np.arange(len(places)), counts), flat.field("start").to_numpy().astype(np.int64),
+                flat.field("stop").to_numpy().astype(np.int64) + length)
+            ends = np.searchsorted(row, np.arange(len(places) + 1))
+            spans = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(start, pa.int32()), pa.array(stop, pa.int32())], names=["start", "stop"]))
+            kept = []
+            for text, low, high in zip(batch.column("text"), ends, ends[1:]):
                 data = (text.as_py() or "").encode()
-                gone, rest, at = [], [], 0
-                for start, stop in sorted((p["start"], p["stop"] + length) for p in places.as_py() or ()):
-                    if gone and start <= gone[-1][1]:
-                        gone[-1][1] = max(stop, gone[-1][1])
-                    else:
-                        gone.append([start, stop])
-                for start, stop in gone:
-                    rest.append(data[at:start])
-                    at = stop
-                spans.append([{"start": a, "stop": b} for a, b in gone])
-                kept.append(b"".join([*rest, data[at:]]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-                 pa.array(kept, pa.binary())], names=["id", "spans", "kept"])
+                edges = [0, *np.ravel([start[low:high], stop[low:high]], "F").tolist(), len(data)]
+                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), spans, pa.array(kept, pa.binary())],
+                                             names=["id", "spans", "kept"])
     return cut
 
 
@@ -294,7 +307,7 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
     text = F.col("text")
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
         F.xxhash64(text).alias("text_hash"), F.coalesce(F.octet_length(text), F.lit(0)).alias("text_bytes"), "id", "text")
-    with shuffles_freed(df.sparkSession):
+    with frugal(df.sparkSession):
         found = repeated_strings(docs.where(F.col("text_bytes") >= length).drop("id"), length)
         found = stage(found.groupBy(*TEXT).agg(F.collect_list(F.struct("start", "stop")).alias("places")), "repeats")
     kind = df.schema[id_col].dataType.simpleString()
