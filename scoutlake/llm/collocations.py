@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutlake.llm.common import documents, shuffles_freed, stage
+from scoutlake.llm.common import documents, frugal, stage
 from scoutlake.session import ship_package
 
 LEAST_COUNT = 10
@@ -54,7 +54,7 @@ KINDS[list(SPACES)] = 1
 KINDS[list(BREAKS)] = 2
 
 # Characters counted at a time.
-RUN_CHARACTERS = 4_000_000
+RUN_CHARACTERS = 2_000_000
 MARK_BITS = 26
 SEGMENT_BITS = 15
 
@@ -167,8 +167,8 @@ def phrase_counts(texts: DataFrame, size: int, prefixes=None, suffixes=None, bot
             column = batch.column("text")
             langs = batch.column("lang").dictionary_encode()
             for number, lang in enumerate(langs.dictionary.to_pylist()):
-                own = column.filter(pc.equal(langs.indices, number)).to_pylist()
-                for run in runs(own):
+                own = column.filter(pc.equal(langs.indices, number))
+                for run in runs(text.as_py() for text in own):
                     phrases, counts = count_run(lang, run, size, *tables.value, both)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())],
@@ -227,7 +227,7 @@ def collocations(df: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT,
     ship_package(spark)
     texts = df.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                       F.col(text_col).alias("text")).where("text is not null")
-    with shuffles_freed(spark):
+    with frugal(spark):
         words = stage(phrase_counts(texts, 1), "words")
         totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
         words = words.where(F.col("a") >= least_count)
