@@ -7,6 +7,10 @@ from a, country again from b, birth year from a's date of birth, age from
 season and birth year, and continent from a country-to-continent map learned
 from the data. Rows still lacking a birth year are dropped. Present values
 never change.
+
+Most of the k*k rows are equal, so they are worked out once and carry how
+many there are (``copies``). Scores and audits multiply by it; only the cleaned
+tables themselves spell the copies out.
 """
 
 from __future__ import annotations
@@ -21,24 +25,34 @@ from scoutlake.session import materialize
 
 IMPUTED = ("nation", "country", "born", "age", "continent")
 
+# Columns that repaired rows carry besides those of their table: how many equal
+# rows one stands for, and which cells were filled.
+COPIES, FILLED = "__copies", "__filled"
 
-def register_pairs(players: DataFrame) -> DataFrame:
-    """Ordered pairs of register players sharing a full name, with the
-    attributes the fill uses from each side."""
-    reg = players.select(
-        full_name("first_name", "last_name").alias("__name"),
-        "country_of_citizenship", "country_of_birth",
-        F.year(valid_date("date_of_birth")).cast("double").alias("__birth_year"))
-    a = reg.select("__name", F.col("country_of_citizenship").alias("__a_cit"),
-                   F.col("country_of_birth").alias("__a_cob"),
-                   F.col("__birth_year").alias("__a_born"))
-    b = reg.select("__name", F.col("country_of_birth").alias("__b_cob"))
-    return a.join(b, "__name")
+# Countries up to which the learned map is sent to every task.
+BROADCAST_COUNTRIES = 10_000
 
 
-def _matched(table: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Stat rows joined to the name pairs (unmatched rows kept once)."""
-    return table.join(pairs, table["player"] == pairs["__name"], "left").drop("__name")
+def register_pairs(players: DataFrame, names: DataFrame) -> DataFrame:
+    """Ordered pairs (a, b) of register players who share one of ``names``
+    (column ``player``), with what the fill uses of them.
+
+    Equal pairs are one row with their number. b only matters for its country
+    of birth, and only where a has none, so a name held by very many players
+    has few rows.
+    """
+    register = players.select(
+        full_name("first_name", "last_name").alias("__name"),
+        F.col("country_of_citizenship").alias("__a_cit"), F.col("country_of_birth").alias("__a_cob"),
+        F.year(valid_date("date_of_birth")).cast("double").alias("__a_born"),
+    ).join(names.select(F.col("player").alias("__name")), "__name", "left_semi")
+    a = register.groupBy("__name", "__a_cit", "__a_cob", "__a_born").agg(F.count("*").alias("__a_count"))
+    born_in = a.groupBy("__name", F.col("__a_cob").alias("__b_cob")).agg(F.sum("__a_count").alias("__b_count"))
+    holders = born_in.groupBy("__name").agg(F.sum("__b_count").alias("__b_count")).withColumn(
+        "__b_cob", F.lit(None).cast("string"))
+    both = a.where("__a_cob IS NOT NULL").join(holders, "__name").unionByName(
+        a.where("__a_cob IS NULL").join(born_in, "__name"))
+    return both.withColumn(COPIES, F.col("__a_count") * F.col("__b_count")).drop("__a_count", "__b_count")
 
 
 def learn_continents(rows: DataFrame, country: str = "country",
@@ -59,52 +73,77 @@ def continent_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_continents(rows)
 
 
-def clean_tables(tables: dict[str, DataFrame], players: DataFrame
-                 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Cleaned tables (every source column kept) and the per-table audit of
-    cells filled and rows dropped.
+def continent_lookup(tables: dict[str, DataFrame], pairs: DataFrame) -> DataFrame:
+    """The learned map, from the countries in the stat rows and, where a row
+    has none, from those of its namesakes' births. Only the few names of such
+    rows are looked up."""
+    seen = union_all(df.select("player", "country", "continent").where("continent IS NOT NULL").distinct()
+                     for df in tables.values())
+    births = seen.where("country IS NULL").select("player", "continent").distinct().join(
+        pairs.select(F.col("__name").alias("player"), F.col("__a_cob").alias("country")).distinct(), "player")
+    learned = materialize(learn_continents(
+        seen.select("country", "continent").union(births.select("country", "continent"))).select(
+        F.col("country").alias("__map_country"), F.col("continent").alias("__map_continent")))
+    return F.broadcast(learned) if learned.count() <= BROADCAST_COUNTRIES else learned
 
-    The name-pair table and the learned country-to-continent map are each
-    read by all eight tables, so both are checkpointed once. The pairs are
-    hash-partitioned by name before the checkpoint, which keeps that layout,
-    so the eight joins shuffle only the stat side; the map holds one row per
-    country.
+
+def repair_tables(tables: dict[str, DataFrame], players: DataFrame) -> dict[str, DataFrame]:
+    """Every stat row with its gaps filled, also where the birth year stays
+    unknown; equal rows of namesakes are one row with ``COPIES``, and ``FILLED``
+    lists the columns filled.
+
+    The pairs are stored once, hash-partitioned by name, so the joins shuffle
+    only the stat side.
     """
-    pairs = materialize(register_pairs(players).repartition("__name"))
-    matched = {}
+    names = union_all(df.select("player") for df in tables.values()).distinct()
+    pairs = materialize(register_pairs(players, names).repartition("__name"))
+    learned = continent_lookup(tables, pairs)
+    repaired = {}
     for name, df in tables.items():
-        m = _matched(df, pairs)
-        m = m.withColumn("__country_a", F.coalesce("country", "__a_cob"))
-        matched[name] = m
-    learned = materialize(learn_continents(
-        union_all(m.select(F.col("__country_a").alias("country"), "continent")
-                  for m in matched.values())).select(
-        F.col("country").alias("__map_country"), F.col("continent").alias("__map_continent")))
+        rows = (df.join(pairs, df["player"] == pairs["__name"], "left")
+                .withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+                .withColumn("__nation", F.coalesce("nation", "__a_cit", "__a_cob"))
+                .withColumn("__country", F.coalesce("country", "__a_cob", "__b_cob"))
+                .withColumn("__born", F.coalesce("born", "__a_born"))
+                .withColumn("__age", F.coalesce("age", F.col("season").cast("double") - F.col("__born"))))
+        rows = rows.join(learned, rows["__country"] == learned["__map_country"], "left").withColumn(
+            "__continent", F.coalesce("continent", "__map_continent"))
+        filled = [F.when(F.col(c).isNull() & F.col(f"__{c}").isNotNull(), F.lit(c)) for c in IMPUTED]
+        repaired[name] = rows.select(
+            *[F.col(f"__{c}").cast(df.schema[c].dataType).alias(c) if c in IMPUTED else F.col(c) for c in df.columns],
+            COPIES, F.array_compact(F.array(*filled)).alias(FILLED))
+    return repaired
+
+
+def usable_rows(repaired: DataFrame) -> DataFrame:
+    """Repaired rows with a birth year, still with their ``COPIES``."""
+    return repaired.where(F.col("born").isNotNull()).drop(FILLED)
+
+
+def spelled_out(rows: DataFrame) -> DataFrame:
+    """One row for each of the ``COPIES``."""
+    return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1).cast("long"), COPIES))).drop(COPIES)
+
 
-    cleaned, audits = {}, []
-    for name, m in matched.items():
-        cols = tables[name].columns
-        filled = (m.withColumn("__nation", F.coalesce("nation", "__a_cit", "__a_cob"))
-                  .withColumn("__country", F.coalesce("country", "__a_cob", "__b_cob"))
-                  .withColumn("__born", F.coalesce("born", "__a_born")))
-        filled = filled.withColumn("__age", F.coalesce(
-            "age", F.col("season").cast("double") - F.col("__born")))
-        filled = filled.join(learned, filled["__country"] == learned["__map_country"], "left")
-        filled = filled.withColumn("__continent", F.coalesce(
-            "continent", F.when(F.col("__country").isNotNull(), F.col("__map_continent"))))
-        audits.append(filled.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_before"),
-            *[F.count_if(F.col(c).isNull() & F.col(f"__{c}").isNotNull()).alias(f"{c}_filled")
-              for c in IMPUTED],
-            F.count_if(F.col("__born").isNull()).alias("rows_dropped")))
-        out = filled.where(F.col("__born").isNotNull()).select(
-            *[F.col(f"__{c}").cast(tables[name].schema[c].dataType).alias(c) if c in IMPUTED
-              else F.col(c) for c in cols])
-        cleaned[name] = out
-    audit = union_all(audits).withColumn(
-        "rows_after", F.col("rows_before") - F.col("rows_dropped"))
-    return cleaned, audit
+def audit_of(repaired: dict[str, DataFrame]) -> DataFrame:
+    """Per table: cells filled by each imputation, and rows before, dropped and
+    after, all counted with copies."""
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col(COPIES))), F.lit(0))
+
+    audit = union_all(df.agg(
+        F.lit(name).alias("table_name"), total(F.lit(True)).alias("rows_before"),
+        *[total(F.array_contains(FILLED, c)).alias(f"{c}_filled") for c in IMPUTED],
+        total(F.col("born").isNull()).alias("rows_dropped")) for name, df in repaired.items())
+    return audit.withColumn("rows_after", F.col("rows_before") - F.col("rows_dropped"))
+
+
+def clean_tables(tables: dict[str, DataFrame], players: DataFrame
+                 ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Cleaned tables (every source column kept) and the per-table audit of
+    cells filled and rows dropped."""
+    repaired = repair_tables(tables, players)
+    return {name: spelled_out(usable_rows(df)) for name, df in repaired.items()}, audit_of(repaired)
 
 
 def clean_stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +159,16 @@ def write_clean_stat_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Write the eight cleaned tables (all source columns) and return the
     audit of filled cells and dropped rows."""
     s = Sources(spark, data_dir)
-    cleaned, audit = clean_tables(s.stats(), s.players)
-    for name, df in cleaned.items():
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/cleaned_{name}")
-    return audit
+    repaired = {name: materialize(df) for name, df in repair_tables(s.stats(), s.players).items()}
+    for name, df in repaired.items():
+        spelled_out(usable_rows(df)).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/cleaned_{name}")
+    return audit_of(repaired)
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stat table: cells filled by each imputation and rows dropped."""
     s = Sources(spark, data_dir)
-    _, audit = clean_tables(s.stats(), s.players)
-    return audit
+    return audit_of(repair_tables(s.stats(), s.players))
 
 
 def name_lookup(players: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_missing_value_report(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the report as one headed CSV; an empty report keeps its header."""
-    csv_sink(missing_value_report(spark, data_dir).orderBy("file", "column_name"), out_path)
+    csv_sink(missing_value_report(spark, data_dir).orderBy("file", "column_name"), out_path, single_file=True)
 
 
 def column_names(spark: SparkSession, data_dir: str,

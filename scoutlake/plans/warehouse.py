@@ -8,8 +8,12 @@ so lineage stays short and a lost executor only repeats the current stage:
 3. score valued player-seasons and keep the n most complete;
 4. cut every table to the cohort (one row per key; keys a table lacks are
    reported in ``stage/cohort_key_report``, never invented), attach player
-   ids, build the player dimension, and publish each table by atomic
-   replacement.
+   ids and build the player dimension;
+5. publish all tables at once.
+
+Every build writes a table set of its own under ``versions``. Readers ask
+:func:`published_table` and get tables of one set, also while a refresh runs or
+after one has failed.
 """
 
 from __future__ import annotations
@@ -17,14 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.plans.cleaning import clean_tables
+from scoutlake.plans.cleaning import audit_of, repair_tables, usable_rows
 from scoutlake.plans.cohort import (COHORT_SIZE, best_keys, cohort_inputs, cut_to_cohort, key_scores,
                                     player_dimension, star_tables, valued_pairs)
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.conform import conformed_rows
 from scoutlake.plans.profiling import key_check
 from scoutlake.session import scratch_path
-from scoutlake.sources.tables import replace_table
+from scoutlake.sources.schemas import STAT_TABLES
+from scoutlake.sources.tables import new_version, path_exists, publish_version, published_version
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -42,31 +47,84 @@ def cohort_key_report(keys: DataFrame, selected: dict[str, DataFrame]) -> DataFr
     return key_check(tables, reference="cohort")
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
-                    n: int = COHORT_SIZE) -> DataFrame:
-    """Run every stage; returns ``table_name, rows`` of the published tables."""
-    out = out_dir.rstrip("/")
+def build_version(spark: SparkSession, data_dir: str, out: str, n: int = COHORT_SIZE) -> dict[str, DataFrame]:
+    """Run every stage into the folder ``out``; returns the finished tables."""
     s = Sources(spark, data_dir)
     conformed = _stage(spark, conformed_rows(spark, s), f"{out}/stage/conformed_valuations")
-    stats = s.stats()
-    cleaned_plans, audit = clean_tables(stats, s.players)
-    cleaned = {name: _stage(spark, df, f"{out}/stage/cleaned_{name}")
-               for name, df in cleaned_plans.items()}
-    _stage(spark, audit, f"{out}/stage/imputation_audit")
+    repaired = {name: _stage(spark, df, f"{out}/stage/repaired_{name}")
+                for name, df in repair_tables(s.stats(), s.players).items()}
+    _stage(spark, audit_of(repaired), f"{out}/stage/imputation_audit")
+    cleaned = {name: usable_rows(df) for name, df in repaired.items()}
     big = conformed.select("player_name", "year")
     keys = _stage(spark, best_keys(key_scores(cleaned, valued_pairs(big)), n),
                   f"{out}/stage/cohort_keys")
     selected = cut_to_cohort(cleaned, conformed, keys)
     # Keys absent from a table stay absent; report them per table.
     _stage(spark, cohort_key_report(keys, selected), f"{out}/stage/cohort_key_report")
-    published = star_tables(selected, s.players)
-    published["players"] = player_dimension(s.players, keys)
-    for name, df in published.items():
-        replace_table(spark, df, f"{out}/selected_{name}")
-    return union_all(
-        spark.read.parquet(f"{out}/selected_{name}").groupBy().agg(
-            F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name in published)
+    finished = star_tables(selected, s.players)
+    finished["players"] = player_dimension(s.players, keys)
+    return {name: _stage(spark, df, f"{out}/selected_{name}") for name, df in finished.items()}
+
+
+def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table of the warehouse that ``out_dir`` publishes now, for example
+    ``selected_players`` or ``stage/cohort_keys``."""
+    version = published_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"no warehouse is published in {out_dir}")
+    return spark.read.parquet(f"{version}/{name}")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
+                    n: int = COHORT_SIZE) -> DataFrame:
+    """Build and publish; returns ``table_name, rows`` of the published tables."""
+    version = new_version(out_dir)
+    tables = build_version(spark, data_dir, version, n)
+    publish_version(spark, out_dir, version)
+    return union_all(df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+                     for name, df in tables.items())
+
+
+def key_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Every key of two table sets with whether it was there ``before`` and is
+    there ``after``: (player, season), or player_id of the players."""
+    def keys(name: str, df: DataFrame, old: bool) -> DataFrame:
+        columns = ("player_id",) if name == "players" else ("player", "season")
+        types = {"player": "string", "season": "int", "player_id": "long"}
+        return df.select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(c) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+            F.lit(old).alias("before"), F.lit(not old).alias("after"))
+
+    rows = union_all([keys(n, df, True) for n, df in before.items()] + [keys(n, df, False) for n, df in after.items()])
+    return rows.groupBy("table_name", "player", "season", "player_id").agg(
+        F.max("before").alias("before"), F.max("after").alias("after"))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str, n: int = COHORT_SIZE) -> DataFrame:
+    """Rebuild a published warehouse from a new delivery of the sources and
+    switch all tables over at once.
+
+    Returns per table ``rows_before``, ``added``, ``removed`` and ``rows_after``.
+    The player-seasons that entered or left the cohort are published as
+    ``cohort_changes``. Without a warehouse in ``out_dir`` everything is new.
+    """
+    old = published_version(spark, out_dir)
+    version = new_version(out_dir)
+    after = build_version(spark, data_dir, version, n)
+    after["cohort"] = spark.read.parquet(f"{version}/stage/cohort_keys")
+    before = {name: spark.read.parquet(f"{old}/{'stage/cohort_keys' if name == 'cohort' else f'selected_{name}'}")
+              for name in after if old and (name not in STAT_TABLES or path_exists(spark, f"{old}/selected_{name}"))}
+    changes = _stage(spark, key_changes(before, after), f"{version}/stage/key_changes")
+    _stage(spark, changes.where("table_name = 'cohort' AND before <> after").select(
+        "player", "season", F.when(F.col("after"), "entered").otherwise("left").alias("change")),
+        f"{version}/cohort_changes")
+    publish_version(spark, out_dir, version)
+    counts = changes.where("table_name <> 'cohort'").groupBy("table_name").agg(
+        F.count_if("before").alias("rows_before"), F.count_if(F.expr("after AND NOT before")).alias("added"),
+        F.count_if(F.expr("before AND NOT after")).alias("removed"), F.count_if("after").alias("rows_after"))
+    names = spark.createDataFrame([(name,) for name in after if name != "cohort"], "table_name string")
+    return names.join(counts, "table_name", "left").na.fill(0)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +157,7 @@ def publish_complete_cohort(spark: SparkSession, data_dir: str, out_dir: str, n:
     s = Sources(spark, data_dir)
     if s.absent:
         raise ValueError(f"a complete cohort needs every stat table; absent: {', '.join(s.absent)}")
-    big, plans, _ = cohort_inputs(spark, s)
+    big, plans = cohort_inputs(spark, s)
     cleaned = {name: _stage(spark, df, f"{out}/stage/cleaned_{name}") for name, df in plans.items()}
     scores = key_scores(cleaned, valued_pairs(big)).where(F.col("tables_present") == len(cleaned))
     keys = _stage(spark, best_keys(scores, n), f"{out}/stage/cohort_keys")

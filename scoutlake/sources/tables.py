@@ -111,9 +111,10 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
+def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a headed CSV; an empty frame still gets its header. Outer white
-    space of text stays, and every cell is quoted, so line breaks do too."""
+    space of text stays, and every cell is quoted, so line breaks do too.
+    ``single_file`` sends all rows through one task: for small reports."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
@@ -176,3 +177,36 @@ def scan_family(spark: SparkSession, folder: str, prefix: str = "player_",
         else:
             out[name] = spark.read.parquet(source_path(folder, name))
     return out
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def published_version(spark: SparkSession, folder: str) -> str | None:
+    """Folder of the table set that ``folder`` publishes now, if any."""
+    fs, marks = _hadoop_path(spark, f"{folder.rstrip('/')}/published")
+    names = [m.getPath().getName() for m in fs.listStatus(marks)] if fs.exists(marks) else []
+    return f"{folder.rstrip('/')}/versions/{max(names).split('-')[1]}" if names else None
+
+
+def new_version(folder: str) -> str:
+    """A fresh folder for the next table set; nothing reads it before
+    :func:`publish_version`."""
+    return f"{folder.rstrip('/')}/versions/{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make ``version`` the table set that readers of ``folder`` get.
+
+    The switch is one empty file with the next number in its name, so readers
+    find either all tables of the old set or all of the new one. A job that dies
+    before it leaves the old set as it was. Older sets stay for readers that
+    began with them, until someone removes them.
+    """
+    current = published_version(spark, folder)
+    fs, marks = _hadoop_path(spark, f"{folder.rstrip('/')}/published")
+    number = 1 + max((int(m.getPath().getName().split("-")[0]) for m in fs.listStatus(marks)), default=0) if current else 1
+    _, mark = _hadoop_path(spark, f"{folder.rstrip('/')}/published/{number:012d}-{version.rsplit('/', 1)[1]}")
+    fs.create(mark, False).close()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from scoutlake.plans.cleaning import clean_tables
+from scoutlake.plans.cleaning import clean_tables, register_pairs
 from scoutlake.sources.schemas import schema
 
 
@@ -69,3 +69,13 @@ def test_continent_comes_from_the_learned_map(spark):
     cleaned, _ = clean_tables({"player_gca": stats}, players)
     bo = cleaned["player_gca"].where(F.col("player") == "Bo Ek").collect()[0]
     assert bo["country"] == "Peru" and bo["continent"] == "South America"
+
+
+def test_a_name_held_by_many_players_has_few_pairs(spark):
+    # Made-up register: 3,000 players called "Common Name", and others without a name.
+    rows = [{"player_id": i, "first_name": "Common", "last_name": "Name", "country_of_birth": ["Peru", "Chile", None][i % 3],
+             "date_of_birth": "1990-05-01 00:00:00"} for i in range(3000)]
+    players = _players(spark, rows + [{"player_id": i} for i in range(5000, 9000)])
+    names = spark.createDataFrame([("Common Name",), ("Someone Else",)], "player string")
+    pairs = register_pairs(players, names).collect()
+    assert len(pairs) == 5 and sum(r["__copies"] for r in pairs) == 3000 ** 2

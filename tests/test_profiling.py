@@ -1,5 +1,6 @@
 """Quality profiles against brute-force versions on small, made-up tables."""
 
+import csv
 import os
 
 import pytest
@@ -49,10 +50,10 @@ def test_missing_report_of_a_complete_table_keeps_its_header(spark, tmp_path):
     assert report.count() == 0
     out = str(tmp_path / "report")
     from scoutlake.sources.tables import csv_sink
-    csv_sink(report, out)
-    lines = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out)
-                    if f.endswith(".csv"))
-    assert lines.strip() == "file,column_name,rows,missing,pct_missing,example_non_null"
+    csv_sink(report, out, single_file=True)
+    lines = [row for f in os.listdir(out) if f.endswith(".csv")
+             for row in csv.reader(open(os.path.join(out, f)))]
+    assert lines == [["file", "column_name", "rows", "missing", "pct_missing", "example_non_null"]]
 
 
 def test_missing_report_example_is_a_present_value(spark, sf001):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.plans import cohort, warehouse
 from scoutlake.sources.schemas import STAT_TABLES
+from scoutlake.sources.tables import published_version
 
 
 @pytest.fixture(scope="module")
@@ -22,14 +23,14 @@ def test_every_table_is_published(built):
 
 def test_facts_have_player_id_first_and_one_row_per_key(spark, built):
     out, _ = built
-    keys = spark.read.parquet(f"{out}/stage/cohort_keys")
+    keys = warehouse.published_table(spark, out, "stage/cohort_keys")
     assert keys.count() <= 100
     for t in STAT_TABLES:
-        df = spark.read.parquet(f"{out}/selected_{t}")
+        df = warehouse.published_table(spark, out, f"selected_{t}")
         assert df.columns[0] == "player_id" and "rk" not in df.columns
         assert df.count() == df.select("player", "season").distinct().count()
         assert df.join(keys, ["player", "season"], "left_anti").count() == 0
-    vals = spark.read.parquet(f"{out}/selected_player_valuations")
+    vals = warehouse.published_table(spark, out, "selected_player_valuations")
     assert vals.columns[:3] == ["player_id", "player", "season"]
     assert "club_in_season" in vals.columns
     assert vals.count() == vals.select("player", "season").distinct().count()
@@ -37,17 +38,41 @@ def test_facts_have_player_id_first_and_one_row_per_key(spark, built):
 
 def test_dimension_keeps_namesakes_and_drops_private_columns(spark, built, sf0001):
     out, _ = built
-    dim = spark.read.parquet(f"{out}/selected_players")
+    dim = warehouse.published_table(spark, out, "selected_players")
     assert dim.columns == ["player_id", "last_season", "country_of_birth",
                            "country_of_citizenship", "foot", "height_in_cm"]
     assert dim.count() == dim.select("player_id").distinct().count()
 
 
-def test_rebuild_replaces_tables_in_place(spark, sf0001, built):
+def test_refresh_with_the_same_delivery_changes_nothing(spark, sf0001, built):
     out, listing = built
-    again = {r["table_name"]: r["rows"] for r in
-             warehouse.build_warehouse(spark, sf0001, out, n=100).collect()}
-    assert again == listing
+    for r in warehouse.refresh_warehouse(spark, sf0001, out, n=100).collect():
+        assert (r["rows_before"], r["added"], r["removed"]) == (listing[r["table_name"]], 0, 0)
+    assert warehouse.published_table(spark, out, "cohort_changes").count() == 0
+
+
+def test_interrupted_refresh_leaves_the_old_tables(spark, sf0001, built, monkeypatch):
+    out, listing = built
+    before = published_version(spark, out)
+
+    def fail(*_):
+        raise RuntimeError("made-up failure in the last stage")
+    monkeypatch.setattr(warehouse, "player_dimension", fail)
+    with pytest.raises(RuntimeError):
+        warehouse.refresh_warehouse(spark, sf0001, out, n=50)
+    assert published_version(spark, out) == before
+    assert warehouse.published_table(spark, out, "selected_players").count() == listing["players"]
+
+
+def test_key_changes_of_small_tables(spark):
+    # Made-up keys: B left, C came; player 3 is new.
+    def seasons(*rows):
+        return spark.createDataFrame([(*r, "x") for r in rows], "player string, season int, squad string")
+    before = {"player_gca": seasons(("A", 2020), ("B", 2020)), "players": spark.createDataFrame([(1,), (2,)], "player_id long")}
+    after = {"player_gca": seasons(("A", 2020), ("C", 2021)), "players": spark.createDataFrame([(1,), (2,), (3,)], "player_id long")}
+    rows = {tuple(r) for r in warehouse.key_changes(before, after).where("before <> after").collect()}
+    assert rows == {("player_gca", "B", 2020, None, True, False), ("player_gca", "C", 2021, None, False, True),
+                    ("players", None, None, 3, False, True)}
 
 
 def test_cohort_is_the_lowest_scores(spark, sf0001):
