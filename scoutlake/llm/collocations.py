@@ -44,6 +44,8 @@ SCALE = 1_000_000
 # The first threshold lies at this multiple of the phrases wanted, and goes down
 # by the same factor.
 REACH = 3
+# Parts of a language whose phrases are ranked apart before they meet.
+SHARES = 64
 
 # What ends a piece of text; phrases do not go across. Spaces part words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -212,8 +214,14 @@ def scored_triples(triples: DataFrame, pairs: DataFrame, words: DataFrame) -> Da
 
 
 def best_rows(rows: DataFrame, count: int) -> DataFrame:
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    """The first ``count`` rows of every language with their ``rank``. Each
+    share of a language is ranked by itself first, so no task gets it whole."""
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    for keys in (["lang", share], ["lang"]):
+        rows = (rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+                .where(F.col("rank") <= count))
+    return rows
 
 
 def collocations(df: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT, text_col: str = "text",
