@@ -10,12 +10,18 @@ Both sides are reduced to distinct names and dealt into blocks of bounded
 size. Every block of names meets every block of choices in a task of its own,
 so each name gets its best choice of all, however weak, and neither side has
 to fit on one machine. Only the best choice per name and block leaves a task.
+
+Inside a task most pairs are never scored. Lengths, letter counts and shared
+words give the highest score that a pair can reach, for whole blocks at once. A
+name's choices are scored from the highest bound down until none left can win.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,12 +129,65 @@ def weighted_ratio(a: str, b: str) -> float:
     return max(best, partial_token_ratio(a, b) * 0.95 * scale)
 
 
+def _counts(texts, parts) -> np.ndarray:
+    """How often each of ``parts`` occurs in each text."""
+    place = {part: i for i, part in enumerate(parts)}
+    table = np.zeros((len(texts), len(place)), np.int32)
+    for row, text in enumerate(texts):
+        for part, count in Counter(text).items():
+            if part in place:
+                table[row, place[part]] = count
+    return table
+
+
+def highest_scores(names: list[str], choices: list[str]) -> np.ndarray:
+    """An upper bound of :func:`weighted_ratio` for every pair.
+
+    A common subsequence has no more letters than two texts share. Comparing
+    words may also use them sorted and without repeats, so the bound takes the
+    best of these forms; words in common can lift a word score to 100.
+    """
+    whole, part = [], []
+    for form in (str, lambda t: " ".join(_tokens(t)), lambda t: " ".join(set(_tokens(t)))):
+        a, b = [form(n) for n in names], [form(c) for c in choices]
+        letters = sorted(set("".join(a)) & set("".join(b)))
+        common = np.zeros((len(a), len(b)))
+        for left, right in zip(_counts(a, letters).T, _counts(b, letters).T):
+            common += np.minimum.outer(left, right)
+        la, lb = np.array([len(t) for t in a]), np.array([len(t) for t in b])
+        whole.append(200 * common / np.maximum(np.add.outer(la, lb), 1))
+        part.append(200 * common / np.maximum(np.minimum.outer(la, lb) + common, 1))
+    words = [[set(_tokens(t)) for t in side] for side in (names, choices)]
+    both = sorted(set().union(*words[0]) & set().union(*words[1]))
+    shared = _counts(words[0], both) @ _counts(words[1], both).T > 0
+    la, lb = (np.array([max(len(t), 1) for t in side]) for side in (names, choices))
+    apart = np.maximum.outer(la, lb) / np.minimum.outer(la, lb)
+    scale = np.where(apart <= 8.0, 0.9, 0.6)
+    alike = np.maximum(whole[0], 0.95 * np.where(shared, 100, np.maximum(whole[1], whole[2])))
+    unlike = np.maximum(whole[0], scale * np.maximum(
+        part[0], 0.95 * np.where(shared, 100, np.maximum(part[1], part[2]))))
+    return np.where(apart < 1.5, alike, unlike)
+
+
+def closest(names: list[str], choices: list[str]) -> tuple[list[tuple[str, float, str]], int]:
+    """The best of ``choices`` for every name, with its score negated, and how
+    many pairs were scored for it."""
+    found, scored = [], 0
+    if choices:
+        for name, bounds in zip(names, highest_scores(names, choices)):
+            best = (math.inf, "")
+            for i in np.argsort(-bounds, kind="stable"):
+                # Scores are rounded, and equal ones compete by choice.
+                if bounds[i] + 2e-6 < -best[0]:
+                    break
+                best = min(best, (-round(weighted_ratio(name, choices[i]), 6), choices[i]))
+                scored += 1
+            found.append((name, *best))
+    return found, scored
+
+
 def _closest(names: pd.DataFrame, choices: pd.DataFrame) -> pd.DataFrame:
-    """The best of ``choices`` for every name, with its score negated."""
-    found = []
-    if len(choices):
-        for name in names["name"]:
-            found.append((name, *min((-round(weighted_ratio(name, c), 6), c) for c in choices["choice"])))
+    found, _ = closest(names["name"].tolist(), choices["choice"].tolist())
     return pd.DataFrame(found, columns=["name", "neg", "choice"])
 
 

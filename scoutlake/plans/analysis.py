@@ -271,7 +271,7 @@ def regression_band(spark: SparkSession, data_dir: str, points: int = 100) -> Da
     """Fitted line and 95% confidence band of value gap on age gap, over
     evenly spaced points of the observed age-gap range, per role."""
     fit, pairs = _age_value_fit(Sources(spark, data_dir))
-    line = fit.groupBy("role").agg(
+    line = fit.where(F.col("n") >= 2).groupBy("role").agg(
         F.max(F.when(F.col("kind") == "const", F.col("estimate"))).alias("a"),
         F.max(F.when(F.col("kind") == "slope", F.col("estimate"))).alias("b"),
         F.max("ssr").alias("ssr"), F.max("t_crit").alias("t_crit"))
@@ -301,7 +301,8 @@ def zscore_rows(rows: DataFrame) -> DataFrame:
     stats = m.groupBy("role").agg(
         *[F.avg(f"__m{i}").alias(f"__mean{i}") for i in range(5)],
         *[F.stddev_pop(f"__m{i}").alias(f"__sd{i}") for i in range(5)])
-    z = m.join(stats, "role")
+    # One row per role.
+    z = m.join(F.broadcast(stats), "role")
     zs = [F.when(F.col(f"__m{i}").isNotNull() & (F.col(f"__sd{i}") != 0),
                  (F.col(f"__m{i}") - F.col(f"__mean{i}")) / F.col(f"__sd{i}")).alias(f"z{i + 1}")
           for i in range(5)]
@@ -326,6 +327,10 @@ def quintile_edges(z: DataFrame) -> DataFrame:
     for coinciding edges."""
     edges = exact_quantiles(z, "perf_score", ["role"], [0.0, 0.2, 0.4, 0.6, 0.8, 1.0],
                             list(QUINTILE_EDGES))
+    return flag_coinciding(edges)
+
+
+def flag_coinciding(edges: DataFrame) -> DataFrame:
     dup = reduce(lambda a, b: a | b, [F.col(f"e{i}") == F.col(f"e{i + 1}") for i in range(5)])
     return edges.withColumn("edges_coincide", dup)
 
@@ -335,7 +340,7 @@ def assign_quintiles(z: DataFrame, edges: DataFrame) -> DataFrame:
     good = edges.where(~F.col("edges_coincide")).select("role", "e1", "e2", "e3", "e4")
     q = reduce(lambda a, b: a + b, [(F.col("perf_score") > F.col(f"e{i}")).cast("int")
                                     for i in range(1, 5)])
-    return z.join(good, "role").withColumn("perf_q", q).drop("e1", "e2", "e3", "e4")
+    return z.join(F.broadcast(good), "role").withColumn("perf_q", q).drop("e1", "e2", "e3", "e4")
 
 
 def quintile_rows(s: Sources) -> DataFrame:
@@ -360,14 +365,12 @@ def quintile_edge_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_performance_quintiles(spark: SparkSession, data_dir: str,
                                  accuracy: int = 1000) -> DataFrame:
     """Quintiles from sketch-based edges (rank error at most n / accuracy),
-    for roles too large for exact edges; ties share a bin."""
+    for roles too large for exact edges; ties share a bin. As with exact
+    edges, a role whose edges coincide has no rows."""
     z = zscore_rows(_rows(Sources(spark, data_dir)))
-    edges = approx_quantiles(z, "perf_score", ["role"], [0.2, 0.4, 0.6, 0.8],
-                             ["e1", "e2", "e3", "e4"], accuracy).drop("n")
-    q = reduce(lambda a, b: a + b, [(F.col("perf_score") > F.col(f"e{i}")).cast("int")
-                                    for i in range(1, 5)])
-    return z.join(edges, "role").select("player_name", "season_text", "role", "perf_score",
-                                        q.alias("perf_q"))
+    edges = flag_coinciding(approx_quantiles(z, "perf_score", ["role"], [0.0, 0.2, 0.4, 0.6, 0.8, 1.0],
+                                             list(QUINTILE_EDGES), accuracy))
+    return assign_quintiles(z, edges).select("player_name", "season_text", "role", "perf_score", "perf_q")
 
 
 def top_league_groups(q: DataFrame, k: int = 5) -> DataFrame:
@@ -538,7 +541,7 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     _, pred = _multivar(Sources(spark, data_dir))
     span = pred.groupBy("role").agg(F.min("predicted").alias("line_min"),
                                     F.max("predicted").alias("line_max"))
-    return pred.join(span, "role").select(
+    return pred.join(F.broadcast(span), "role").select(
         "role", "player_name", "season_text", "predicted",
         F.col("market_value_m").alias("actual"), "residual", "line_min", "line_max")
 

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # shuffle sizes at runtime, skew-join splitting protects hot keys, UTC keeps
@@ -76,6 +77,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rows up to which a stored lookup table is sent to every task.
+LOOKUP_ROWS = 10_000
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """Store a table that rows are looked up in, and have it broadcast if it is
+    small, so that the other side isn't shuffled by a key with few values."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= LOOKUP_ROWS else stored
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from scoutlake.sources.schemas import STAT_TABLES, schema
 
+LOG = logging.getLogger(__name__)
+
 # Text cells read as missing from CSV, matching the common pandas defaults.
 # "NA" is on the list but can be a real code (North America); callers that
 # hold such values pass their own list.
@@ -46,7 +49,8 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stat_tables(spark: SparkSession, data_dir: str,
                      names: Iterable[str] = STAT_TABLES
                      ) -> tuple[dict[str, DataFrame], list[str]]:
-    """Read a family of stat tables; absent ones are skipped and returned."""
+    """Read a family of stat tables; absent ones are skipped, returned and
+    named in a warning, since results then rest on part of the family."""
     tables: dict[str, DataFrame] = {}
     absent: list[str] = []
     for name in names:
@@ -54,6 +58,8 @@ def read_stat_tables(spark: SparkSession, data_dir: str,
             tables[name] = read_source(spark, data_dir, name)
         else:
             absent.append(name)
+    if absent:
+        LOG.warning("no such stat tables in %s, going on without them: %s", data_dir, ", ".join(absent))
     return tables, absent
 
 

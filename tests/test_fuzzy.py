@@ -2,7 +2,7 @@
 
 import pytest
 
-from scoutlake.operators.fuzzy import best_matches, lcs_length, weighted_ratio
+from scoutlake.operators.fuzzy import best_matches, closest, highest_scores, lcs_length, weighted_ratio
 from scoutlake.plans.clubs import cleaned_club_names, squad_choices
 from scoutlake.plans.common import Sources
 
@@ -70,3 +70,21 @@ def test_short_names_get_their_best_choice_of_all(spark):
         score, choice = min((-round(weighted_ratio(r["name"], c), 6), c) for c in choices)
         assert (r["best_choice"], r["score"]) == (choice, -score)
         assert r["matched"] == (choice if -score > 85 else r["name"])
+
+
+def test_bounds_hold_and_spare_most_pairs(sf001):
+    # Made-up short names, where bounds are tightest, then real club names.
+    import random
+    random.seed(12)
+    word = lambda: "".join(random.choice("abcB") for _ in range(random.randint(1, 6)))
+    names = [random.choice([" ", "  "]).join(word() for _ in range(random.randint(1, 4))) for _ in range(120)] + ["", " ", "aa aa b"]
+    bounds = highest_scores(names, names[::-1])
+    for a, row in zip(names, bounds):
+        for b, bound in zip(names[::-1], row):
+            assert weighted_ratio(a, b) <= bound + 1e-9, (a, b)
+
+    import duckdb
+    names = [r[0] for r in duckdb.sql(f"SELECT DISTINCT name FROM '{sf001}/clubs.parquet' ORDER BY 1").fetchall()]
+    choices = [r[0] for r in duckdb.sql(f"SELECT DISTINCT squad FROM '{sf001}/player_gca.parquet' ORDER BY 1").fetchall()]
+    found, scored = closest(names, choices)
+    assert len(found) == len(names) and scored < len(names) * len(choices) / 2

@@ -92,3 +92,20 @@ def test_role_views_are_published(spark, sf0001):
     assert "conv_rate" not in spark.table("vw_forward_position_model").columns
     assert spark.table("vw_age_value_comparison_forward").columns == [
         "young_mv", "older_mv", "young_age", "older_age"]
+
+
+def test_rows_are_not_shuffled_by_role_to_look_up_its_figures(spark, sf0001):
+    from scoutlake.operators.quantiles import box_stats
+    from scoutlake.plans.common import Sources
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Stored rows, so that the plans show only what is done with them.
+        rows = analysis.materialize(analysis._rows(Sources(spark, sf0001)))
+        scores = analysis.zscore_rows(rows)
+        edges = spark.createDataFrame([("Forward", 1.0, 2.0, 3.0, 4.0, False)],
+                                      "role string, e1 double, e2 double, e3 double, e4 double, edges_coincide boolean")
+        for df in (scores, analysis.assign_quintiles(scores, edges), box_stats(scores, "perf_score", ["role"])):
+            assert "SortMergeJoin" not in _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

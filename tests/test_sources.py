@@ -62,3 +62,10 @@ def test_text_sink_sorts_by_code_point(spark, tmp_path):
     lines = "".join(open(os.path.join(out, f), encoding="utf-8").read()
                     for f in sorted(os.listdir(out)) if f.startswith("part-")).splitlines()
     assert lines == ["Z", "a", "b", "É"]
+
+
+def test_absent_stat_tables_are_named(spark, tmp_path, caplog):
+    from scoutlake.sources.tables import read_stat_tables
+    found, absent = read_stat_tables(spark, str(tmp_path), ["player_gca", "player_misc"])
+    assert not found and absent == ["player_gca", "player_misc"]
+    assert "player_gca, player_misc" in caplog.text
