@@ -17,6 +17,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` begins so."""
+    while any(c.lower().startswith(name.lower()) for c in df.columns):
+        name += "_"
+    return name
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and continue
     from the copy: several branches then read it instead of recomputing the

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoutlake.llm.common import documents, stage
+from scoutlake.llm.common import documents, free_name, stage
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -230,10 +230,11 @@ def mixed_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The mix itself: every row of ``df`` as often as the mix takes it, each
     shard in one partition and in random order."""
     taken = mix(df, id_col, text_col, source_col, seed=seed, **options)
-    places = taken.groupBy(F.col(id_col).alias("mix_id")).agg(F.first("shards").alias("mix_shards"))
-    rows = df.join(places, F.col(id_col) == F.col("mix_id")).withColumn("mix_shard", F.explode("mix_shards"))
-    return (rows.repartition("mix_shard").sortWithinPartitions(
-        "mix_shard", F.xxhash64(F.lit(seed), "mix_shard", id_col)).select(*df.columns))
+    key, shard = free_name(df, "mix_id"), free_name(df, "mix_shard")
+    places = taken.groupBy(F.col(id_col).alias(key)).agg(F.first("shards").alias(shard))
+    rows = df.join(places, F.col(id_col).eqNullSafe(F.col(key))).withColumn(shard, F.explode(shard))
+    return (rows.repartition(shard).sortWithinPartitions(
+        shard, F.xxhash64(F.lit(seed), shard, id_col)).select(*df.columns))
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ and how often each layout and each content recurs there. Places whose layout
 and content hardly vary from page to page have low importance, and the branch
 below them is removed from each page of the host. What marks itself as a menu,
 header, footer, sidebar, notice, advert, form or comment section is removed on
-every page, but ids and classes never remove the article itself.
+every page, but ids and classes never remove the article itself. Inside it only
+few names count, and none on headings and paragraphs: its parts may be called
+"discussion" or "header" for other reasons. A form around the article, or around
+most of the page, is part of how the site works and stays.
 
 Null and empty pages have an empty text. Repeated pages are counted like any
 other and each keeps its own row. Pages without a host form one site.
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoutlake.llm.common import stage, table
+from scoutlake.llm.common import free_name, stage, table
 from scoutlake.session import ship_package
 
 # Layouts weigh more the more of them a place has; see ``site_noise``.
@@ -35,7 +38,7 @@ LEAST_PAGES = 5
 # Elements whose content is never shown as text.
 SILENT = "script|style|noscript|template|textarea|select|button|svg|iframe|object|head"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{SILENT})(?=[\s/])[^>]*/>|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|</?[a-z][^>]*>|<[!?][^>]*>""", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(id|class|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
@@ -55,6 +58,9 @@ comment comments consent cookie cookies copyright disclaimer discussion footer f
 menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion related
 replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription
 toolbar widget""".split())
+# Those that may also name a part of the article.
+ARTICLE_WORDS = frozenset("alert banner copyright disclaimer discussion header login menu notice related search".split())
+ARTICLE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 header p".split())
 NEGATIONS = frozenset("no has with without hide".split())
 # Classes that say what an article is about.
 TAXONOMY = re.compile(r"(?:category|tag)-", re.I)
@@ -67,8 +73,8 @@ class Element:
     def __init__(self, tag: str, place: str = "", attributes: dict[str, str] | None = None, parent: Element | None = None):
         self.tag, self.place, self.parent, self.length = tag, place, parent, 0
         self.main = tag in ("article", "main") or (parent is not None and parent.main)
-        self.noise = parent is not None and (parent.noise or is_noise(tag, attributes, parent.main))
-        self.named_noise = parent is not None and has_noise_name(tag, attributes)
+        self.noise = parent is not None and is_noise(tag, attributes, parent.main)
+        self.named_noise = parent is not None and has_noise_name(tag, attributes, parent.main)
 
     def line(self):
         """The element and all that it lies in."""
@@ -86,15 +92,16 @@ def is_noise(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
     return attributes.get("role", "").lower() in NOISE_ROLES
 
 
-def has_noise_name(tag: str, attributes: dict[str, str]) -> bool:
+def has_noise_name(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
     """Whether an element's id or classes name page furniture."""
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main") or (in_main and tag in ARTICLE_TAGS):
         return False
+    words = NOISE_WORDS - ARTICLE_WORDS if in_main else NOISE_WORDS
     for name in (attributes.get("class", "") + " " + attributes.get("id", "")).split():
         parts = [p.lower() for p in WORD_PARTS.findall(name)]
         if TAXONOMY.match(name) or NEGATIONS.intersection(parts[:1] + parts[-2:-1]):
             continue
-        if parts and (parts[0] in NOISE_WORDS or parts[-1] in NOISE_WORDS):
+        if parts and (parts[0] in words or parts[-1] in words):
             return True
     return False
 
@@ -102,7 +109,7 @@ def has_noise_name(tag: str, attributes: dict[str, str]) -> bool:
 def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
     """Text blocks in page order: place in the DOM, text, noise, in the
     article or main element. Broken markup is read as browsers mostly do."""
-    found, text, articles, at = [], [], [], 0
+    found, text, articles, forms, at = [], [], [], [], 0
     stack = [Element("")]
     html = html or ""
 
@@ -140,22 +147,30 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
         own = {k.lower(): (v or "").strip("\"'") for k, v in ATTRIBUTE.findall(m[4])} if m[4] else {}
         style = ".".join([tag, *sorted(own.get("class", "").split())])
         stack.append(Element(tag, f"{stack[-1].place}/{style}", own, stack[-1]))
-        if tag in ("article", "main") and not stack[-1].noise:
+        if tag in ("article", "main"):
             articles.append(stack[-1])
+        elif tag == "form":
+            forms.append(stack[-1])
     text.append(html[at:])
     flush()
+    if articles or forms:
+        for element, line in found:
+            for e in element.line():
+                e.length += len(line)
+        around = {id(e) for a in articles for e in a.line()}
+        for form in forms:
+            if id(form) in around or 2 * form.length > stack[0].length:
+                form.noise = form.named_noise = False
+    articles = [a for a in articles if not any(e.noise for e in a.line())]
     if articles:
-        clear_article(found, articles)
-    return [(e.place, line, e.noise or any(x.named_noise for x in e.line()), e.main) for e, line in found]
+        clear_article(articles)
+    return [(e.place, line, any(x.noise or x.named_noise for x in e.line()), e.main) for e, line in found]
 
 
-def clear_article(found: list[tuple[Element, str]], articles: list[Element]) -> None:
+def clear_article(articles: list[Element]) -> None:
     """Ignore the ids and classes of the page's article and of all that it lies
     in. Comments and teasers are often article elements too: the article is the
     longest one, if possible without such a name of its own."""
-    for element, line in found:
-        for e in element.line():
-            e.length += len(line)
     inner = [e for e in articles if e.tag == "article"] or articles
     for e in max(inner, key=lambda e: (not e.named_noise, e.length)).line():
         e.named_noise = False
@@ -246,9 +261,9 @@ def extract_text(df: DataFrame, url_col: str = "url", html_col: str = "html", te
     def main_text(html: pd.Series, pruned: pd.Series) -> pd.Series:
         return pd.Series([article_text(h, () if p is None else p) for h, p in zip(html, pruned)], dtype=object)
 
-    noise = noise.select(F.col("host").alias("_site"), F.col("pruned").alias("_pruned"))
-    joined = df.join(noise, host == F.col("_site"), "left")
-    return joined.withColumn(text_col, main_text(F.col(html_col), F.col("_pruned"))).drop("_site", "_pruned")
+    site, pruned = free_name(df, "site"), free_name(df, "pruned")
+    joined = df.join(noise.select(F.col("host").alias(site), F.col("pruned").alias(pruned)), host == F.col(site), "left")
+    return joined.withColumn(text_col, main_text(F.col(html_col), F.col(pruned))).drop(site, pruned)
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.llm.common import documents, stage
+from scoutlake.llm.common import documents, free_name, stage
 
 SHARD_BYTES = 16 * 1024 * 1024
 KEY_BITS = 40
@@ -64,13 +64,14 @@ def extendible_shards(df: DataFrame, limit: int = SHARD_BYTES, id_col: str = "do
         left, depth, total = rest, ahead, limit
 
 
-def write_shards(df: DataFrame, path: str, limit: int = SHARD_BYTES, id_col: str = "doc_id",
-                 text_col: str = "text") -> None:
-    """Write ``df`` with one folder per shard."""
-    found = extendible_shards(df, limit, id_col, text_col).groupBy(F.col(id_col).alias("_key")).agg(
-        F.min("shard").alias("shard"))
-    df.join(found, F.col(id_col).eqNullSafe(F.col("_key"))).drop("_key").repartition("shard").write.partitionBy(
-        "shard").parquet(path)
+def write_shards(df: DataFrame, path: str, limit: int = SHARD_BYTES, text_col: str = "text") -> None:
+    """Write ``df`` with one folder per shard, named by its bits. Rows are dealt
+    one by one, so that those of one id can't make a shard too large. ``df`` must
+    not have a column ``shard``."""
+    row, shard = free_name(df, "row"), "shard"
+    rows = stage(df.withColumn(row, F.monotonically_increasing_id()), "rows-to-shard")
+    found = extendible_shards(rows, limit, row, text_col).select(row, F.concat(F.lit("bits-"), shard).alias(shard))
+    rows.join(found, row).drop(row).repartition(shard).write.partitionBy(shard).parquet(path)
 
 
 def document_shards(spark, data_dir: str) -> DataFrame:

@@ -150,3 +150,22 @@ def test_pairs_at_the_threshold_share_a_leaf_in_tables_of_any_size(count):
         a, b = (((p - centre) @ planes.T > 0) for p in pairs)
         together |= (a == b).all(axis=1)
     assert together.mean() > 0.96
+
+
+@pytest.mark.parametrize("page", [
+    "<article><header class='entry-header'><h1>Title</h1></header><p>Body</p></article>",
+    "<article><h1>Title</h1><section id='discussion'><p>Body</p></section></article>",
+    "<article><h2 id='search'>Title</h2><p>Body</p></article>",
+    "<article><h1>Title</h1><svg class='i'/><p>Body</p></article>",
+    "<article><h1>Title</h1><button-group>Body</button-group></article>",
+    "<body><form id='aspnetForm'><nav>Menu</nav><h1>Title</h1><p>Body</p></form></body>",
+    "<body><form><nav>Menu, which is long enough</nav><main><h1>Title</h1><p>Body</p></main></form></body>",
+])
+def test_ordinary_markup_keeps_the_whole_article(page):
+    assert pages.article_text(page) == "Title\nBody"
+
+
+def test_furniture_inside_an_article_goes():
+    page = ("<article><h1>Title</h1><form>Your address</form><p>Body</p><div class='share-buttons'>Post it</div>"
+            "<section id='comments'>First!</section><footer>Filed under</footer></article>")
+    assert pages.article_text(page) == "Title\nBody"
