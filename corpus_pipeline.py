@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.llm import bpe, mixing, secrets, simhash, toxicity
-from scoutlake.llm.common import documents, stage, table
+from scoutlake.llm.common import documents, free_name, stage, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark; all documents stay."""
-    found = secrets.scan(docs)
-    return found.withColumn("text", secrets.redact(F.col("text"), F.col("secret_spans"))).select(*docs.columns)
+    spans = free_name(docs, "secret_spans")
+    found = secrets.scan(docs, spans=spans)
+    return found.withColumn("text", secrets.redact(F.col("text"), F.col(spans))).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
