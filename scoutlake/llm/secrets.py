@@ -4,11 +4,13 @@ Everything runs as SQL expressions over whole texts. Three formats are found
 by pattern. Other long tokens of mixed letters and digits go through a battery
 of randomness tests on the alphabet of their inferred encoding: chi-squared
 uniformity of the characters, the number of runs above and below the middle of
-the alphabet, and serial correlation. A token stays a suspect unless the
-battery shows structure. How much evidence that takes is set by the
-Benjamini-Hochberg procedure over all tokens of the same encoding and length
-class, so the expected share of real keys among the tokens let go is bounded
-for short and long tokens alike.
+the alphabet, runs of one kind of character together with the share of vowels,
+and serial correlation. A token stays a suspect unless the battery shows
+structure. How much evidence that takes is set over all tokens of the same
+encoding and length class, for short and long tokens alike: the
+Benjamini-Hochberg procedure bounds the expected share of real keys among the
+tokens let go, and where ordinary identifiers would still make up much of what
+is flagged, less evidence is asked for.
 
 Null texts count as empty. Rows are judged one by one, so repeated rows give
 equal results. Offsets count code points; ends are exclusive.
@@ -54,6 +56,12 @@ ENCODINGS = [
 
 # Bound on the expected share of random tokens among those let go.
 FALSE_DISCOVERY_RATE = 0.01
+# Share of ordinary tokens among those flagged above which less evidence of
+# structure suffices, and the largest share of random tokens given up for it.
+ORDINARY_RATE = 0.1
+MOST_KEYS_LOST = 0.05
+# Weight of the test for words among the four; the others share the rest.
+WORD_WEIGHT = 0.7
 P_BINS_PER_DECADE = 20
 
 
@@ -85,14 +93,31 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _encoding(token: Column) -> Column:
-    """Name and alphabet of the first encoding that fits; null if none does."""
+    """Name and alphabet of the first encoding that fits, with the chance that
+    two and three random characters are of one kind (small, capital, digit,
+    other) and that a random letter is a vowel; null if none fits."""
     chosen = F.lit(None)
     for name, pattern, alphabet in reversed(ENCODINGS):
-        chosen = F.when(token.rlike(pattern), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"))
-                        ).otherwise(chosen)
+        kinds = [sum(c in kind for c in alphabet) / len(alphabet) for kind in (LOWER, UPPER, DIGITS, "+/-_")]
+        letters = [c.lower() for c in alphabet if c.isalpha()]
+        facts = {"name": name, "alphabet": alphabet, "two": sum(x ** 2 for x in kinds), "three": sum(x ** 3 for x in kinds),
+                 "vowels": sum(c in "aeiou" for c in letters) / len(letters)}
+        chosen = F.when(token.rlike(pattern), F.struct(*[F.lit(v).alias(k) for k, v in facts.items()])).otherwise(chosen)
     return chosen
 
 
+def _wordlike(body: Column, code: Column) -> Column:
+    """Standard score of how much a token looks like words: long runs of one
+    kind of character, and many vowels. A random token scores around 0."""
+    length = lambda pattern, mark: F.length(F.regexp_replace(body, F.lit(pattern), F.lit(mark))).cast("double")
+    steps = F.length(body) - 1.0
+    spread = steps * code["two"] * (1 - code["two"]) + 2 * (steps - 1) * (code["three"] - code["two"] * code["two"])
+    changes = length("[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++", "x") - 1
+    letters, vowels = length("[^A-Za-z]++", ""), length("[^AEIOUaeiou]++", "")
+    excess = (vowels - code["vowels"] * letters) / F.sqrt(F.greatest(code["vowels"] * (1 - code["vowels"]) * letters, F.lit(1e-9)))
+    return (excess - (changes - steps * (1 - code["two"])) / F.sqrt(spread)) / 2 ** 0.5
+
+
 def _extend(rows: Column, fields: list[str], **new) -> Column:
     """Add fields to an array of structs. Later steps then read each value
     instead of repeating its expression."""
@@ -107,15 +132,15 @@ def _sum(values: Column, start: float = 0.0) -> Column:
 def suspects(text: Column) -> Column:
     """Long mixed tokens as (start, end, encoding, class, p): the inferred
     encoding, the length class, and the probability that a random token looks
-    as structured as this one, by the strongest of three tests (Bonferroni)."""
+    as structured as this one, by the strongest of four tests (weighted Bonferroni)."""
     rows = _extend(_spans(text, TOKEN, TOKEN), ["start", "end"],
                    body=lambda r: F.rtrim(r["value"], F.lit("=")), code=lambda r: _encoding(r["value"]))
     rows = F.filter(rows, lambda r: r["code"].isNotNull() & (F.length(r["body"]) > 2))
-    kept = ["start", "end", "encoding", "n", "k"]
+    kept = ["start", "end", "encoding", "n", "k", "words"]
     rows = _extend(
         rows, ["start", "end", "body"], encoding=lambda r: r["code"]["name"],
         alphabet=lambda r: r["code"]["alphabet"], n=lambda r: F.length(r["body"]).cast("double"),
-        k=lambda r: F.length(r["code"]["alphabet"]).cast("double"))
+        k=lambda r: F.length(r["code"]["alphabet"]).cast("double"), words=lambda r: _wordlike(r["body"], r["code"]))
     rows = _extend(
         rows, kept,
         ranks=lambda r: F.transform(F.split(r["body"], ""), lambda c: F.instr(r["alphabet"], c).cast("double")),
@@ -148,33 +173,43 @@ def suspects(text: Column) -> Column:
     return _extend(
         rows, ["start", "end", "encoding"], **{
             "class": lambda r: F.floor(F.log2(r["n"])).cast("int"),
-            "p": lambda r: F.least(F.lit(1.0), 3 * F.least(
+            "p": lambda r: F.least(F.lit(1.0), _upper_tail(r["words"]) / WORD_WEIGHT, 3 / (1 - WORD_WEIGHT) * F.least(
                 _upper_tail(r["chi"]), 2 * _upper_tail(r["run"]), 2 * _upper_tail(r["serial"])))})
 
 
-def calibrate(df: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> dict:
-    """Largest p-value that counts as structure, per encoding and length class.
+def structure_limit(bins: dict[int, int], rate: float = FALSE_DISCOVERY_RATE) -> float:
+    """Largest p-value that counts as structure, for tokens counted by bin of
+    their p-value (0 for 1, P_BINS_PER_DECADE bins for each power of ten).
 
-    Benjamini-Hochberg over all tokens, from counts in narrow p-value bins:
-    their number does not grow with the data, nor does the result.
+    Random tokens spread evenly over all p-values, and ordinary ones hardly
+    reach the upper half. So twice the count there estimates the random ones,
+    and what else is flagged is ordinary.
     """
+    total, limit = sum(bins.values()), 0.0
+    edge = lambda b: 10 ** (-b / P_BINS_PER_DECADE)
+    random = min(total, 2 * sum(n for b, n in bins.items() if edge(b + 1) >= 0.5))
+    let_go = 0
+    for b in sorted(bins, reverse=True):
+        ordinary = total - let_go - random * (1 - limit)
+        let_go += bins[b]
+        if edge(b) <= rate * let_go / total or (
+                edge(b) <= MOST_KEYS_LOST and ordinary > ORDINARY_RATE * (total - let_go + bins[b])):
+            limit = edge(b)
+    return limit
+
+
+def calibrate(df: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> dict:
+    """Largest p-value that counts as structure, per encoding and length class,
+    from counts in narrow p-value bins: neither their number nor the result
+    grows with the data."""
     found = df.select(F.explode(suspects(F.coalesce(F.col(text_col), F.lit("")))).alias("s")).select("s.*")
-    bins = (found.groupBy("encoding", "class",
-                          F.floor(-F.log10(F.greatest("p", F.lit(1e-30))) * P_BINS_PER_DECADE).alias("bin"))
-            .count())
-    limits: dict = {}
-    rows = sorted(bins.collect(), key=lambda r: (r["encoding"], r["class"], -r["bin"]))
-    totals: dict = {}
-    for r in rows:
-        totals[r["encoding"], r["class"]] = totals.get((r["encoding"], r["class"]), 0) + r["count"]
-    below: dict = {}
-    for r in rows:
-        key = r["encoding"], r["class"]
-        below[key] = below.get(key, 0) + r["count"]
-        edge = 10 ** (-r["bin"] / P_BINS_PER_DECADE)
-        if edge <= rate * below[key] / totals[key]:
-            limits[key] = edge
-    return limits
+    counts = (found.groupBy("encoding", "class",
+                            F.floor(-F.log10(F.greatest("p", F.lit(1e-30))) * P_BINS_PER_DECADE).alias("bin"))
+              .count())
+    bins: dict = {}
+    for r in counts.collect():
+        bins.setdefault((r["encoding"], r["class"]), {})[r["bin"]] = r["count"]
+    return {key: structure_limit(own, rate) for key, own in bins.items()}
 
 
 def known_spans(text: Column) -> Column:
