@@ -51,7 +51,7 @@ def test_club_names_found_on_one_side_only(spark, sf0001):
 
 
 def test_share_of_valuations_with_a_season_club(spark, sf0001):
-    want = duck(sf0001).sql(f"SELECT count(*), count(club_in_season) FROM ({SEASON_CLUB_LOOKUP_SQL})").fetchone()
+    want = duck(sf0001).sql(f"SELECT count(*), count(club_in_season) FROM ({SEASON_CLUB_LOOKUP_SQL})").fetchall()[0]
     got = conform.season_club_match_rate(spark, sf0001).first()
     assert (got["rows"], got["with_season_club"]) == want
     assert got["pct"] == pytest.approx(100 * want[1] / want[0], abs=0.01)
