@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from scoutlake.operators.nearest import nearest_lower
+from scoutlake.operators.nearest import in_blocks, nearest_lower
 from scoutlake.plans import scouting
 from scoutlake.plans.valuations import PLAYER_CLUB_HISTORY_SQL, club_spells
 from scoutlake.streaming import histories
@@ -46,6 +46,14 @@ def test_nearest_lower_of_nothing_is_nothing(spark):
     assert nearest_lower(empty, ["team"], ["x"], "cost", "who").count() == 0
 
 
+def test_blocks_are_few_and_short_in_every_direction(spark):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame([("a", *map(float, at)) for at in rng.random((1600, 3))], "team string, x double, y double, z double")
+    sides = [F.max(c) - F.min(c) for c in "xyz"]
+    blocks = in_blocks(points, ["team"], ["x", "y", "z"], 400).groupBy("block").agg(F.count("*"), F.greatest(*sides)).collect()
+    assert len(blocks) == 8 and all(rows <= 400 and side < 0.6 for _, rows, side in blocks)
+
+
 def test_squad_values_follow_moves_and_forget_old_values(spark):
     rows = [(1, "2020-01-31", 100, 7), (1, "2020-01-31", 90, 8), (1, "2020-03-01", None, 8), (2, "2020-02-10 00:00:00", 5, 8),
             (2, "2021-03-31", None, None), (3, "2020-02-30", 9, 7), (4, "2020-02-01", None, 7)]
