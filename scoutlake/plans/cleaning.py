@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions import full_name, valid_date
-from scoutlake.plans.common import Sources, union_all
+from scoutlake.plans.common import Sources, tagged_union, union_all
 from scoutlake.plans.sqlparts import STAT_TABLE_NAMES, full_name_sql, valid_date_sql
 from scoutlake.session import materialize
 
@@ -147,12 +147,15 @@ def clean_tables(tables: dict[str, DataFrame], players: DataFrame
 
 
 def clean_stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The imputed key columns of all eight stat tables, tagged by table."""
+    """The imputed key columns of all eight stat tables, tagged by table.
+
+    The tables are matched with the register in one join. Joined one by one, they
+    would be dealt by name alike, and one task would get its share of all eight.
+    """
     s = Sources(spark, data_dir)
-    cleaned, _ = clean_tables(s.stats(), s.players)
-    return union_all(df.select(F.lit(name).alias("table_name"), "player", "season", "squad",
-                               "comp", "nation", "country", "continent", "born", "age")
-                     for name, df in cleaned.items())
+    rows = tagged_union(s.stats(), ["player", "season", "squad", "comp", "nation", "country", "continent", "born", "age"])
+    cleaned, _ = clean_tables({"stats": rows}, s.players)
+    return cleaned["stats"]
 
 
 def write_clean_stat_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

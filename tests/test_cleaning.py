@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from scoutlake.plans.cleaning import clean_tables, register_pairs
+from scoutlake.plans.cleaning import clean_stat_tables, clean_tables, register_pairs
 from scoutlake.sources.schemas import schema
 
 
@@ -79,3 +79,9 @@ def test_a_name_held_by_many_players_has_few_pairs(spark):
     names = spark.createDataFrame([("Common Name",), ("Someone Else",)], "player string")
     pairs = register_pairs(players, names).collect()
     assert len(pairs) == 5 and sum(r["__copies"] for r in pairs) == 3000 ** 2
+
+
+def test_all_tables_are_matched_with_the_register_at_once(spark, sf0001):
+    plan = clean_stat_tables(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # One join with the register, one with the learned continents.
+    assert plan.count("Join LeftOuter") == 2
