@@ -202,28 +202,37 @@ def approx_season_value_quartiles(spark: SparkSession, data_dir: str,
                             [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
 
 
-def club_spells(vals: DataFrame, clubs: DataFrame) -> DataFrame:
-    """Each player's unbroken runs of valuation days at one club.
+def club_periods(days: DataFrame) -> DataFrame:
+    """Each player's unbroken runs of valuation days at one club, from rows of
+    ``player_id, day, club_id, value``.
 
-    ``valid_to`` is the first day of the next spell. Rows are reduced to one
+    ``valid_to`` is the first day of the next run. Rows are reduced to one
     per player and day before any ordering, so repeated rows change nothing.
     """
-    days = (vals.where(F.col("current_club_id").isNotNull())
-            .select("player_id", valid_date("date").alias("day"), F.col("current_club_id").alias("club_id"),
-                    F.col("market_value_in_eur").alias("value")).where("day IS NOT NULL")
-            .groupBy("player_id", "day", "club_id").agg(F.max("value").alias("value"))
+    days = (days.groupBy("player_id", "day", "club_id").agg(F.max("value").alias("value"))
             .groupBy("player_id", "day").agg(F.min(F.struct("club_id", "value")).alias("c"))
             .select("player_id", "day", "c.*"))
     order = Window.partitionBy("player_id").orderBy("day")
     moved = F.when(F.col("club_id") == F.lag("club_id").over(order), 0).otherwise(1)
-    spells = (days.withColumn("moved", moved).withColumn("spell", F.sum("moved").over(order))
+    return (days.withColumn("moved", moved).withColumn("spell", F.sum("moved").over(order))
               .groupBy("player_id", "spell").agg(
                   F.min("club_id").alias("club_id"), F.min("day").alias("valid_from"),
                   F.count("*").alias("valuation_days"), F.max("value").alias("peak_value"))
               .withColumn("valid_to", F.lead("valid_from").over(
                   Window.partitionBy("player_id").orderBy("valid_from"))))
+
+
+def valuation_days(vals: DataFrame) -> DataFrame:
+    """``player_id, day, club_id, value`` of the valuations with a valid date and a club."""
+    return (vals.where(F.col("current_club_id").isNotNull())
+            .select("player_id", valid_date("date").alias("day"), F.col("current_club_id").alias("club_id"),
+                    F.col("market_value_in_eur").alias("value")).where("day IS NOT NULL"))
+
+
+def club_spells(vals: DataFrame, clubs: DataFrame) -> DataFrame:
+    """The periods of each player at one club, with the clubs' names."""
     names = clubs.select("club_id", F.col("name").alias("club_name"))
-    return spells.join(names, "club_id", "left").select(
+    return club_periods(valuation_days(vals)).join(names, "club_id", "left").select(
         "player_id", "club_id", "club_name", "valid_from", "valid_to", "valuation_days", "peak_value")
 
 

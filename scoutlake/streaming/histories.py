@@ -1,72 +1,40 @@
 """Club histories that stay current while valuations stream in.
 
-The state of a player is what each of their valuation days says: the club and
-the highest value. A valuation may arrive at any time: it changes its own day,
-and the player's periods are drawn up anew from all days. Each batch writes the
-whole history of the players that it touched under its batch id, so a batch
-that is tried again replaces its first attempt, and readers take each player's
-latest version. The result doesn't depend on the order of arrival.
+The state of a player is the set of what their valuations say: day, club and
+value. A valuation may arrive at any time, and the player's periods are drawn up
+anew from the whole set. Each batch writes the whole history of the players that
+it touched under its batch id, so a batch that is tried again replaces its first
+attempt, and readers take each player's latest version. The result doesn't
+depend on the order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions import valid_date
-from scoutlake.session import scratch_path, ship_package
+from scoutlake.plans.valuations import club_periods, valuation_days
+from scoutlake.session import scratch_path
 from scoutlake.sources.tables import path_exists, read_source, source_path
 from scoutlake.streaming.valuations import _start, _upsert_batches, valuation_stream
 
-STATE = "days array<int>, clubs array<long>, values array<long>"
-PERIODS = ("player_id long, club_id long, first_day int, next_day int, valuation_days long, peak_value long")
-# Stands for a missing market value, below every real one.
-NO_VALUE = -2 ** 63
-
-
-def merge_days(days: np.ndarray, clubs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One entry per day, in order: the smallest club and its highest value."""
-    order = np.lexsort((values, clubs, days))
-    days, clubs, values = days[order], clubs[order], values[order]
-    highest = np.append((days[1:] != days[:-1]) | (clubs[1:] != clubs[:-1]), True)[:len(days)]
-    days, clubs, values = days[highest], clubs[highest], values[highest]
-    smallest = np.append(True, days[1:] != days[:-1])[:len(days)]
-    return days[smallest], clubs[smallest], values[smallest]
-
-
-def update_player(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add new valuations to a player's days, and give out all periods."""
-    kinds = (np.int32, np.int64, np.int64)
-    known = [np.asarray(part, dtype=kind) for part, kind in zip(state.get if state.exists else ([], [], []), kinds)]
-    for rows in batches:
-        new = (rows[c].to_numpy(dtype=kind) for c, kind in zip(("day", "club_id", "value"), kinds))
-        known = merge_days(*(np.concatenate(parts) for parts in zip(known, new)))
-    days, clubs, values = known
-    state.update(tuple(part.tolist() for part in known))
-    starts = np.flatnonzero(np.append(True, clubs[1:] != clubs[:-1]))
-    peaks = pd.Series(np.maximum.reduceat(values, starts), dtype="Int64")
-    yield pd.DataFrame({
-        "player_id": key[0], "club_id": clubs[starts], "first_day": days[starts],
-        "next_day": pd.array([*days[starts[1:]].tolist(), None], dtype="Int32"),
-        "valuation_days": np.diff(np.append(starts, len(days))), "peak_value": peaks.mask(peaks == NO_VALUE)})
+PERIODS = "player_id long, club_id long, valid_from date, valid_to date, valuation_days long, peak_value long"
 
 
 def run_club_history_stream(spark: SparkSession, stream_path: str, out_path: str, checkpoint: str,
                             files_per_batch: int | None = None, every: str | None = None):
     """Keep the histories under ``out_path`` current: with everything available,
     or continuously every ``every`` (e.g. "1 minute")."""
-    ship_package(spark)
-    days = (valuation_stream(spark, stream_path, files_per_batch).withColumn("day", F.unix_date(valid_date("date")))
-            .where("day IS NOT NULL AND current_club_id IS NOT NULL")
-            .select("player_id", "day", F.col("current_club_id").alias("club_id"),
-                    F.coalesce("market_value_in_eur", F.lit(NO_VALUE)).alias("value")))
-    periods = days.groupBy("player_id").applyInPandasWithState(update_player, PERIODS, STATE, "update", "NoTimeout")
-    return _start(periods.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_upsert_batches(out_path)), every)
+    known = valuation_days(valuation_stream(spark, stream_path, files_per_batch)).groupBy("player_id").agg(
+        F.collect_set(F.struct("day", "club_id", "value")).alias("days"))
+    upsert = _upsert_batches(out_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Dealt by player once, the days need no further shuffle.
+        days = batch.repartition("player_id").select("player_id", F.inline("days"))
+        upsert(club_periods(days), batch_id)
+
+    return _start(known.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), every)
 
 
 def read_club_history(spark: SparkSession, out_path: str, clubs: DataFrame) -> DataFrame:
@@ -78,8 +46,7 @@ def read_club_history(spark: SparkSession, out_path: str, clubs: DataFrame) -> D
     latest = rows.groupBy("player_id").agg(F.max("__batch").alias("__batch"))
     names = clubs.select("club_id", F.col("name").alias("club_name"))
     return rows.join(latest, ["player_id", "__batch"], "left_semi").join(names, "club_id", "left").select(
-        "player_id", "club_id", "club_name", F.date_from_unix_date("first_day").alias("valid_from"),
-        F.date_from_unix_date("next_day").alias("valid_to"), "valuation_days", "peak_value")
+        "player_id", "club_id", "club_name", "valid_from", "valid_to", "valuation_days", "peak_value")
 
 
 def stream_player_club_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,14 @@ def test_streamed_history_equals_the_batch_one_in_any_order(spark, tmp_path):
             assert_same_rows(got.collect(), [tuple(r[c] for c in columns) for r in want], columns)
 
 
+def test_streamed_history_keeps_its_state_without_a_python_call_per_player(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([(1, "2020-01-01", 5, 10)], VALUATIONS).withColumn(
+        "player_club_domestic_competition_id", F.lit(None).cast("string")).write.parquet(landing)
+    query = histories.run_club_history_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_streamed_history_equals_reference_sql(spark, sf0001):
     con = duck(sf0001)
     want = con.sql(PLAYER_CLUB_HISTORY_SQL)
