@@ -27,12 +27,15 @@ def shared_columns(tables: dict[str, list[str]]) -> dict[str, list[str]]:
 
 
 def listing_values(tables: dict[str, DataFrame], shared: dict[str, list[str]]) -> DataFrame:
-    """Smallest and largest present value of each shared column per listing.
-    They are the same where all tables agree."""
+    """The value of each shared column per listing, if all that give one agree,
+    and the names of the columns where they differ (``differing``)."""
     wanted = sorted({c for columns in shared.values() for c in columns})
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                   [df.select(*STAT_KEYS, *shared[name]) for name, df in tables.items()])
-    return rows.groupBy(*STAT_KEYS).agg(*[f(c).alias(f"{end}_{c}") for c in wanted for end, f in (("low", F.min), ("high", F.max))])
+    ends = rows.groupBy(*STAT_KEYS).agg(*[f(c).alias(f"{end}_{c}") for c in wanted for end, f in (("low", F.min), ("high", F.max))])
+    agree = {c: F.col(f"low_{c}") == F.col(f"high_{c}") for c in wanted}
+    return ends.select(*STAT_KEYS, *[F.when(agree[c], F.col(f"low_{c}")).alias(f"agreed_{c}") for c in wanted],
+                       F.array_compact(F.array(*[F.when(~agree[c], F.lit(c)) for c in wanted])).alias("differing"))
 
 
 def fill_gaps(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -41,22 +44,26 @@ def fill_gaps(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataF
     tables disagree. No row or present value changes."""
     shared = shared_columns({name: df.columns for name, df in tables.items()})
     values = materialize(listing_values(tables, shared))
-    agreed = lambda c: F.when(F.col(f"low_{c}") == F.col(f"high_{c}"), F.col(f"low_{c}"))
-    filled, counts = {}, []
+    filled, gaps = {}, []
     for name, df in tables.items():
         columns = shared[name]
-        filled[name] = df.join(values, list(STAT_KEYS), "left").select(
-            *[F.coalesce(c, agreed(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
-        if not columns:
-            continue
-        # Only rows with a gap are looked up for the counts.
-        gaps = df.select(*STAT_KEYS, *columns).where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]))
-        count = lambda c: F.struct(
-            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("missing"),
-            F.count_if(F.col(c).isNull() & agreed(c).isNotNull()).alias("filled"),
-            F.count_if(F.col(c).isNull() & (F.col(f"low_{c}") != F.col(f"high_{c}"))).alias("disputed"))
-        counts.append(gaps.join(values, list(STAT_KEYS)).agg(F.array(*map(count, columns)).alias("counts")))
-    return filled, union_all(counts).select(F.inline("counts"))
+        known = values.select(*STAT_KEYS, *[f"agreed_{c}" for c in columns])
+        filled[name] = df.join(known, list(STAT_KEYS), "left").select(
+            *[F.coalesce(c, f"agreed_{c}").alias(c) if c in columns else F.col(c) for c in df.columns])
+        if columns:
+            empty = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+            gaps.append(df.select(F.lit(name).alias("table_name"), *STAT_KEYS, empty.alias("empty")).where(F.size("empty") > 0))
+    # The gaps of all tables are looked up at once, by the columns' names.
+    given = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c.removeprefix("agreed_")))
+                                      for c in values.columns if c.startswith("agreed_")]))
+    looked_up = union_all(gaps).join(values.select(*STAT_KEYS, given.alias("given"), "differing"), list(STAT_KEYS))
+    cells = looked_up.select("table_name", "given", "differing", F.explode("empty").alias("column_name"))
+    counts = cells.groupBy("table_name", "column_name").agg(
+        F.count("*").alias("missing"), F.count_if(F.array_contains("given", F.col("column_name"))).alias("filled"),
+        F.count_if(F.array_contains("differing", F.col("column_name"))).alias("disputed"))
+    every = values.sparkSession.createDataFrame([(name, c) for name, columns in shared.items() for c in columns],
+                                                "table_name string, column_name string")
+    return filled, every.join(counts, ["table_name", "column_name"], "left").na.fill(0)
 
 
 def write_filled_tables(spark: SparkSession, data_dir: str, out: str) -> DataFrame:

@@ -55,3 +55,11 @@ def test_share_of_valuations_with_a_season_club(spark, sf0001):
     got = conform.season_club_match_rate(spark, sf0001).first()
     assert (got["rows"], got["with_season_club"]) == want
     assert got["pct"] == pytest.approx(100 * want[1] / want[0], abs=0.01)
+
+
+def test_a_listing_carries_one_value_per_column_and_what_differs(spark):
+    rows = spark.createDataFrame([("Ana", 2020, "A", "L", 1.0, "X"), ("Ana", 2020, "A", "L", 2.0, None)],
+                                 "player string, season int, squad string, comp string, age double, nation string")
+    found = gaps.listing_values({"one": rows}, {"one": ["age", "nation"]}).first().asDict()
+    assert {c: found[c] for c in found if c not in gaps.STAT_KEYS} == {
+        "agreed_age": None, "agreed_nation": "X", "differing": ["age"]}
