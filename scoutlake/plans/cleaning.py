@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions import full_name, valid_date
+from scoutlake.functions import full_name, null_count, valid_date
 from scoutlake.plans.common import Sources, tagged_union, union_all
 from scoutlake.plans.sqlparts import STAT_TABLE_NAMES, full_name_sql, valid_date_sql
 from scoutlake.session import materialize
@@ -26,16 +26,17 @@ from scoutlake.session import materialize
 IMPUTED = ("nation", "country", "born", "age", "continent")
 
 # Columns that repaired rows carry besides those of their table: how many equal
-# rows one stands for, and which cells were filled.
-COPIES, FILLED = "__copies", "__filled"
+# rows one stands for, which cells were filled, and how many are still missing
+# outside the key.
+COPIES, FILLED, MISSING = "__copies", "__filled", "__missing"
 
 # Countries up to which the learned map is sent to every task.
 BROADCAST_COUNTRIES = 10_000
 
 
-def register_pairs(players: DataFrame, names: DataFrame) -> DataFrame:
-    """Ordered pairs (a, b) of register players who share one of ``names``
-    (column ``player``), with what the fill uses of them.
+def register_pairs(players: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Ordered pairs (a, b) of register players who share a name, or one of
+    ``names`` (column ``player``), with what the fill uses of them.
 
     Equal pairs are one row with their number. b only matters for its country
     of birth, and only where a has none, so a name held by very many players
@@ -45,7 +46,9 @@ def register_pairs(players: DataFrame, names: DataFrame) -> DataFrame:
         full_name("first_name", "last_name").alias("__name"),
         F.col("country_of_citizenship").alias("__a_cit"), F.col("country_of_birth").alias("__a_cob"),
         F.year(valid_date("date_of_birth")).cast("double").alias("__a_born"),
-    ).join(names.select(F.col("player").alias("__name")), "__name", "left_semi")
+    )
+    if names is not None:
+        register = register.join(names.select(F.col("player").alias("__name")), "__name", "left_semi")
     a = register.groupBy("__name", "__a_cit", "__a_cob", "__a_born").agg(F.count("*").alias("__a_count"))
     born_in = a.groupBy("__name", F.col("__a_cob").alias("__b_cob")).agg(F.sum("__a_count").alias("__b_count"))
     holders = born_in.groupBy("__name").agg(F.sum("__b_count").alias("__b_count")).withColumn(
@@ -76,9 +79,10 @@ def continent_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def continent_lookup(tables: dict[str, DataFrame], pairs: DataFrame) -> DataFrame:
     """The learned map, from the countries in the stat rows and, where a row
     has none, from those of its namesakes' births. Only the few names of such
-    rows are looked up."""
-    seen = union_all(df.select("player", "country", "continent").where("continent IS NOT NULL").distinct()
-                     for df in tables.values())
+    rows are kept and looked up."""
+    nameless = F.when(F.col("country").isNull(), F.col("player")).alias("player")
+    seen = materialize(union_all(df.where("continent IS NOT NULL").select(nameless, "country", "continent")
+                                 for df in tables.values()).distinct())
     births = seen.where("country IS NULL").select("player", "continent").distinct().join(
         pairs.select(F.col("__name").alias("player"), F.col("__a_cob").alias("country")).distinct(), "player")
     learned = materialize(learn_continents(
@@ -89,14 +93,14 @@ def continent_lookup(tables: dict[str, DataFrame], pairs: DataFrame) -> DataFram
 
 def repair_tables(tables: dict[str, DataFrame], players: DataFrame) -> dict[str, DataFrame]:
     """Every stat row with its gaps filled, also where the birth year stays
-    unknown; equal rows of namesakes are one row with ``COPIES``, and ``FILLED``
-    lists the columns filled.
+    unknown; equal rows of namesakes are one row with ``COPIES``, ``FILLED``
+    lists the columns filled, and ``MISSING`` counts the cells still missing.
 
     The pairs are stored once, hash-partitioned by name, so the joins shuffle
-    only the stat side.
+    only the stat side. They are narrow, so each task hashes its share of them and
+    the wide stat rows need no sorting.
     """
-    names = union_all(df.select("player") for df in tables.values()).distinct()
-    pairs = materialize(register_pairs(players, names).repartition("__name"))
+    pairs = materialize(register_pairs(players).repartition("__name")).hint("shuffle_hash")
     learned = continent_lookup(tables, pairs)
     repaired = {}
     for name, df in tables.items():
@@ -111,30 +115,34 @@ def repair_tables(tables: dict[str, DataFrame], players: DataFrame) -> dict[str,
         filled = [F.when(F.col(c).isNull() & F.col(f"__{c}").isNotNull(), F.lit(c)) for c in IMPUTED]
         repaired[name] = rows.select(
             *[F.col(f"__{c}").cast(df.schema[c].dataType).alias(c) if c in IMPUTED else F.col(c) for c in df.columns],
-            COPIES, F.array_compact(F.array(*filled)).alias(FILLED))
+            COPIES, F.array_except(F.array(*filled), F.array(F.lit(None).cast("string"))).alias(FILLED)).withColumn(
+                MISSING, null_count([c for c in df.columns if c not in ("player", "season")]))
     return repaired
 
 
 def usable_rows(repaired: DataFrame) -> DataFrame:
-    """Repaired rows with a birth year, still with their ``COPIES``."""
+    """Repaired rows with a birth year, still with their ``COPIES`` and ``MISSING``."""
     return repaired.where(F.col("born").isNotNull()).drop(FILLED)
 
 
 def spelled_out(rows: DataFrame) -> DataFrame:
     """One row for each of the ``COPIES``."""
-    return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1).cast("long"), COPIES))).drop(COPIES)
+    return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1).cast("long"), COPIES))).drop(COPIES, MISSING)
 
 
 def audit_of(repaired: dict[str, DataFrame]) -> DataFrame:
     """Per table: cells filled by each imputation, and rows before, dropped and
-    after, all counted with copies."""
+    after, all counted with copies. Rows are first added up by what was filled."""
     def total(condition):
         return F.coalesce(F.sum(F.when(condition, F.col(COPIES))), F.lit(0))
 
-    audit = union_all(df.agg(
+    def kinds(df):
+        return df.groupBy(FILLED, F.col("born").isNull().alias("dropped")).agg(F.sum(COPIES).alias(COPIES))
+
+    audit = union_all(kinds(df).agg(
         F.lit(name).alias("table_name"), total(F.lit(True)).alias("rows_before"),
         *[total(F.array_contains(FILLED, c)).alias(f"{c}_filled") for c in IMPUTED],
-        total(F.col("born").isNull()).alias("rows_dropped")) for name, df in repaired.items())
+        total(F.col("dropped")).alias("rows_dropped")) for name, df in repaired.items())
     return audit.withColumn("rows_after", F.col("rows_before") - F.col("rows_dropped"))
 
 

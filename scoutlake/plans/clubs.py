@@ -45,8 +45,9 @@ def overrides_table(spark: SparkSession, overrides: dict[str, str] = CLUB_OVERRI
 
 def squad_choices(stat_table: DataFrame) -> DataFrame:
     """Distinct cleaned squad names of a stat table, the spelling to match,
-    each with the squad as the table spells it (the first by code point)."""
-    return (stat_table.where(F.col("squad").isNotNull())
+    each with the squad as the table spells it (the first by code point). Every
+    squad is cleaned once, not once per row."""
+    return (stat_table.select("squad").where(F.col("squad").isNotNull()).distinct()
             .groupBy(clean_club_name("squad").alias("choice")).agg(F.min("squad").alias("squad")))
 
 

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions import full_name, null_count
-from scoutlake.plans.cleaning import COPIES, cleaning_ctes_sql, name_lookup, repair_tables, usable_rows
+from scoutlake.functions import full_name
+from scoutlake.plans.cleaning import COPIES, MISSING, cleaning_ctes_sql, name_lookup, repair_tables, usable_rows
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, full_name_sql
 from scoutlake.plans.valuations import big_league_rows
-from scoutlake.session import materialize
 
 COHORT_SIZE = 8000
 
@@ -38,29 +37,25 @@ def valued_pairs(big: DataFrame) -> DataFrame:
 
 
 def key_scores(cleaned: dict[str, DataFrame], valued: DataFrame) -> DataFrame:
-    """null_score and tables_present per valued key with eligible rows.
+    """null_score and tables_present per valued key (``valued`` has each once)
+    with eligible rows.
 
-    Each table contributes one partial sum per key before the union is
-    aggregated, so repeated or hot keys collapse map-side; a row that stands for
-    several namesakes counts as often. The valued keys
-    are read by all eight semi joins, so they are checkpointed once,
-    partitioned by key, and only the table side shuffles.
+    All tables are added up in one shuffle that carries a number and the table's
+    bit per row; repeated or hot keys collapse before it. A row that stands for
+    several namesakes counts as often.
     """
-    valued = materialize(valued.repartition("player", "season"))
-    parts = []
-    for i, (name, df) in enumerate(cleaned.items()):
-        scored_cols = [c for c in df.columns if c not in ("player", "season", COPIES)]
-        eligible = (df.where(F.col("country").isNotNull() & F.col("continent").isNotNull())
-                    .join(valued, ["player", "season"], "left_semi"))
-        parts.append(eligible.groupBy("player", "season").agg(
-            F.sum(null_count(scored_cols) * F.col(COPIES)).alias("__s")).withColumn("__t", F.lit(i)))
-    return union_all(parts).groupBy("player", "season").agg(
+    eligible = union_all(
+        df.where(F.col("country").isNotNull() & F.col("continent").isNotNull()).select(
+            "player", "season", (F.col(MISSING) * F.col(COPIES)).alias("__s"), F.lit(1 << i).alias("__t"))
+        for i, df in enumerate(cleaned.values()))
+    scores = eligible.groupBy("player", "season").agg(
         F.sum("__s").cast("long").alias("null_score"),
-        F.count_distinct("__t").cast("int").alias("tables_present"))
+        F.bit_count(F.bit_or("__t")).cast("int").alias("tables_present"))
+    return scores.join(valued, ["player", "season"])
 
 
 def cohort_inputs(spark: SparkSession, s: Sources) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Big-league valuations, and the usable stat rows with their ``COPIES``."""
+    """Big-league valuations, and the usable stat rows with their ``COPIES`` and ``MISSING``."""
     big = big_league_rows(s.valuations, s.players, s.clubs, s.competitions)
     return big, {name: usable_rows(df) for name, df in repair_tables(s.stats(), s.players).items()}
 
@@ -114,7 +109,7 @@ def cut_to_cohort(cleaned: dict[str, DataFrame], conformed: DataFrame,
     k = keys.select("player", "season")
     out = {}
     for name, df in cleaned.items():
-        cut = df.drop(COPIES).join(k, ["player", "season"], "left_semi")
+        cut = df.drop(COPIES, MISSING).join(k, ["player", "season"], "left_semi")
         out[name] = one_row_per_key(cut, ["player", "season"], ["rk", "squad", "comp"])
     vk = k.select(F.col("player").alias("player_name"), F.col("season").alias("year"))
     vals = conformed.join(vk, ["player_name", "year"], "left_semi")

@@ -59,11 +59,12 @@ def build_version(spark: SparkSession, data_dir: str, out: str, n: int = COHORT_
     keys = _stage(spark, best_keys(key_scores(cleaned, valued_pairs(big)), n),
                   f"{out}/stage/cohort_keys")
     selected = cut_to_cohort(cleaned, conformed, keys)
+    finished = {name: _stage(spark, df, f"{out}/selected_{name}")
+                for name, df in star_tables(selected, s.players).items()}
     # Keys absent from a table stay absent; report them per table.
-    _stage(spark, cohort_key_report(keys, selected), f"{out}/stage/cohort_key_report")
-    finished = star_tables(selected, s.players)
-    finished["players"] = player_dimension(s.players, keys)
-    return {name: _stage(spark, df, f"{out}/selected_{name}") for name, df in finished.items()}
+    _stage(spark, cohort_key_report(keys, finished), f"{out}/stage/cohort_key_report")
+    finished["players"] = _stage(spark, player_dimension(s.players, keys), f"{out}/selected_players")
+    return finished
 
 
 def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

@@ -84,6 +84,19 @@ def test_cohort_is_the_lowest_scores(spark, sf0001):
     assert kept.count() == min(50, scores.count()) and better_left == 0
 
 
+def test_scores_of_all_tables_take_one_join(spark):
+    # Made-up rows: A is valued, B isn't, and C has no country in one table.
+    columns = "player string, season int, country string, continent string, __copies long, __missing long"
+    tables = {f"t{i}": spark.createDataFrame(
+        [("A", 2020, "x", "y", 4, i), ("A", 2020, "x", "y", 1, 1), ("B", 2020, "x", "y", 1, 9),
+         ("C", 2021, "x" if i else None, "y", 1, 2)], columns) for i in range(3)}
+    valued = spark.createDataFrame([("A", 2020), ("C", 2021), ("D", 2021)], "player string, season int")
+    scores = cohort.key_scores(tables, valued)
+    assert sorted(map(tuple, scores.collect())) == [("A", 2020, 15, 3), ("C", 2021, 4, 2)]
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_complete_cohort_holds_the_same_keys_everywhere(spark, sf0001, tmp_path):
     from scoutlake.plans.warehouse import publish_complete_cohort
     out = str(tmp_path / "cohort")
