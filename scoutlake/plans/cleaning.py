@@ -40,7 +40,7 @@ def register_pairs(players: DataFrame, names: DataFrame | None = None) -> DataFr
 
     Equal pairs are one row with their number. b only matters for its country
     of birth, and only where a has none, so a name held by very many players
-    has few rows.
+    has few rows. All sides grow with the register, so none is broadcast.
     """
     register = players.select(
         full_name("first_name", "last_name").alias("__name"),
@@ -53,8 +53,8 @@ def register_pairs(players: DataFrame, names: DataFrame | None = None) -> DataFr
     born_in = a.groupBy("__name", F.col("__a_cob").alias("__b_cob")).agg(F.sum("__a_count").alias("__b_count"))
     holders = born_in.groupBy("__name").agg(F.sum("__b_count").alias("__b_count")).withColumn(
         "__b_cob", F.lit(None).cast("string"))
-    both = a.where("__a_cob IS NOT NULL").join(holders, "__name").unionByName(
-        a.where("__a_cob IS NULL").join(born_in, "__name"))
+    both = a.where("__a_cob IS NOT NULL").join(holders.hint("merge"), "__name").unionByName(
+        a.where("__a_cob IS NULL").join(born_in.hint("merge"), "__name"))
     return both.withColumn(COPIES, F.col("__a_count") * F.col("__b_count")).drop("__a_count", "__b_count")
 
 

@@ -17,6 +17,7 @@ from scoutlake.plans.cleaning import COPIES, MISSING, cleaning_ctes_sql, name_lo
 from scoutlake.plans.common import Sources, union_all
 from scoutlake.plans.sqlparts import BIG_LEAGUE_CTE, full_name_sql
 from scoutlake.plans.valuations import big_league_rows
+from scoutlake.session import lookup_side
 
 COHORT_SIZE = 8000
 
@@ -42,7 +43,8 @@ def key_scores(cleaned: dict[str, DataFrame], valued: DataFrame) -> DataFrame:
 
     All tables are added up in one shuffle that carries a number and the table's
     bit per row; repeated or hot keys collapse before it. A row that stands for
-    several namesakes counts as often.
+    several namesakes counts as often. The valued keys grow with the valuations, so
+    they are merged and not broadcast.
     """
     eligible = union_all(
         df.where(F.col("country").isNotNull() & F.col("continent").isNotNull()).select(
@@ -51,7 +53,7 @@ def key_scores(cleaned: dict[str, DataFrame], valued: DataFrame) -> DataFrame:
     scores = eligible.groupBy("player", "season").agg(
         F.sum("__s").cast("long").alias("null_score"),
         F.bit_count(F.bit_or("__t")).cast("int").alias("tables_present"))
-    return scores.join(valued, ["player", "season"])
+    return scores.join(valued.hint("merge"), ["player", "season"])
 
 
 def cohort_inputs(spark: SparkSession, s: Sources) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -118,19 +120,28 @@ def cut_to_cohort(cleaned: dict[str, DataFrame], conformed: DataFrame,
     return out
 
 
-def player_dimension(players: DataFrame, selected_names: DataFrame) -> DataFrame:
+def named_players(players: DataFrame, selected_names: DataFrame) -> DataFrame:
     """Register players whose full name is a selected name; namesakes each
     keep their own row."""
     named = players.withColumn("__name", full_name("first_name", "last_name"))
     names = selected_names.select(F.col("player").alias("__name")).distinct()
+    return named.join(names, "__name", "left_semi").select(*players.columns)
+
+
+def player_dimension(players: DataFrame, selected_names: DataFrame) -> DataFrame:
+    """The selected players with the columns that the dimension keeps."""
     keep = [c for c in players.columns if c not in DIMENSION_DROPS]
-    return named.join(names, "__name", "left_semi").select(*keep)
+    return named_players(players, selected_names).select(*keep)
 
 
-def star_tables(selected: dict[str, DataFrame], players: DataFrame) -> dict[str, DataFrame]:
+def star_tables(selected: dict[str, DataFrame], players: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
     """Attach player_id by name (one id per name, the same in every table),
-    drop rk, put player_id first and align valuation key names."""
-    ids = name_lookup(players).select("player", "player_id")
+    drop rk, put player_id first and align valuation key names.
+
+    Ids are looked up once, for the names in ``keys`` only, so what is sent to
+    the tasks follows the cohort and not the register.
+    """
+    ids = lookup_side(name_lookup(named_players(players, keys)).select("player", "player_id"))
     out = {}
     for name, df in selected.items():
         if name == "player_valuations":

@@ -60,7 +60,7 @@ def build_version(spark: SparkSession, data_dir: str, out: str, n: int = COHORT_
                   f"{out}/stage/cohort_keys")
     selected = cut_to_cohort(cleaned, conformed, keys)
     finished = {name: _stage(spark, df, f"{out}/selected_{name}")
-                for name, df in star_tables(selected, s.players).items()}
+                for name, df in star_tables(selected, s.players, keys).items()}
     # Keys absent from a table stay absent; report them per table.
     _stage(spark, cohort_key_report(keys, finished), f"{out}/stage/cohort_key_report")
     finished["players"] = _stage(spark, player_dimension(s.players, keys), f"{out}/selected_players")

@@ -97,6 +97,19 @@ def test_scores_of_all_tables_take_one_join(spark):
     assert plan.count("Join ") == 1
 
 
+def test_ids_are_looked_up_for_the_cohort_only(spark, monkeypatch):
+    # Made-up players; two share a name.
+    players = spark.createDataFrame([(1, "A", "B"), (2, "A", "B"), (3, "C", "D"), (4, None, "E")],
+                                    "player_id long, first_name string, last_name string")
+    keys = spark.createDataFrame([("A B", 2020), ("A B", 2021), ("F", 2020)], "player string, season int")
+    seen = []
+    monkeypatch.setattr(cohort, "lookup_side", lambda df: seen.append(df) or df)
+    star = cohort.star_tables({"player_misc": keys.withColumn("rk", F.lit(1))}, players, keys)["player_misc"]
+    assert [tuple(r) for df in seen for r in df.collect()] == [("A B", 2)]
+    assert sorted(map(tuple, star.select("player", "season", "player_id").collect())) == [
+        ("A B", 2020, 2), ("A B", 2021, 2), ("F", 2020, None)]
+
+
 def test_complete_cohort_holds_the_same_keys_everywhere(spark, sf0001, tmp_path):
     from scoutlake.plans.warehouse import publish_complete_cohort
     out = str(tmp_path / "cohort")
